@@ -172,3 +172,123 @@ def predict(rows: DataFrame, coefficients: DataFrame, price: str = "price", coun
     prediction = F.when(p.isNull() | F.isnan(p), F.lit(None).cast("double")).otherwise(
         F.col("_intercept") + F.col("_slope") * p + F.coalesce(F.col("_effect"), F.lit(0.0)))
     return joined.withColumn("prediction", prediction).drop("_country", "_effect", "_slope", "_intercept")
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Validation on an ordered head/holdout split
+
+
+def split_moments(parts: DataFrame) -> DataFrame:
+    """Per (part, country) moments of the weighted long form of a split (see ``split.split_parts``)."""
+    return weighted_moments(parts, ["part", "country"])
+
+
+def part_moments(m: DataFrame, part: str) -> DataFrame:
+    return m.where(F.col("part") == F.lit(part)).drop("part")
+
+
+def head_mean(head: DataFrame) -> DataFrame:
+    """One row: ``head_rows`` and ``baseline_mean``, the mean target of the head, from its per-country moments."""
+    return head.agg(F.sum("n").cast("bigint").alias("head_rows"),
+                    (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("baseline_mean"))
+
+
+def validate(head: DataFrame, holdout: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """One row: test_rows, model_r2, baseline_r2 and passed (model at least as good as the head's mean)."""
+    base = head_mean(head).select("baseline_mean")
+    s = score_moments(holdout, coefficients, baseline=base)
+    return s.select(F.col("test_rows").cast("bigint").alias("test_rows"),
+                    r2(F.col("ss_res"), F.col("ss_tot")).alias("model_r2"),
+                    r2(F.col("ss_base"), F.col("ss_tot")).alias("baseline_r2")).withColumn(
+        "passed", F.coalesce(F.col("model_r2") >= F.col("baseline_r2"), F.lit(False)))
+
+
+def mean_baseline(head: DataFrame, holdout: DataFrame) -> DataFrame:
+    """One row: head_rows, holdout_rows, head_mean and the holdout R-squared of predicting head_mean everywhere."""
+    hm = head_mean(head)
+    t = merge_moments(holdout, []).select(F.col("n").alias("_n"), F.col("my").alias("_my"), F.col("syy").alias("_s"))
+    joined = hm.crossJoin(t)
+    gap = F.col("_my") - F.col("baseline_mean")
+    ss_base = F.col("_s") + F.col("_n") * gap * gap
+    return joined.select("head_rows", F.col("_n").cast("bigint").alias("holdout_rows"),
+                         F.col("baseline_mean").alias("head_mean"), r2(ss_base, F.col("_s")).alias("baseline_r2"))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Monthly backtest
+
+
+def monthly_backtest(complete: DataFrame, month: str = "year_month") -> DataFrame:
+    """For every month but the earliest: fit on all earlier months, score on the month, against the training mean.
+
+    One pass over the lines gives moments per (month, country). Each month's training moments merge the moments of
+    the months before it; that expansion runs on the aggregated table, whose size is bounded by the calendar span
+    times the number of countries, never on the lines.
+    """
+    m = moments(complete.where(F.col(month).isNotNull()), [month, "country"]).withColumnRenamed(month, "_src")
+    targets = m.select(F.col("_src").alias("target")).distinct()
+    # Months before each target month: a range join on the small (month, country) moment table.
+    pairs = m.join(F.broadcast(targets), F.col("_src") < F.col("target"))
+    train = merge_moments(pairs.drop("_src"), ["target", "country"])
+    coefficients = fit_from_moments(train, by=["target"])
+    train_mean = merge_moments(train.drop("country"), ["target"]).select(
+        "target", F.col("n").alias("train_rows"), F.col("my").alias("baseline_mean"))
+    test = m.withColumnRenamed("_src", "target").join(train_mean.select("target"), "target")
+    s = score_moments(test, coefficients, by=["target"], baseline=train_mean.select("target", "baseline_mean"))
+    return s.join(train_mean.select("target", "train_rows"), "target").select(
+        F.col("target").alias("year_month"), F.col("train_rows").cast("bigint"),
+        F.col("test_rows").cast("bigint"),
+        r2(F.col("ss_res"), F.col("ss_tot")).alias("model_r2"),
+        r2(F.col("ss_base"), F.col("ss_tot")).alias("baseline_r2"))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Feature encoding
+
+
+def vocabulary(complete: DataFrame) -> DataFrame:
+    """Training countries in code-point order with their 0-based index (one row per country)."""
+    countries = complete.select("country").distinct()
+    # One row per country: the ordered window runs over the vocabulary, not the lines.
+    return countries.withColumn("index", (F.row_number().over(Window.orderBy("country")) - 1).cast("int"))
+
+
+def one_hot(rows: DataFrame, vocab: DataFrame, key: str = "request_id") -> DataFrame:
+    """``features``: one indicator per vocabulary entry (unseen or null country: all zeros), then the raw price
+    (null for a null or NaN price). The vocabulary is joined by country and its size attached as one row."""
+    size = vocab.agg(F.count(F.lit(1)).cast("int").alias("_v"))
+    idx = vocab.select(F.col("country").alias("_country"), F.col("index").alias("_idx"))
+    joined = rows.join(idx, rows["country"] == idx["_country"], "left").crossJoin(F.broadcast(size))
+    indicators = F.transform(F.sequence(F.lit(0), F.col("_v") - 1),
+                             lambda i: F.when(i == F.col("_idx"), F.lit(1.0)).otherwise(F.lit(0.0)))
+    indicators = F.when(F.col("_v") > 0, indicators).otherwise(F.array().cast("array<double>"))
+    price = F.when(F.isnan("price"), F.lit(None).cast("double")).otherwise(F.col("price"))
+    return joined.select(key, F.concat(indicators, F.array(price)).alias("features"))
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# Iterative cross-check
+
+
+def iterative_fit(complete: DataFrame, tol: float = 1e-10, max_iter: int = 1000) -> DataFrame:
+    """Fit the same model with Spark ML's distributed L-BFGS least squares (no regularisation) and return the
+    identified quantities per country: ``level`` (prediction at price 0) and ``slope``.
+
+    Country indicators use the last code-point country as the reference level, which makes the design full rank.
+    """
+    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    data = complete.select("country", "price", F.col("quantity").cast("double").alias("label"))
+    indexer = StringIndexer(inputCol="country", outputCol="_ci", stringOrderType="alphabetAsc").fit(data)
+    indexed = indexer.transform(data)
+    encoded = OneHotEncoder(inputCol="_ci", outputCol="_c", dropLast=True).fit(indexed).transform(indexed)
+    features = VectorAssembler(inputCols=["_c", "price"], outputCol="features").transform(encoded)
+    model = LinearRegression(solver="l-bfgs", regParam=0.0, elasticNetParam=0.0, tol=tol, maxIter=max_iter,
+                             standardization=True, fitIntercept=True).fit(features)
+    coefs = [float(v) for v in model.coefficients.toArray()]
+    labels = list(indexer.labels)
+    n_levels = len(labels) - 1
+    rows = [(c, model.intercept + (coefs[i] if i < n_levels else 0.0), coefs[-1]) for i, c in enumerate(labels)]
+    spark = complete.sparkSession
+    return spark.createDataFrame(rows, "country string, level double, slope double")

@@ -60,3 +60,37 @@ def ordered_holdout_split(spark: SparkSession, folder: str, fraction: float = 0.
     return split.ordered_holdout_split(prepare.complete_cases(invoice_lines(spark, folder)), fraction)
 
 
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables registered as views under their names).
+
+_REGULAR = "NOT coalesce(starts_with(invoice, 'C'), false)"
+_COMPLETE = (f"SELECT source_file, source_sheet, row_number, price, country, quantity FROM invoice_lines "
+             f"WHERE {_REGULAR} AND price IS NOT NULL AND NOT isnan(price) AND country IS NOT NULL "
+             f"AND quantity IS NOT NULL")
+_ALL = ("source_file, source_sheet, row_number, invoice, stock_code, description, quantity, invoice_date, price, "
+        "customer_id, country, received_at")
+
+SEGMENT_REGULAR_SQL = f"SELECT {_ALL} FROM invoice_lines WHERE {_REGULAR}"
+SEGMENT_CANCELLED_SQL = f"SELECT {_ALL} FROM invoice_lines WHERE starts_with(invoice, 'C')"
+REFERENCE_PERIOD_SQL = f"SELECT {_ALL} FROM invoice_lines WHERE {_REGULAR} AND strftime(invoice_date, '%Y-%m') = '2010-01'"
+COMPLETE_CASES_SQL = _COMPLETE
+NORMALIZE_SCHEMA_SQL = """
+SELECT source_file, source_sheet, row_number, invoice AS invoice_no, stock_code, description, quantity,
+       invoice_date, price, customer_id, country, received_at FROM invoice_lines"""
+TIMESTAMP_TO_UTC_SQL = """
+SELECT source_file, source_sheet, row_number, timezone('UTC', invoice_date) AS invoice_date FROM invoice_lines"""
+MONTH_BUCKET_SQL = """
+SELECT source_file, source_sheet, row_number, strftime(invoice_date, '%Y-%m') AS year_month FROM invoice_lines"""
+ORDERED_HEAD_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY source_file, source_sheet, row_number)::BIGINT AS position,
+         source_file, source_sheet, row_number, price, country, quantity FROM ({_COMPLETE}))
+WHERE position <= 500"""
+MIN_ROWS_GUARD_SQL = f"SELECT count(*)::BIGINT AS rows, 1000::BIGINT AS min_rows, count(*) >= 1000 AS passed FROM ({_COMPLETE})"
+ORDERED_HOLDOUT_SPLIT_SQL = f"""
+SELECT row_number() OVER (ORDER BY source_file, source_sheet, row_number)::BIGINT AS position,
+       source_file, source_sheet, row_number,
+       row_number() OVER (ORDER BY source_file, source_sheet, row_number) > floor(count(*) OVER () * 0.8) AS is_holdout
+FROM ({_COMPLETE})"""

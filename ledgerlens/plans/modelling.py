@@ -113,3 +113,147 @@ def baseline_gate(spark: SparkSession, folder: str) -> DataFrame:
     verdict = model.validate(head, holdout, coefficients)
     return verdict.select(F.lit(latest["version_id"]).alias("model_id"),
                           F.lit(latest["path"]).alias("model_path"), "test_rows", "model_r2", "baseline_r2", "passed")
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# DuckDB statements of what the jobs above return (tables registered as views under their names). The fit is the
+# within-country closed form; the scores are computed row by row, independently of the moment algebra above.
+
+_COMPLETE = ("SELECT source_file, source_sheet, row_number, invoice_date, price, country, quantity::DOUBLE AS quantity "
+             "FROM invoice_lines WHERE NOT coalesce(starts_with(invoice, 'C'), false) AND price IS NOT NULL "
+             "AND NOT isnan(price) AND country IS NOT NULL AND quantity IS NOT NULL")
+
+
+def _fit_sql(rows: str) -> str:
+    """Coefficients (country, rows, effect, slope, intercept) of the rows of the SQL query ``rows``."""
+    return f"""
+(WITH g AS (SELECT country, count(*) AS n, avg(price) AS mx, avg(quantity) AS my,
+                   coalesce(regr_sxx(quantity, price), 0) AS sxx, coalesce(regr_sxy(quantity, price), 0) AS sxy
+            FROM ({rows}) GROUP BY country),
+      s AS (SELECT sum(sxx) AS sxx, sum(sxy) AS sxy, avg(mx) AS amx, avg(my) AS amy FROM g),
+      alt AS (SELECT sum((g.mx - s.amx) * (g.my - s.amy)) / (1 + sum((g.mx - s.amx) * (g.mx - s.amx))) AS b
+              FROM g, s),
+      sl AS (SELECT CASE WHEN s.sxx <> 0 THEN s.sxy / s.sxx ELSE alt.b END AS slope FROM s, alt),
+      a AS (SELECT country, n, my - slope * mx AS ag, slope FROM g, sl),
+      i AS (SELECT avg(ag) AS intercept FROM a)
+ SELECT country, n::BIGINT AS rows, ag - intercept AS effect, slope, intercept FROM a, i)"""
+
+
+_ORDERED = f"""
+SELECT *, row_number() OVER (ORDER BY source_file, source_sheet, row_number) AS position,
+       count(*) OVER () AS n FROM ({_COMPLETE})"""
+_HEAD = f"SELECT * FROM ({_ORDERED}) WHERE position <= floor(n * 0.8)"
+_HOLDOUT = f"SELECT * FROM ({_ORDERED}) WHERE position > floor(n * 0.8)"
+
+
+def _r2_sql(rows: str, coefficients: str, baseline: str) -> str:
+    """test_rows, model_r2 and baseline_r2 of ``rows`` scored with ``coefficients`` and the scalar ``baseline``."""
+    return f"""
+WITH t AS (SELECT * FROM ({rows})),
+     c AS (SELECT * FROM {coefficients}),
+     p AS (SELECT t.quantity AS y,
+                  (SELECT max(intercept) FROM c) + (SELECT max(slope) FROM c) * t.price + coalesce(c.effect, 0) AS p
+           FROM t LEFT JOIN c ON c.country = t.country),
+     m AS (SELECT avg(y) AS ybar, count(*) AS k FROM p),
+     b AS (SELECT ({baseline}) AS base)
+SELECT m.k::BIGINT AS test_rows,
+       CASE WHEN sum((y - ybar) * (y - ybar)) = 0 THEN 0.0
+            ELSE 1 - sum((y - p) * (y - p)) / sum((y - ybar) * (y - ybar)) END AS model_r2,
+       CASE WHEN sum((y - ybar) * (y - ybar)) = 0 THEN 0.0
+            ELSE 1 - sum((y - base) * (y - base)) / sum((y - ybar) * (y - ybar)) END AS baseline_r2
+FROM p, m, b GROUP BY m.k"""
+
+
+LINEAR_REGRESSION_FIT_SQL = f"SELECT * FROM {_fit_sql(_COMPLETE)}"
+
+TRAINING_R2_SQL = f"""
+WITH r AS ({_r2_sql(_COMPLETE, _fit_sql(_COMPLETE), "SELECT 0.0")}),
+     t AS (SELECT quantity AS y FROM ({_COMPLETE})),
+     c AS (SELECT * FROM {_fit_sql(_COMPLETE)}),
+     p AS (SELECT t.quantity AS y, c.intercept + c.slope * t.price + c.effect AS p
+           FROM ({_COMPLETE}) t JOIN c ON c.country = t.country),
+     s AS (SELECT sum((y - p) * (y - p)) AS ssr, sum((y - (SELECT avg(y) FROM t)) * (y - (SELECT avg(y) FROM t))) AS sst,
+                  count(*) AS k FROM p)
+SELECT k::BIGINT AS training_rows,
+       CASE WHEN sst = 0 THEN (CASE WHEN ssr = 0 THEN 1.0 ELSE 0.0 END) ELSE 1 - ssr / sst END AS r2 FROM s"""
+
+MEAN_BASELINE_SQL = f"""
+WITH h AS (SELECT count(*) AS head_rows, avg(quantity) AS head_mean FROM ({_HEAD})),
+     t AS (SELECT quantity AS y FROM ({_HOLDOUT})),
+     m AS (SELECT avg(y) AS ybar, count(*) AS k FROM t)
+SELECT h.head_rows::BIGINT AS head_rows, m.k::BIGINT AS holdout_rows, h.head_mean,
+       CASE WHEN sum((y - ybar) * (y - ybar)) = 0 THEN 0.0
+            ELSE 1 - sum((y - head_mean) * (y - head_mean)) / sum((y - ybar) * (y - ybar)) END AS baseline_r2
+FROM t, m, h GROUP BY h.head_rows, m.k, h.head_mean"""
+
+HOLDOUT_R2_SQL = f"""
+SELECT test_rows, model_r2 FROM ({_r2_sql(_HOLDOUT, _fit_sql(_COMPLETE), "SELECT 0.0")})"""
+
+LEAK_FREE_VALIDATION_SQL = f"""
+SELECT test_rows, model_r2, baseline_r2, model_r2 >= baseline_r2 AS passed
+FROM ({_r2_sql(_HOLDOUT, _fit_sql(_HEAD), f"SELECT avg(quantity) FROM ({_HEAD})")})"""
+
+ONE_HOT_FEATURES_SQL = f"""
+WITH v AS (SELECT DISTINCT country FROM ({_COMPLETE})),
+     s AS (SELECT list(country ORDER BY country) AS vocab FROM v)
+SELECT r.request_id,
+       list_concat(list_transform(s.vocab, lambda x: CASE WHEN x = r.country THEN 1.0 ELSE 0.0 END)::DOUBLE[],
+                   [CASE WHEN isnan(r.price) THEN NULL ELSE r.price END]) AS features
+FROM scoring_requests r, s"""
+
+_LATEST_MODEL = "(SELECT version_id FROM version_log WHERE kind = 'model' ORDER BY event_seq DESC LIMIT 1)"
+
+
+def _predict_sql(model: str) -> str:
+    return f"""
+WITH c AS (SELECT * FROM model_coefficients WHERE model_id = {model}),
+     k AS (SELECT max(slope) AS slope, max(intercept) AS intercept FROM c)
+SELECT r.request_id, {model} AS model_id,
+       CASE WHEN r.price IS NULL OR isnan(r.price) THEN NULL
+            ELSE k.intercept + k.slope * r.price + coalesce(c.effect, 0) END AS prediction
+FROM scoring_requests r CROSS JOIN k LEFT JOIN c ON c.country = r.country"""
+
+
+BATCH_PREDICT_SQL = f"""
+SELECT request_id, prediction FROM ({_predict_sql("(SELECT min(model_id) FROM model_coefficients)")})"""
+
+SCORE_BY_VERSION_SQL = _predict_sql(_LATEST_MODEL)
+
+UNSEEN_COUNTRY_REPORT_SQL = f"""
+SELECT r.country, count(*)::BIGINT AS requests FROM scoring_requests r
+WHERE r.country IS NULL OR r.country NOT IN (SELECT country FROM model_coefficients WHERE model_id = {_LATEST_MODEL})
+GROUP BY r.country"""
+
+BASELINE_GATE_SQL = f"""
+SELECT {_LATEST_MODEL} AS model_id,
+       (SELECT path FROM version_log WHERE kind = 'model' ORDER BY event_seq DESC LIMIT 1) AS model_path,
+       test_rows, model_r2, baseline_r2, model_r2 >= baseline_r2 AS passed
+FROM ({_r2_sql(_HOLDOUT, f"(SELECT * FROM model_coefficients WHERE model_id = {_LATEST_MODEL})",
+               f"SELECT avg(quantity) FROM ({_HEAD})")})"""
+
+MONTHLY_BACKTEST_SQL = f"""
+WITH rows AS (SELECT *, strftime(invoice_date, '%Y-%m') AS ym FROM ({_COMPLETE}) WHERE invoice_date IS NOT NULL),
+     months AS (SELECT DISTINCT ym FROM rows),
+     targets AS (SELECT ym FROM months WHERE ym > (SELECT min(ym) FROM months)),
+     g AS (SELECT t.ym AS target, r.country, count(*) AS n, avg(r.price) AS mx, avg(r.quantity) AS my,
+                  coalesce(regr_sxx(r.quantity, r.price), 0) AS sxx, coalesce(regr_sxy(r.quantity, r.price), 0) AS sxy
+           FROM targets t JOIN rows r ON r.ym < t.ym GROUP BY t.ym, r.country),
+     s AS (SELECT target, sum(sxx) AS sxx, sum(sxy) AS sxy, avg(mx) AS amx, avg(my) AS amy,
+                  sum(n * my) / sum(n) AS train_mean, sum(n) AS train_rows FROM g GROUP BY target),
+     alt AS (SELECT g.target, sum((g.mx - s.amx) * (g.my - s.amy)) / (1 + sum((g.mx - s.amx) * (g.mx - s.amx))) AS b
+             FROM g JOIN s USING (target) GROUP BY g.target),
+     sl AS (SELECT s.target, CASE WHEN s.sxx <> 0 THEN s.sxy / s.sxx ELSE alt.b END AS slope, s.train_mean,
+                   s.train_rows FROM s JOIN alt USING (target)),
+     a AS (SELECT g.target, g.country, g.my - sl.slope * g.mx AS ag FROM g JOIN sl USING (target)),
+     i AS (SELECT target, avg(ag) AS intercept FROM a GROUP BY target),
+     p AS (SELECT r.ym AS target, r.quantity AS y,
+                  i.intercept + sl.slope * r.price + coalesce(a.ag - i.intercept, 0) AS p, sl.train_mean
+           FROM rows r JOIN sl ON sl.target = r.ym JOIN i ON i.target = r.ym
+           LEFT JOIN a ON a.target = r.ym AND a.country = r.country),
+     m AS (SELECT target, avg(y) AS ybar FROM p GROUP BY target)
+SELECT p.target AS year_month, any_value(sl.train_rows)::BIGINT AS train_rows, count(*)::BIGINT AS test_rows,
+       CASE WHEN sum((y - ybar) * (y - ybar)) = 0 THEN 0.0
+            ELSE 1 - sum((y - p) * (y - p)) / sum((y - ybar) * (y - ybar)) END AS model_r2,
+       CASE WHEN sum((y - ybar) * (y - ybar)) = 0 THEN 0.0
+            ELSE 1 - sum((y - p.train_mean) * (y - p.train_mean)) / sum((y - ybar) * (y - ybar)) END AS baseline_r2
+FROM p JOIN m USING (target) JOIN sl USING (target) GROUP BY p.target"""

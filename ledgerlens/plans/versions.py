@@ -232,3 +232,26 @@ def gated_training(spark: SparkSession, folder: str, min_rows: int = 1000) -> Da
     names = ["data_checks", "train", "validate"]
     stages += [(name, False, None, None) for name in names[len(stages):]]
     return spark.createDataFrame(stages, "stage string, ran boolean, passed boolean, value double")
+
+
+# ---------------------------------------------------------------------------------------------------------------
+# DuckDB statements of what the catalog reads return (tables registered as views under their names).
+
+SNAPSHOT_READ_LATEST_SQL = """
+SELECT version_id, replace(path, '\\', '/') AS path, rows, columns FROM version_log
+WHERE kind = 'dataset' ORDER BY event_seq DESC LIMIT 1"""
+
+CATALOG_UPSERT_SQL = """
+SELECT kind, version_id, event_seq, saves, created_at, path, rows, training_rows, training_score,
+       event_seq = max(event_seq) OVER (PARTITION BY kind) AS is_latest
+FROM (SELECT *, count(*) OVER (PARTITION BY kind, version_id)::BIGINT AS saves FROM version_log)
+QUALIFY row_number() OVER (PARTITION BY kind, version_id ORDER BY event_seq DESC) = 1"""
+
+DATASET_HISTORY_SQL = """
+SELECT version_id, path, rows, columns, created_at, source_url FROM version_log WHERE kind = 'dataset'
+QUALIFY row_number() OVER (PARTITION BY version_id ORDER BY event_seq DESC) = 1"""
+
+MODEL_HISTORY_SQL = """
+SELECT version_id, path, created_at, training_rows, input_schema, output_schema, training_score, dependencies,
+       model_type FROM version_log WHERE kind = 'model'
+QUALIFY row_number() OVER (PARTITION BY version_id ORDER BY event_seq DESC) = 1"""

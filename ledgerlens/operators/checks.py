@@ -64,8 +64,18 @@ def _rate(matched: Column, rows: Column) -> Column:
     return F.try_divide(matched.cast("double"), rows.cast("double"))
 
 
-def _count_if(pred: Column) -> Column:
-    return F.count_if(pred)
+def _count_if(pred: Column, weight: str | None = None) -> Column:
+    """Rows matching ``pred``; with ``weight``, the sum of that column over them (rows standing for copies)."""
+    if weight is None:
+        return F.count_if(pred)
+    return F.coalesce(F.sum(F.when(pred, F.col(weight))), F.lit(0)).cast("bigint")
+
+
+def _median(value: Column, weight: str | None = None) -> Column:
+    """Exact median, interpolated between the two middle values; with ``weight``, each row counts that often."""
+    if weight is None:
+        return F.median(value)
+    return F.percentile(value, F.lit(0.5), F.col(weight))
 
 
 def _between(value: Column, lo: float | None, hi: float | None) -> Column:
@@ -79,7 +89,7 @@ def _between(value: Column, lo: float | None, hi: float | None) -> Column:
 
 
 def scalar_metrics(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = RETAIL,
-                   invoice: str = "invoice") -> DataFrame:
+                   invoice: str = "invoice", weight: str | None = None) -> DataFrame:
     """One conditional aggregate with every whole-segment metric of the suite, per ``keys`` group.
 
     Unused metrics are pruned by the optimizer, so single checks select from this too.
@@ -90,39 +100,39 @@ def scalar_metrics(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = R
     country = F.col("country")
     stripped = strip_whitespace(country)
     aggs = [
-        _count_if(reg).alias("reg_rows"),
-        _count_if(reg & F.col("description").isNull()).alias("reg_description_missing"),
-        _count_if(reg & F.col("quantity").isNull()).alias("reg_quantity_missing"),
-        _count_if(reg & price.isNull()).alias("reg_price_missing"),
-        _count_if(reg & F.col("invoice_date").isNull()).alias("reg_date_missing"),
-        _count_if(reg & (price > 0)).alias("reg_price_positive"),
-        _count_if(reg & (price <= F.lit(t.price_upper))).alias("reg_price_upper"),
-        _count_if(reg & price.isNotNull()).alias("reg_prices"),
-        F.median(F.when(reg, price)).alias("reg_price_median"),
-        _count_if(reg & country.isNotNull()).alias("reg_country_rows"),
-        _count_if(reg & (stripped == F.lit(t.dominant_category))).alias("reg_dominant"),
-        _count_if(reg & (stripped == F.lit(t.placeholder_category))).alias("reg_placeholder"),
-        F.array(*[_count_if(reg & (country == F.lit(v))) for v in t.required_categories]).alias("reg_required"),
-        _count_if(can).alias("can_rows"),
-        _count_if(can & (F.col("quantity") < 0)).alias("can_negative_quantity"),
-        _count_if(can & (price > 0)).alias("can_positive_price"),
-        _count_if(can & F.col(invoice).startswith(t.cancel_prefix)).alias("can_prefix"),
+        _count_if(reg, weight).alias("reg_rows"),
+        _count_if(reg & F.col("description").isNull(), weight).alias("reg_description_missing"),
+        _count_if(reg & F.col("quantity").isNull(), weight).alias("reg_quantity_missing"),
+        _count_if(reg & price.isNull(), weight).alias("reg_price_missing"),
+        _count_if(reg & F.col("invoice_date").isNull(), weight).alias("reg_date_missing"),
+        _count_if(reg & (price > 0), weight).alias("reg_price_positive"),
+        _count_if(reg & (price <= F.lit(t.price_upper)), weight).alias("reg_price_upper"),
+        _count_if(reg & price.isNotNull(), weight).alias("reg_prices"),
+        _median(F.when(reg, price), weight).alias("reg_price_median"),
+        _count_if(reg & country.isNotNull(), weight).alias("reg_country_rows"),
+        _count_if(reg & (stripped == F.lit(t.dominant_category)), weight).alias("reg_dominant"),
+        _count_if(reg & (stripped == F.lit(t.placeholder_category)), weight).alias("reg_placeholder"),
+        F.array(*[_count_if(reg & (country == F.lit(v)), weight) for v in t.required_categories]).alias("reg_required"),
+        _count_if(can, weight).alias("can_rows"),
+        _count_if(can & (F.col("quantity") < 0), weight).alias("can_negative_quantity"),
+        _count_if(can & (price > 0), weight).alias("can_positive_price"),
+        _count_if(can & F.col(invoice).startswith(t.cancel_prefix), weight).alias("can_prefix"),
     ]
     return lines.groupBy(*keys).agg(*aggs)
 
 
 def monthly_metrics(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = RETAIL,
-                    invoice: str = "invoice") -> DataFrame:
+                    invoice: str = "invoice", weight: str | None = None) -> DataFrame:
     """Per month (null dates form their own group) of regular lines: size, null descriptions, dominant share and
     exact median price. The result has one row per (keys, month) and is small."""
     reg = lines.where(is_regular(invoice, t.cancel_prefix)).withColumn("year_month", _month(lines))
     price = nan_to_null(F.col("price"))
     return reg.groupBy(*keys, "year_month").agg(
-        F.count(F.lit(1)).alias("lines"),
-        _count_if(F.col("description").isNull()).alias("description_missing"),
-        F.count("country").alias("country_rows"),
-        _count_if(F.col("country") == F.lit(t.dominant_category)).alias("dominant_rows"),
-        F.median(price).alias("median_price"),
+        _count_if(F.lit(True), weight).alias("lines"),
+        _count_if(F.col("description").isNull(), weight).alias("description_missing"),
+        _count_if(F.col("country").isNotNull(), weight).alias("country_rows"),
+        _count_if(F.col("country") == F.lit(t.dominant_category), weight).alias("dominant_rows"),
+        _median(price, weight).alias("median_price"),
     ).withColumns({
         "null_rate": _rate(F.col("description_missing"), F.col("lines")),
         "dominant_share": _rate(F.col("dominant_rows"), F.col("country_rows")),
@@ -337,14 +347,15 @@ def _row(name: str, segment: str, observed: Column, lo: float | None, hi: float
         F.coalesce(passed, F.lit(False)).alias("passed"), detail.alias("detail"))
 
 
-def report(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = RETAIL) -> DataFrame:
+def report(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = RETAIL, weight: str | None = None) -> DataFrame:
     """All seventeen checks as rows (per ``keys`` group), from one scalar and one monthly aggregate.
 
-    Every check is evaluated even when others fail, and failures are rows, never exceptions.
+    Every check is evaluated even when others fail, and failures are rows, never exceptions. With ``weight``, each
+    input row stands for that many identical lines (see :func:`check_counts`).
     """
     keys = list(keys)
-    s = scalar_metrics(lines, keys, t)
-    ms = monthly_summary(monthly_metrics(lines, keys, t), keys, t)
+    s = scalar_metrics(lines, keys, t, weight=weight)
+    ms = monthly_summary(monthly_metrics(lines, keys, t, weight=weight), keys, t)
     if keys:
         both = s.join(ms, keys, "left")
     else:
@@ -417,6 +428,37 @@ def report(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = RETAIL) -
     return both.select(*keys, F.inline(F.array(*rows)))
 
 
+CHECK_COLUMNS = ["invoice", "description", "quantity", "price", "country", "invoice_date", "year_month"]
+
+
+def check_projection(lines: DataFrame, t: Thresholds = RETAIL) -> DataFrame:
+    """Lines reduced to what the seventeen checks look at, with equal lines made identical.
+
+    The invoice keeps only its segment (the prefix or not, null kept), the description only whether it is null,
+    the quantity only its sign and the date only its month; price and country stay exact. Grouping this projection
+    with a count (:func:`check_counts`) gives a table whose size is bounded by months x prices x countries, not by
+    the number of lines, and :func:`report` with ``weight="copies"`` on it equals the report on the lines.
+    """
+    month = _month(lines)
+    q = F.col("quantity")
+    return lines.select(
+        F.when(F.col("invoice").isNull(), F.lit(None).cast("string"))
+        .when(F.col("invoice").startswith(t.cancel_prefix), F.lit(t.cancel_prefix)).otherwise(F.lit("-"))
+        .alias("invoice"),
+        F.when(F.col("description").isNotNull(), F.lit("")).alias("description"),
+        F.when(q.isNull(), F.lit(None).cast("bigint")).otherwise(F.signum(q).cast("bigint")).alias("quantity"),
+        F.col("price"), F.col("country"),
+        F.when(F.col("invoice_date").isNotNull(), F.to_timestamp_ntz(F.concat(month, F.lit("-01")))).alias(
+            "invoice_date"),
+        month.alias("year_month"))
+
+
+def check_counts(projected: DataFrame, weight: str | None = None) -> DataFrame:
+    """Group a :func:`check_projection` (or merge earlier groupings) into distinct rows with ``copies``."""
+    total = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    return projected.groupBy(*CHECK_COLUMNS).agg(total.cast("bigint").alias("copies"))
+
+
 def gate_passed(report_df: DataFrame) -> DataFrame:
     """The overall gate: one row, true only when every check row passed."""
     return report_df.agg(F.coalesce(F.bool_and("passed"), F.lit(False)).alias("passed"))

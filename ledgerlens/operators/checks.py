@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_cancelled, is_regular, month_key, nan_to_null, strip_whitespace
@@ -259,20 +259,15 @@ def month_coverage(lines: DataFrame, t: Thresholds = RETAIL) -> DataFrame:
         F.coalesce(F.col("lines") > 0, F.lit(False)).alias("present"))
 
 
-def _baseline(monthly: DataFrame, keys: Sequence[str], t: Thresholds) -> DataFrame:
-    """Exactly one row per key group (one row overall without keys) holding the reference month's metrics."""
+def _with_baseline(monthly: DataFrame, keys: Sequence[str], t: Thresholds) -> DataFrame:
+    """Add the reference month's share and median to every month of its key group (null without a reference
+    month). The window runs over the monthly table, one row per (keys, month), so no second pass over the lines."""
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     ref = F.col("year_month") == F.lit(t.reference_month)
-    return monthly.groupBy(*keys).agg(
-        F.max(F.when(ref, F.col("dominant_share"))).alias("baseline_share"),
-        F.max(F.when(ref, F.col("median_price"))).alias("baseline_median"),
-    )
-
-
-def _attach(monthly: DataFrame, baseline: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if keys:
-        return monthly.join(baseline, list(keys), "left")
-    # The baseline aggregate has exactly one row, so this broadcast never drops or repeats months.
-    return monthly.crossJoin(F.broadcast(baseline))
+    return monthly.withColumns({
+        "baseline_share": F.max(F.when(ref, F.col("dominant_share"))).over(group),
+        "baseline_median": F.max(F.when(ref, F.col("median_price"))).over(group),
+    })
 
 
 def _drift(observed: Column, baseline: Column, tolerance: float) -> list[Column]:
@@ -284,15 +279,13 @@ def _drift(observed: Column, baseline: Column, tolerance: float) -> list[Column]
 def monthly_share_drift(lines: DataFrame, t: Thresholds = RETAIL) -> DataFrame:
     """Months whose exact (unstripped) dominant-country share differs from the reference month's by more than the
     tolerance."""
-    m = monthly_metrics(lines, t=t)
-    joined = _attach(m, _baseline(m, (), t), ())
+    joined = _with_baseline(monthly_metrics(lines, t=t), (), t)
     return joined.select("year_month", *_drift(F.col("dominant_share"), F.col("baseline_share"), t.share_tolerance))
 
 
 def monthly_median_drift(lines: DataFrame, t: Thresholds = RETAIL) -> DataFrame:
     """Months whose exact median price differs from the reference month's by more than the tolerance."""
-    m = monthly_metrics(lines, t=t)
-    joined = _attach(m, _baseline(m, (), t), ())
+    joined = _with_baseline(monthly_metrics(lines, t=t), (), t)
     return joined.select("year_month", *_drift(F.col("median_price"), F.col("baseline_median"), t.median_tolerance))
 
 
@@ -302,9 +295,9 @@ def approx_monthly_median_drift(lines: DataFrame, t: Thresholds = RETAIL, rank_e
     reg = lines.where(is_regular("invoice", t.cancel_prefix)).withColumn("year_month", _month(lines))
     m = reg.groupBy("year_month").agg(
         F.percentile_approx(nan_to_null(F.col("price")), 0.5, accuracy).alias("median_price"))
-    base = m.agg(F.max(F.when(F.col("year_month") == F.lit(t.reference_month), F.col("median_price")))
-                 .alias("baseline_median"))
-    joined = m.crossJoin(F.broadcast(base))
+    ref = F.col("year_month") == F.lit(t.reference_month)
+    # One row per month: the window runs over the monthly table only.
+    joined = m.withColumn("baseline_median", F.max(F.when(ref, F.col("median_price"))).over(Window.partitionBy()))
     return joined.select("year_month", *_drift(F.col("median_price"), F.col("baseline_median"), t.median_tolerance))
 
 
@@ -317,8 +310,7 @@ def monthly_null_rate(lines: DataFrame, t: Thresholds = RETAIL) -> DataFrame:
 
 def monthly_summary(monthly: DataFrame, keys: Sequence[str], t: Thresholds) -> DataFrame:
     """Per key group: missing months of the range and violating months of the three drift checks."""
-    base = _baseline(monthly, keys, t)
-    joined = _attach(monthly, base, keys)
+    joined = _with_baseline(monthly, keys, t)
     share_delta = F.abs(F.col("dominant_share") - F.col("baseline_share"))
     median_delta = F.abs(F.col("median_price") - F.col("baseline_median"))
     in_range = (F.col("year_month") >= F.lit(t.first_month)) & (F.col("year_month") <= F.lit(t.last_month))

@@ -26,10 +26,18 @@ BUCKET_ROWS = 1 << 16
 EXPAND_CHUNK = 1 << 16
 
 
-def positioned(complete: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Distinct lines with ``copies``, ``first_position`` and ``last_position`` (1-based, export order)."""
-    keyed = (complete.groupBy(*POSITION, *VALUES).agg(F.count(F.lit(1)).alias("copies"))
-             .withColumn("_bucket", F.floor(F.col("row_number") / F.lit(bucket_rows))))
+def distinct_lines(complete: DataFrame) -> DataFrame:
+    """One row per distinct line with its number of identical ``copies`` (a map-side combined aggregate)."""
+    return complete.groupBy(*POSITION, *VALUES).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def positioned(complete: DataFrame, bucket_rows: int = BUCKET_ROWS, distinct: DataFrame | None = None) -> DataFrame:
+    """Distinct lines with ``copies``, ``first_position`` and ``last_position`` (1-based, export order).
+
+    ``distinct`` may pass a materialised :func:`distinct_lines` of ``complete``, which is read twice below.
+    """
+    lines = distinct_lines(complete) if distinct is None else distinct
+    keyed = lines.withColumn("_bucket", F.floor(F.col("row_number") / F.lit(bucket_rows)))
     bucket = ["source_file", "source_sheet", "_bucket"]
     in_bucket = (Window.partitionBy(*bucket).orderBy("row_number", *VALUES)
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))

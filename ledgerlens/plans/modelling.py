@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_key
 from ledgerlens.operators import model, prepare, split, versions
+from ledgerlens.session import shared_folder
 from ledgerlens.sources.tables import invoice_lines, model_coefficients, scoring_requests, version_log
 
 
@@ -19,10 +20,18 @@ def complete_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def head_and_holdout(complete: DataFrame, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Per-country moments of the head (first ``fraction`` of lines in export order) and of the holdout."""
-    positions = split.positioned(complete)
-    parts = split.split_parts(split.with_split(positions, split.total_rows(complete), fraction))
-    m = model.split_moments(parts)
+    """Per-country moments of the head (first ``fraction`` of lines in export order) and of the holdout.
+
+    The distinct lines are materialised once in the shared checkpoint folder (cutting lineage, so a lost executor
+    does not send the job back to the raw scan), and the small per-part moment table once more, since fits, scores
+    and baselines all read it.
+    """
+    shared_folder(complete.sparkSession)
+    distinct = split.distinct_lines(complete).checkpoint()
+    n = distinct.agg(F.sum("copies").alias("n"))
+    positions = split.positioned(complete, distinct=distinct)
+    parts = split.split_parts(split.with_split(positions, n, fraction))
+    m = model.split_moments(parts).checkpoint()
     return model.part_moments(m, "head"), model.part_moments(m, "holdout")
 
 

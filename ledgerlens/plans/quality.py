@@ -99,6 +99,12 @@ def quality_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
         "source_file", "check_name", "observed", "passed")
 
 
+def quality_report_per_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The seventeen checks per source sheet; the yearly sheets overlap for a week, which shows up here."""
+    return checks.report(invoice_lines(spark, folder), keys=["source_sheet"]).select(
+        "source_sheet", "check_name", "observed", "passed")
+
+
 def monthly_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.monthly_quality_profile(invoice_lines(spark, folder))
 

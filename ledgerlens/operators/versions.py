@@ -108,10 +108,8 @@ def portable_path(path: Column) -> Column:
 
 def latest(log: DataFrame, kind: str) -> DataFrame:
     """The save of ``kind`` with the largest ``event_seq`` (at most one row); latest means last saved."""
-    w = Window.orderBy(F.desc("event_seq"))
-    # The catalog is small (one row per save); the top-1 is planned as a limit over the filtered log.
-    return log.where(F.col("kind") == F.lit(kind)).orderBy(F.desc("event_seq")).limit(1).withColumn(
-        "_r", F.row_number().over(w)).drop("_r")
+    # Planned as a top-1 over the filtered log: each task keeps its newest save, one task merges them.
+    return log.where(F.col("kind") == F.lit(kind)).orderBy(F.desc("event_seq")).limit(1)
 
 
 def history(log: DataFrame, kind: str, metadata: Sequence[str]) -> DataFrame:

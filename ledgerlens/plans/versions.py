@@ -208,16 +208,25 @@ def train_and_publish(spark: SparkSession, folder: str) -> DataFrame:
         "training_rows bigint, guard_passed boolean, version_id string, training_score double")
 
 
-def gated_training(spark: SparkSession, folder: str, min_rows: int = 1000) -> DataFrame:
+def gated_training(spark: SparkSession, folder: str, min_rows: int = 1000,
+                   thresholds: checks.Thresholds = checks.RETAIL) -> DataFrame:
     """Check the data, then train and publish, then validate; stop at the first failed stage.
 
-    Every stage reads the same resolved table. The model is published before validation and stays latest even if
-    validation fails; verdicts are rows and failed stages never raise.
+    Works in a fresh catalog folder seeded from the table folder's save log; see :func:`run_gated_training`.
     """
     root = _workspace(spark, folder, "gated-training")
-    lines = invoice_lines(spark, folder)
+    return run_gated_training(spark, invoice_lines(spark, folder), root, min_rows, thresholds)
+
+
+def run_gated_training(spark: SparkSession, lines: DataFrame, root: str, min_rows: int = 1000,
+                       thresholds: checks.Thresholds = checks.RETAIL) -> DataFrame:
+    """The gated training job over resolved ``lines``, publishing into the catalog under ``root``.
+
+    Every stage reads the same lines. The model is published before validation and stays latest even if
+    validation fails; verdicts are rows and failed stages never raise.
+    """
     stages = []
-    failing = checks.report(lines).where(~F.col("passed")).count()
+    failing = checks.report(lines, t=thresholds).where(~F.col("passed")).count()
     stages.append(("data_checks", True, failing == 0, float(failing)))
     if failing == 0:
         out = train(spark, lines, root, min_rows)

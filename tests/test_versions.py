@@ -89,3 +89,30 @@ def test_model_publish_is_content_addressed(spark, data_root):
     assert stored.count() == coefficients.count()
     assert [tuple(x) for x in one["input_schema"]] == [("price", "float"), ("country", "string")]
     assert not math.isnan(one["training_score"])
+
+
+def test_gated_training_stages(spark, data_root):
+    from ledgerlens.operators import checks
+
+    lines = spark.read.parquet(f"{data_root}/sf0.01/invoice_lines.parquet")
+    log = spark.read.parquet(f"{data_root}/sf0.01/version_log.parquet")
+
+    def run(**kw):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        versions.seed_catalog(spark, root, log)
+        stages = {r["stage"]: r for r in jobs.run_gated_training(spark, lines, root, **kw).collect()}
+        return stages, versions.read_catalog(spark, root)
+
+    failed, catalog = run()
+    assert not failed["data_checks"]["passed"] and not failed["train"]["ran"] and failed["validate"]["passed"] is None
+    assert catalog.count() == log.count()
+
+    relaxed = checks.Thresholds(share_tolerance=0.5)
+    ok, catalog = run(thresholds=relaxed)
+    assert ok["data_checks"]["passed"] and ok["train"]["passed"] and ok["validate"]["ran"]
+    newest = versions.resolve_latest(catalog, "model")
+    assert newest["event_seq"] == log.count() + 1 and newest["training_rows"] == ok["train"]["value"]
+
+    small, catalog = run(thresholds=relaxed, min_rows=10 ** 9)
+    assert not small["train"]["passed"] and not small["validate"]["ran"]
+    assert catalog.count() == log.count()

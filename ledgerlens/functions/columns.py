@@ -24,13 +24,18 @@ def _col(c: Column | str) -> Column:
 
 
 def is_cancelled(invoice: Column | str, prefix: str = "C") -> Column:
-    """True when the invoice starts with the upper-case cancellation prefix; null invoices are not cancellations."""
-    return F.coalesce(_col(invoice).startswith(prefix), F.lit(False))
+    """True when the invoice starts with the upper-case cancellation prefix; null invoices are not cancellations.
+
+    Written as ``invoice IS NOT NULL AND startswith`` (never null), a form the Parquet reader can push down.
+    """
+    v = _col(invoice)
+    return v.isNotNull() & v.startswith(prefix)
 
 
 def is_regular(invoice: Column | str, prefix: str = "C") -> Column:
     """The exact complement of :func:`is_cancelled`: null invoices and lower-case ``c`` invoices are regular."""
-    return ~is_cancelled(invoice, prefix)
+    v = _col(invoice)
+    return v.isNull() | ~v.startswith(prefix)
 
 
 def nan_to_null(value: Column | str) -> Column:

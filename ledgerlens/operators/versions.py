@@ -62,7 +62,8 @@ def _encode(field: T.StructField) -> Column:
     if isinstance(dt, T.TimestampType):
         text = F.unix_micros(c).cast("string")
     elif isinstance(dt, T.TimestampNTZType):
-        text = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        # The zone-less text, independent of the session time zone.
+        text = c.cast("string")
     elif isinstance(dt, (T.DoubleType, T.FloatType)):
         # %.17g keeps every bit of a double; NaN and infinities print as words, distinct from null.
         text = F.when(F.isnan(c), F.lit("NaN")).otherwise(F.format_string("%.17g", c.cast("double")))

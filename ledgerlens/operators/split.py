@@ -43,15 +43,35 @@ def positioned(complete: DataFrame, bucket_rows: int = BUCKET_ROWS, distinct: Da
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     within = keyed.withColumn("_end", F.sum("copies").over(in_bucket))
     sizes = keyed.groupBy(*bucket).agg(F.sum("copies").alias("_size"))
-    # One row per bucket of up to bucket_rows spreadsheet rows: small enough for one ordered pass.
-    before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    offsets = prefix_offsets(sizes, bucket, "_size")
     return within.join(offsets, bucket).select(
         *POSITION, *VALUES, "copies",
         (F.col("_offset") + F.col("_end") - F.col("copies") + 1).alias("first_position"),
         (F.col("_offset") + F.col("_end")).alias("last_position"))
 
 
+def prefix_offsets(sizes: DataFrame, keys: list[str], size: str) -> DataFrame:
+    """``_offset`` per key: the sum of ``size`` over all keys ordered before it (an exclusive running sum).
+
+    Distributed: the table is range-partitioned by the keys and materialised in the shared checkpoint folder (so
+    the sampled range bounds cannot change between the two reads below), each partition takes its own running sum,
+    and only one total per partition meets in a single ordered pass.
+    """
+    from ledgerlens.session import shared_folder
+
+    spark = sizes.sparkSession
+    shared_folder(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = sizes.repartitionByRange(parts, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(size).over(within), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(F.sum(size).alias("_total"))
+    # One row per range partition.
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    base = totals.select("_pid", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
+    return local.join(F.broadcast(base), "_pid").select(*keys, (F.col("_base") + F.col("_local")).alias("_offset"))
+
+
 def total_rows(complete: DataFrame) -> DataFrame:
     """One row with ``n``, the number of lines."""
     return complete.agg(F.count(F.lit(1)).alias("n"))

@@ -99,3 +99,21 @@ def test_approx_percentiles_within_rank_error(spark, data_root):
         lo = prices.index(v) + 1
         hi = n - prices[::-1].index(v)
         assert min(abs(r - q * n) for r in (lo, hi, min(max(q * n, lo), hi))) <= 0.001 * n
+
+
+def test_prefix_offsets_match_running_sum(spark):
+    import random
+
+    rng = random.Random(7)
+    sheets = ("Year 2009-2010", "Year 2010-2011")
+    rows = [(f"file{f:03d}", s, b, rng.randint(0, 50)) for f in range(40) for s in sheets
+            for b in range(rng.randint(1, 4))]
+    sizes = spark.createDataFrame(rng.sample(rows, len(rows)),
+                                  "source_file string, source_sheet string, _bucket long, _size long")
+    got = {tuple(r[:3]): r["_offset"] for r in split.prefix_offsets(
+        sizes, ["source_file", "source_sheet", "_bucket"], "_size").collect()}
+    running, expected = 0, {}
+    for r in sorted(rows):
+        expected[r[:3]] = running
+        running += r[3]
+    assert got == expected

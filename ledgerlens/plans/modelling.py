@@ -49,7 +49,7 @@ def mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the model fitted on all lines on the last 20% (in-sample for those rows, as the project does)."""
+    """Score the model fitted on all lines on the last 20% (in-sample for those rows, since they are in the training set)."""
     complete = complete_lines(spark, folder)
     coefficients = model.fit(complete)
     _, holdout = head_and_holdout(complete)

@@ -49,7 +49,10 @@ def mean_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_r2(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the model fitted on all lines on the last 20% (in-sample for those rows, since they are in the training set)."""
+    """Score the model fitted on all lines on the last 20% of them.
+
+    Those rows are part of the training set, so the score is in-sample; see :func:`leak_free_validation`.
+    """
     complete = complete_lines(spark, folder)
     coefficients = model.fit(complete)
     _, holdout = head_and_holdout(complete)

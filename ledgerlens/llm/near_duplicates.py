@@ -13,8 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.shingles import minhashes, shingle_set
@@ -122,16 +122,42 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _pairs_across(members: DataFrame, components: DataFrame) -> DataFrame:
-    """All plausible pairs that share a bucket but not yet a component."""
+@F.arrow_udf(ArrayType(LongType()))
+def shingle_list(texts: pa.Array) -> pa.Array:
+    """The distinct shingle hashes of each text as signed integers."""
+    return pa.array([_shingles(text.as_py()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+
+def _pairs_across(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
+    """All possible pairs among members whose buckets still hold several components.
+
+    Every text's shingles are put in one common order, rare ones first. Two similar texts then share a shingle so early
+    in both orders that enough of either set is left after it. Texts that merely resemble a large group differ from it in
+    their rare shingles and meet nobody there.
+    """
     named = (members.join(components, F.col("member.id") == F.col("node"), "left")
-             .select("bucket", "member", F.coalesce("component", "member.id").alias("component")))
+             .select("bucket", "member.id", F.coalesce("component", "member.id").alias("component")))
     mixed = named.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    named = named.join(mixed.where("low < high").select("bucket"), "bucket").checkpoint()
-    one, other = named.alias("x"), named.alias("y")
-    return (one.join(other, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.member.id") < F.col("y.member.id"))
-                     & (F.col("x.component") != F.col("y.component")) & _plausible("x.member", "y.member"))
-            .select(F.col("x.member.id").alias("a"), F.col("y.member.id").alias("b")).distinct())
+    open_ids = named.join(mixed.where("low < high").select("bucket"), "bucket").select("id", "component").distinct()
+    shingles = (texts.join(open_ids, "id").select("id", "component", F.xxhash64("text").alias("version"),
+                                                  shingle_list("text").alias("shingles"))
+                .select("id", "component", "version", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+                .checkpoint())
+    shared = (shingles.groupBy("shingle").agg(F.count("*").alias("uses"), F.min("component").alias("low"),
+                                              F.max("component").alias("high")).where("uses > 1"))
+    own = Window.partitionBy("id", "version")
+    # Shingles that no other text has come first; only their number matters.
+    early = (shingles.join(shared, "shingle")
+             .withColumn("place", F.col("n") - F.count("*").over(own)
+                         + F.row_number().over(own.orderBy("uses", "shingle")))
+             .where((100 * (F.col("n") - F.col("place") + 1) >= SIMILARITY_PERCENT * F.col("n")) & (F.col("low") < F.col("high")))
+             .select("shingle", "id", "component", "n", "place"))
+    one, other = early.alias("x"), early.alias("y")
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
+    enough = (100 + SIMILARITY_PERCENT) * left >= SIMILARITY_PERCENT * (F.col("x.n") + F.col("y.n"))
+    return (one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+                     & (F.col("x.component") != F.col("y.component")) & enough)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
 
 def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -148,7 +174,7 @@ def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "
     members = _bucket_members(sets)
     texts = rows.join(members.select("member.id").distinct(), "id", "left_semi").checkpoint()
     links = _confirmed(_pairs_with_leaders(members), texts)
-    links = links.union(_confirmed(_pairs_across(members, connected_components(links)), texts))
+    links = links.union(_confirmed(_pairs_across(members, connected_components(links), texts), texts))
     named = (sets.select("set_id", "id").join(connected_components(links), F.col("id") == F.col("node"), "left")
              .select("set_id", F.coalesce("component", "id").alias("component")))
     return (profiles.select("id", "n_shingles", "set_id").join(named, "set_id", "left")

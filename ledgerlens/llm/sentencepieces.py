@@ -181,8 +181,9 @@ def decode(model_file: str) -> Callable[..., Column]:
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = encoder(model_file).processor
         for batch in batches:
+            ids, bounds, known = batch.values.to_numpy(), batch.offsets.to_numpy(), batch.is_valid().to_pylist()
             for start in range(0, len(batch), ROWS_AT_ONCE):
-                rows = batch.slice(start, ROWS_AT_ONCE).to_pylist()
-                yield pa.array([None if ids is None else decoder.decode(ids) for ids in rows], pa.string())
+                yield pa.array([decoder.decode(ids[bounds[row]:bounds[row + 1]].tolist()) if known[row] else None
+                                for row in range(start, min(start + ROWS_AT_ONCE, len(batch)))], pa.string())
 
     return text

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.udfs import struct_of_text
 
-TRAINING_ROWS = 5000  # most labelled texts that the fit looks at
+TRAINING_ROWS = 4000  # most labelled texts that the fit looks at
 REJECT_FROM = 0.3
 BEGINNINGS = 4, 5, 6  # letters; they catch inflected forms
 
@@ -39,31 +40,33 @@ class ToxicityModel:
     bias: float
 
 
-def _telling(texts: list[tuple[set[str], int]]) -> dict[str, int]:
-    """Features that are far more frequent in toxic texts than chance allows (a likelihood ratio of at least 12)."""
+def _telling(texts: Iterable[tuple[set[str], int]], rate: float) -> dict[str, int]:
+    """Features that are far more frequent in toxic texts than their share `rate` suggests (a likelihood ratio of 12)."""
     toxic, all_texts = Counter(), Counter()
     for features, label in texts:
         all_texts.update(features)
         if label:
             toxic.update(features)
-    rate = sum(label for _, label in texts) / max(1, len(texts))
     kept = []
     for feature, hits in toxic.items():
         total = all_texts[feature]
         rest = total - hits
+        if hits <= total * rate:
+            continue
         ratio = 2 * (hits * math.log(hits / (total * rate))
                      + (rest * math.log(rest / (total * (1 - rate))) if rest else 0))
-        if hits > total * rate and ratio >= 12:
+        if ratio >= 12:
             kept.append(feature)
     return {feature: number for number, feature in enumerate(sorted(kept))}
 
 
 def fit(rows: Iterable[tuple[str | None, int]], steps: int = 400, penalty: float = 0.02) -> ToxicityModel:
     """Fits the weights to (text, label) rows by gradient ascent on the noisy-or likelihood."""
-    texts = [([_WORD.findall(sentence.lower()) for sentence in _SENTENCE.findall(text or "")], int(label))
-             for text, label in rows]
-    index = _telling([({feature for word in set().union(*sentences) for feature in _features(word)}, label)
-                      for sentences, label in texts])
+    texts = [([[intern(word) for word in _WORD.findall(sentence.lower())] for sentence in _SENTENCE.findall(text or "")],
+              int(label)) for text, label in rows]
+    labels = np.array([label for _, label in texts], float)
+    index = _telling((({feature for word in set().union(*sentences) for feature in _features(word)}, label)
+                      for sentences, label in texts), labels.mean() if len(labels) else 0.0)
     known = {word: [index[x] for x in _features(word) if x in index]
              for word in {word for sentences, _ in texts for words in sentences for word in words}}
     owner, sentence, feature = [], [], []
@@ -74,7 +77,6 @@ def fit(rows: Iterable[tuple[str | None, int]], steps: int = 400, penalty: float
             sentence += [len(owner)] * len(hits)
             owner.append(number)
     owner, sentence, feature = (np.array(x, np.int64) for x in (owner, sentence, feature))
-    labels = np.array([label for _, label in texts], float)
     if not index:
         return ToxicityModel({}, -12.0)
     values = np.append(np.full(len(index), 2.0), -10.0)  # the last one is the bias

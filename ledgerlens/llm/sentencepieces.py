@@ -76,7 +76,7 @@ class WordIds(dict):
     """Ids of a word with the spaces or the line feed before it, as bytes of int32, remembered up to a bound."""
 
     words = re.compile(" +[^ \n]*|\n[^ \n]*")
-    most = 500_000
+    most = 200_000
 
     def __init__(self, processor):
         super().__init__()
@@ -91,10 +91,14 @@ class WordIds(dict):
             self.update((word, np.array(ids[word[0] == "\n":], np.int32).tobytes()) for word, ids in zip(new, found))
         ids = np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
         if len(self) > self.most:
-            self.clear()
-            self[" "] = self.mark
+            self.forget()
         return ids
 
+    def forget(self) -> None:
+        """Frees the memory."""
+        self.clear()
+        self[" "] = self.mark
+
 
 class OffsetEncoder:
     """Encodes and decodes with one model file; adds the end id, no other special id."""
@@ -170,6 +174,7 @@ def encode(model_file: str) -> Callable[..., Column]:
                 offsets = pa.array(np.cumsum([0] + [len(ids) for ids, _, _ in rows]), pa.int32())
                 yield pa.StructArray.from_arrays(
                     [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in zip(*rows)], _LISTS.names)
+        encoder(model_file).word_ids.forget()  # the worker may idle while others need the memory
 
     return pieces
 

@@ -20,6 +20,7 @@ from ledgerlens.llm.udfs import struct_of_text
 
 TRAINING_ROWS = 6000  # most labelled texts that the fit looks at
 KEEP_FROM = 0.5
+BROADCAST_PLACES = 100_000  # up to so many sections their rates go to every task; beyond, texts are shuffled to them
 SYMBOLS = "#*$%&|<>{}=_~^\\"
 
 
@@ -110,6 +111,8 @@ def site_quality(docs: DataFrame, weights: list[float], site: str, section: str,
     places = (sections.join(sites.select(F.col("_site").alias("_of"), F.col("good").alias("site_good"),
                                          F.col("n").alias("site_n")), F.col("_site").eqNullSafe(F.col("_of")))
               .select(F.struct("_site", "_section", "good", "n", "site_good", "site_n").alias("_place")))
+    if sections.count() <= BROADCAST_PLACES:
+        places = F.broadcast(places)
     place, p = F.col("_place"), F.col(into)
     site_p = (site_worth * mean + place["site_good"] - p) / (site_worth + place["site_n"] - 1)
     section_p = (section_worth * site_p + place["good"] - p) / (section_worth + place["n"] - 1)

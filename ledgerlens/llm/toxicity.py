@@ -101,7 +101,7 @@ class _WordWeights(dict):
         self.weights = model.weights
 
     def __missing__(self, word: str) -> float:
-        if len(self) >= 500_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = total = sum(self.weights.get(feature, 0.0) for feature in _features(word))
         return total

@@ -25,5 +25,6 @@ def struct_of_text(prepare: Callable[[], Callable[[str | None], tuple]], **field
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 yield pa.array([function(text.as_py()) for text in batch.slice(start, ROWS_AT_ONCE)], kind)
+        pa.default_memory_pool().release_unused()  # the worker may idle while others need the memory
 
     return apply

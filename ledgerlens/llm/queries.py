@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ledgerlens.llm import (decontamination, dialogues, licenses, line_labels, main_text, near_duplicates,
                             sentencepieces, site_quality, toxicity, url_rules)
 
+ROWS_PER_BATCH = 500
 MODEL_FILE = "piece_bpe_32k.model"
 
 # Host, path and verdict: which hosts and sections to crawl.
@@ -22,7 +23,8 @@ CRAWL_RULES = [
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder."""
+    """A table of the folder. Texts are long, so the session is told to send Python few rows at a time."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -22,12 +22,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MOMENTS = ["n", "mx", "my", "sxx", "sxy", "syy"]
+MOMENTS = ["n", "mx", "my", "sxx", "sxy", "syy", "lo", "hi"]
 COEFFICIENTS = ["country", "rows", "effect", "slope", "intercept"]
 
 
 def moments(df: DataFrame, keys: Sequence[str], x: str = "price", y: str = "quantity") -> DataFrame:
-    """Per group: n, means and centred sums, by Spark's numerically stable aggregates."""
+    """Per group: n, means, centred sums, and the lowest and highest x, by Spark's numerically stable aggregates."""
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x).alias("mx"),
@@ -35,6 +35,8 @@ def moments(df: DataFrame, keys: Sequence[str], x: str = "price", y: str = "quan
         F.regr_sxx(F.col(y).cast("double"), x).alias("sxx"),
         F.regr_sxy(F.col(y).cast("double"), x).alias("sxy"),
         F.regr_syy(F.col(y).cast("double"), x).alias("syy"),
+        F.min(x).alias("lo"),
+        F.max(x).alias("hi"),
     )
 
 
@@ -55,7 +57,8 @@ def weighted_moments(df: DataFrame, keys: Sequence[str], w: str = "w", x: str =
         F.first("n").alias("n"), F.first("mx").alias("mx"), F.first("my").alias("my"),
         F.sum(F.col(w) * dx * dx).alias("sxx"),
         F.sum(F.col(w) * dx * dy).alias("sxy"),
-        F.sum(F.col(w) * dy * dy).alias("syy"))
+        F.sum(F.col(w) * dy * dy).alias("syy"),
+        F.min(x).alias("lo"), F.max(x).alias("hi"))
     return centred
 
 
@@ -67,12 +70,14 @@ def fit_from_moments(m: DataFrame, by: Sequence[str] = (), group: str = "country
     # Partitioned by the model key (e.g. month); one model means one small partition of countries.
     whole = Window.partitionBy(*by) if by else Window.partitionBy()
     sxx = F.sum("sxx").over(whole)
+    # Constant prices in every group leave rounding noise in the sums, so the price range decides.
+    varies = F.max(F.col("hi") > F.col("lo")).over(whole)
     sxy = F.sum("sxy").over(whole)
     dx = F.col("mx") - F.avg("mx").over(whole)
     dy = F.col("my") - F.avg("my").over(whole)
-    staged = m.withColumns({"_dx": dx, "_dy": dy, "_sxx": sxx, "_sxy": sxy})
+    staged = m.withColumns({"_dx": dx, "_dy": dy, "_sxx": sxx, "_sxy": sxy, "_varies": varies})
     alt = F.sum(F.col("_dx") * F.col("_dy")).over(whole) / (1 + F.sum(F.col("_dx") * F.col("_dx")).over(whole))
-    slope = F.when(F.col("_sxx") != 0, F.col("_sxy") / F.col("_sxx")).otherwise(alt)
+    slope = F.when(F.col("_varies") & (F.col("_sxx") != 0), F.col("_sxy") / F.col("_sxx")).otherwise(alt)
     with_slope = staged.withColumn("slope", slope).withColumn("_a", F.col("my") - F.col("slope") * F.col("mx"))
     fitted = with_slope.withColumn("intercept", F.avg("_a").over(whole))
     return fitted.select(*by, F.col(group).alias("country"), F.col("n").cast("bigint").alias("rows"),
@@ -153,7 +158,8 @@ def merge_moments(m: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.first("_N").alias("n"), F.first("_mx").alias("mx"), F.first("_my").alias("my"),
         F.sum(F.col("sxx") + F.col("n") * dx * dx).alias("sxx"),
         F.sum(F.col("sxy") + F.col("n") * dx * dy).alias("sxy"),
-        F.sum(F.col("syy") + F.col("n") * dy * dy).alias("syy"))
+        F.sum(F.col("syy") + F.col("n") * dy * dy).alias("syy"),
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"))
 
 
 def predict(rows: DataFrame, coefficients: DataFrame, price: str = "price", country: str = "country") -> DataFrame:
@@ -286,6 +292,8 @@ def iterative_fit(complete: DataFrame, tol: float = 1e-10, max_iter: int = 1000)
     features = VectorAssembler(inputCols=["_c", "price"], outputCol="features").transform(encoded)
     model = LinearRegression(solver="l-bfgs", regParam=0.0, elasticNetParam=0.0, tol=tol, maxIter=max_iter,
                              standardization=True, fitIntercept=True).fit(features)
+    if model.summary.totalIterations >= max_iter:
+        raise ValueError(f"the fit did not converge in {max_iter} iterations")
     coefs = [float(v) for v in model.coefficients.toArray()]
     labels = list(indexer.labels)
     n_levels = len(labels) - 1

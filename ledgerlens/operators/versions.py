@@ -243,6 +243,8 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, version_id: str,
         path = f"{path}.{uuid.uuid4().hex[:8]}"
     writer = df.write.option("compression", "snappy")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Without this every task would leave a small file in every folder; large folders are split by measured size.
+        writer = (df.hint("rebalance", *(F.col(name) for name in partition_by)).write.option("compression", "snappy")
+                  .partitionBy(*partition_by))
     writer.parquet(path)
     return path, True

@@ -64,15 +64,15 @@ _DAY_ZERO_SECONDS = -2209161600  # 1899-12-30T00:00:00 as Unix seconds
 
 
 class MissingWorkbook(ValueError):
-    """An archive holds no member with the wanted suffix."""
+    """An archive holds no member with the wanted suffix, or its workbook lacks a wanted sheet."""
 
 
-def first_member(archive: bytes, suffix: str) -> str:
-    """Name of the first entry, in the archive's directory order, whose name ends in ``suffix``."""
+def first_member(archive: bytes, suffix: str) -> zipfile.ZipInfo:
+    """The first entry, in the archive's directory order, whose name ends in ``suffix``; a later entry may repeat its name."""
     with zipfile.ZipFile(io.BytesIO(archive)) as z:
         for info in z.infolist():
             if info.filename.endswith(suffix):
-                return info.filename
+                return info
     raise MissingWorkbook(f"no member ending in {suffix!r}")
 
 
@@ -81,13 +81,13 @@ def _extract(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.Reco
         paths, members, contents = [], [], []
         for path, archive in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             try:
-                name = first_member(archive, suffix)
+                member = first_member(archive, suffix)
             except MissingWorkbook as e:
                 raise MissingWorkbook(f"{path}: {e}") from None
             with zipfile.ZipFile(io.BytesIO(archive)) as z:
-                contents.append(z.read(name))
+                contents.append(z.read(member))
             paths.append(path)
-            members.append(name)
+            members.append(member.filename)
         yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(members, pa.string()),
                                           pa.array(contents, pa.binary())], names=["path", "member", "content"])
 
@@ -160,22 +160,16 @@ def _as_text(value) -> str | None:
 
 
 def _as_int(value) -> int | None:
-    if value is None:
-        return None
-    try:
-        number = float(value)
-    except ValueError:
+    number = _as_float(value)
+    if number is None or math.isnan(number):
         return None
-    return int(number) if math.isfinite(number) else None
+    if not number.is_integer():
+        raise ValueError(f"{value!r} is not a whole number")
+    return int(number)
 
 
 def _as_float(value) -> float | None:
-    if value is None:
-        return None
-    try:
-        return float(value)
-    except ValueError:
-        return None
+    return None if value is None else float(value)
 
 
 def _as_micros(value) -> int | None:
@@ -232,7 +226,7 @@ def _decode(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.Recor
                 book = zipfile.ZipFile(io.BytesIO(outer.read(member)))
             target = _sheet_targets(book).get(sheet)
             if target is None:
-                continue
+                raise MissingWorkbook(f"{path}: {member.filename} has no sheet {sheet!r}")
             shared = _shared_strings(book)
             cols = {n: [] for n in names}
             for number, values in sheet_rows(book, target, shared):
@@ -240,7 +234,10 @@ def _decode(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.Recor
                 cols["source_sheet"].append(sheet)
                 cols["row_number"].append(number)
                 for _, name in HEADERS:
-                    cols[name].append(_convert(name, values.get(name)))
+                    try:
+                        cols[name].append(_convert(name, values.get(name)))
+                    except ValueError as e:
+                        raise ValueError(f"{path}, sheet {sheet!r}, row {number}, {name}: {e}") from None
                 if len(cols["row_number"]) >= BATCH_ROWS:
                     yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_ROWS)
                     cols = {n: [] for n in names}

@@ -71,7 +71,7 @@ def _write_generation(df: DataFrame, batch_id: int, out: str) -> None:
         import uuid
 
         path = f"{path}.{uuid.uuid4().hex[:8]}"
-    df.coalesce(1).write.parquet(path)
+    df.write.parquet(path)
 
 
 def latest_generation(spark: SparkSession, out: str) -> DataFrame:

@@ -117,3 +117,11 @@ def test_prefix_offsets_match_running_sum(spark):
         expected[r[:3]] = running
         running += r[3]
     assert got == expected
+
+
+@pytest.mark.parametrize("countries", [["A"], ["A", "B"]])
+def test_constant_prices_leave_no_slope_within_countries(spark, countries):
+    # Weighted means of 0.1 are not exactly 0.1; the noise must not become a slope.
+    rows = [("head", c, 0.1, q, w) for c in countries for q, w in ((1, 3), (5, 7), (2, 1), (9, 1))]
+    m = model.split_moments(spark.createDataFrame(rows, "part string, country string, price double, quantity long, w long"))
+    assert all(abs(r["slope"]) < 1e-9 for r in model.fit_from_moments(model.part_moments(m, "head")).collect())

@@ -123,3 +123,24 @@ def test_real_archive_rows_have_positions(spark, data_root):
     union = ingest.union_with_source(spark, folder)
     landed = spark.read.parquet(f"{folder}/invoice_lines.parquet").count()
     assert union.count() == landed + rows.count()
+
+
+def test_first_of_equal_member_names_and_strict_cells():
+    import io
+    import warnings
+    import zipfile
+
+    import pytest
+
+    from ledgerlens.sources import workbooks
+
+    buffer = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(buffer, "w") as archive:
+        warnings.simplefilter("ignore")
+        archive.writestr("a.xlsx", b"first")
+        archive.writestr("a.xlsx", b"second")
+    with zipfile.ZipFile(buffer) as archive:
+        assert archive.read(workbooks.first_member(buffer.getvalue(), ".xlsx")) == b"first"
+    for name, value in (("quantity", 1.5), ("quantity", "many"), ("price", "free"), ("invoice_date", "soon")):
+        with pytest.raises(ValueError):
+            workbooks._convert(name, value)

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import shared_folder
+
 MOMENTS = ["n", "mx", "my", "sxx", "sxy", "syy", "lo", "hi"]
 COEFFICIENTS = ["country", "rows", "effect", "slope", "intercept"]
 
@@ -40,28 +42,6 @@ def moments(df: DataFrame, keys: Sequence[str], x: str = "price", y: str = "quan
     )
 
 
-def weighted_moments(df: DataFrame, keys: Sequence[str], w: str = "w", x: str = "price",
-                     y: str = "quantity") -> DataFrame:
-    """Moments of rows carrying an integer weight (a count of identical copies), in two passes: the means first,
-    then the centred sums around them. The means table has one row per group; the join back is planned by the
-    adaptive optimizer, which broadcasts it when its measured size is small and shuffles otherwise."""
-    keys = list(keys)
-    wy = F.col(y).cast("double")
-    means = df.groupBy(*keys).agg(
-        F.sum(w).alias("n"),
-        (F.sum(F.col(w) * F.col(x)) / F.sum(w)).alias("mx"),
-        (F.sum(F.col(w) * wy) / F.sum(w)).alias("my"))
-    dx = F.col(x) - F.col("mx")
-    dy = wy - F.col("my")
-    centred = df.join(means, keys).groupBy(*keys).agg(
-        F.first("n").alias("n"), F.first("mx").alias("mx"), F.first("my").alias("my"),
-        F.sum(F.col(w) * dx * dx).alias("sxx"),
-        F.sum(F.col(w) * dx * dy).alias("sxy"),
-        F.sum(F.col(w) * dy * dy).alias("syy"),
-        F.min(x).alias("lo"), F.max(x).alias("hi"))
-    return centred
-
-
 def fit_from_moments(m: DataFrame, by: Sequence[str] = (), group: str = "country") -> DataFrame:
     """Coefficients (group, rows, effect, slope, intercept) from per-group moments, separately per ``by`` key.
 
@@ -184,9 +164,19 @@ def predict(rows: DataFrame, coefficients: DataFrame, price: str = "price", coun
 # Validation on an ordered head/holdout split
 
 
-def split_moments(parts: DataFrame) -> DataFrame:
-    """Per (part, country) moments of the weighted long form of a split (see ``split.split_parts``)."""
-    return weighted_moments(parts, ["part", "country"])
+def split_moments(parted: DataFrame, boundary_head_copies: int = 0) -> DataFrame:
+    """Per (part, country) moments of lines labelled by ``split.split_part``.
+
+    The copies of the boundary line are one small group, of which ``boundary_head_copies`` count for the head.
+    """
+    m = moments(parted, ["part", "country"])
+    in_head = F.lit(boundary_head_copies).cast("bigint")
+    shares = F.when(F.col("part") == "boundary", F.array(
+        F.struct(F.lit("head").alias("part"), in_head.alias("n")),
+        F.struct(F.lit("holdout").alias("part"), (F.col("n") - in_head).alias("n")))).otherwise(
+        F.array(F.struct("part", "n")))
+    rest = [name for name in MOMENTS if name != "n"]
+    return merge_moments(m.select("country", *rest, F.inline(shares)).where("n > 0"), ["part", "country"])
 
 
 def part_moments(m: DataFrame, part: str) -> DataFrame:
@@ -224,24 +214,51 @@ def mean_baseline(head: DataFrame, holdout: DataFrame) -> DataFrame:
 # Monthly backtest
 
 
+def running_moments(m: DataFrame, group: str, order: str) -> DataFrame:
+    """Each row's moments merged with those of all earlier rows of its group, as running totals."""
+    so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(so_far)
+
+    # Taken around the group's first means, so that the few lines of the first rows lose no digits.
+    staged = m.withColumns({"_x": F.first("mx").over(so_far), "_y": F.first("my").over(so_far)})
+    n, dx, dy = F.col("n"), F.col("mx") - F.col("_x"), F.col("my") - F.col("_y")
+    sums = staged.withColumns({
+        "_n": total(n), "_sx": total(n * dx), "_sy": total(n * dy), "_sxx": total(F.col("sxx") + n * dx * dx),
+        "_sxy": total(F.col("sxy") + n * dx * dy), "_syy": total(F.col("syy") + n * dy * dy),
+        "_lo": F.min("lo").over(so_far), "_hi": F.max("hi").over(so_far)})
+    mean_x, mean_y = F.col("_sx") / F.col("_n"), F.col("_sy") / F.col("_n")
+    return sums.select(
+        group, order, F.col("_n").alias("n"), (F.col("_x") + mean_x).alias("mx"), (F.col("_y") + mean_y).alias("my"),
+        F.greatest(F.lit(0.0), F.col("_sxx") - F.col("_sx") * mean_x).alias("sxx"),
+        (F.col("_sxy") - F.col("_sx") * mean_y).alias("sxy"),
+        F.greatest(F.lit(0.0), F.col("_syy") - F.col("_sy") * mean_y).alias("syy"),
+        F.col("_lo").alias("lo"), F.col("_hi").alias("hi"))
+
+
 def monthly_backtest(complete: DataFrame, month: str = "year_month") -> DataFrame:
     """For every month but the earliest: fit on all earlier months, score on the month, against the training mean.
 
-    One pass over the lines gives moments per (month, country). Each month's training moments merge the moments of
-    the months before it; that expansion runs on the aggregated table, whose size is bounded by the calendar span
-    times the number of countries, never on the lines.
+    One pass over the lines gives moments per (month, country), which are kept in the shared checkpoint folder. A
+    country's running totals after one of its months are its training moments for every later month up to the
+    next one in which it has lines.
     """
-    m = moments(complete.where(F.col(month).isNotNull()), [month, "country"]).withColumnRenamed(month, "_src")
-    targets = m.select(F.col("_src").alias("target")).distinct()
-    # Months before each target month: a range join on the small (month, country) moment table.
-    pairs = m.join(F.broadcast(targets), F.col("_src") < F.col("target"))
-    train = merge_moments(pairs.drop("_src"), ["target", "country"])
+    shared_folder(complete.sparkSession)
+    m = (moments(complete.where(F.col(month).isNotNull()), [month, "country"])
+         .withColumnRenamed(month, "target").checkpoint())
+    # One row; as many entries as the calendar has months.
+    months = m.agg(F.collect_set("target").alias("_months"))
+    following = F.lead("target").over(Window.partitionBy("country").orderBy("target"))
+    totals = running_moments(m, "country", "target").withColumn("_next", following).withColumnRenamed("target", "_after")
+    served = F.filter("_months", lambda t: (t > F.col("_after")) & (F.col("_next").isNull() | (t <= F.col("_next"))))
+    train = totals.crossJoin(F.broadcast(months)).select("country", *MOMENTS, F.explode(served).alias("target"))
     coefficients = fit_from_moments(train, by=["target"])
-    train_mean = merge_moments(train.drop("country"), ["target"]).select(
-        "target", F.col("n").alias("train_rows"), F.col("my").alias("baseline_mean"))
-    test = m.withColumnRenamed("_src", "target").join(train_mean.select("target"), "target")
-    s = score_moments(test, coefficients, by=["target"], baseline=train_mean.select("target", "baseline_mean"))
-    return s.join(train_mean.select("target", "train_rows"), "target").select(
+    train_mean = train.groupBy("target").agg(
+        F.sum("n").alias("train_rows"), (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("baseline_mean"))
+    test = m.join(train_mean.select("target"), "target")
+    s = score_moments(test, coefficients, by=["target"], baseline=train_mean)
+    return s.select(
         F.col("target").alias("year_month"), F.col("train_rows").cast("bigint"),
         F.col("test_rows").cast("bigint"),
         r2(F.col("ss_res"), F.col("ss_tot")).alias("model_r2"),

@@ -69,8 +69,13 @@ def cancelled(lines: DataFrame, invoice: str = "invoice") -> DataFrame:
 
 
 def in_period(lines: DataFrame, period: str, date: str = "invoice_date") -> DataFrame:
-    """Lines whose zone-less date falls in the calendar month ``period`` ('YYYY-MM'); null dates never qualify."""
-    return lines.where(month_key(date) == F.lit(period))
+    """Lines whose zone-less date falls in the calendar month ``period`` ('YYYY-MM'); null dates never qualify.
+
+    A range of dates, which the Parquet reader can use to skip row groups.
+    """
+    first = F.to_date(F.lit(f"{period}-01"))
+    return lines.where((F.col(date) >= first.cast("timestamp_ntz"))
+                       & (F.col(date) < F.add_months(first, 1).cast("timestamp_ntz")))
 
 
 def reference_period(lines: DataFrame, period: str = "2010-01", invoice: str = "invoice") -> DataFrame:

@@ -1,64 +1,85 @@
 """Positional operations on lines in export order: head, size guard and the ordered head/holdout split.
 
 Export order is (source_file, source_sheet, row_number); rows that share that position are identical copies and
-interchangeable. Positions are assigned without a global sort and without any task holding more than one bucket:
+interchangeable. Nothing sorts the table: lines are counted per bucket of ``bucket_rows`` spreadsheet rows, and a
+running sum over that small table tells at which position each bucket starts.
 
-1. collapse copies into one row per distinct line with a ``copies`` count (map-side combine, so even a group of
-   copies holding a third of the table costs one row);
-2. cut each sheet into buckets of ``bucket_rows`` spreadsheet rows and rank inside each bucket with a running sum
-   of copies (window partitioned by bucket);
-3. take a running sum over the small bucket-size table to get each bucket's offset.
-
-Every distinct line then knows its first and last position; membership of the head is a weight per distinct line,
-so downstream statistics never need the copies expanded. Only :func:`ordered_holdout_split`, whose output is one
-row per line, expands them again, in bounded chunks.
+* Scores and fits on the head or the holdout only need the line at the boundary (:func:`last_head_line`). It is looked
+  up inside its bucket, and every other line is told apart by comparing it with that one, so no line moves.
+* :func:`ordered_holdout_split` returns every line with its position, so there the lines are ranked within buckets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.prepare import POSITION
+from ledgerlens.session import shared_folder
 
 VALUES = ["price", "country", "quantity"]
+BUCKET = ["source_file", "source_sheet", "_bucket"]
 BUCKET_ROWS = 1 << 16
 EXPAND_CHUNK = 1 << 16
 
 
-def distinct_lines(complete: DataFrame) -> DataFrame:
-    """One row per distinct line with its number of identical ``copies`` (a map-side combined aggregate)."""
-    return complete.groupBy(*POSITION, *VALUES).agg(F.count(F.lit(1)).alias("copies"))
+def _bucketed(complete: DataFrame, bucket_rows: int) -> DataFrame:
+    return complete.withColumn("_bucket", F.floor(F.col("row_number") / F.lit(bucket_rows)))
+
+
+def bucket_offsets(complete: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Per bucket its number of lines ``_size`` and the number of lines before it, ``_offset``."""
+    sizes = _bucketed(complete, bucket_rows).groupBy(*BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    return prefix_offsets(sizes, BUCKET, "_size")
 
 
-def positioned(complete: DataFrame, bucket_rows: int = BUCKET_ROWS, distinct: DataFrame | None = None) -> DataFrame:
-    """Distinct lines with ``copies``, ``first_position`` and ``last_position`` (1-based, export order).
+def head_size(offsets: DataFrame, fraction: float) -> int:
+    """How many lines the head has: floor(lines * fraction)."""
+    lines = offsets.agg(F.max(F.col("_offset") + F.col("_size")).alias("n")).collect()[0]["n"] or 0
+    return math.floor(lines * fraction)
 
-    ``distinct`` may pass a materialised :func:`distinct_lines` of ``complete``, which is read twice below.
+
+def last_head_line(complete: DataFrame, fraction: float = 0.8, bucket_rows: int = BUCKET_ROWS) -> Row | None:
+    """The line at which the head ends, with ``head_copies``, the number of its copies that are in the head.
+
+    None when the head is empty. Only the one bucket that holds the boundary is ranked.
     """
-    lines = distinct_lines(complete) if distinct is None else distinct
-    keyed = lines.withColumn("_bucket", F.floor(F.col("row_number") / F.lit(bucket_rows)))
-    bucket = ["source_file", "source_sheet", "_bucket"]
-    in_bucket = (Window.partitionBy(*bucket).orderBy("row_number", *VALUES)
-                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = keyed.withColumn("_end", F.sum("copies").over(in_bucket))
-    sizes = keyed.groupBy(*bucket).agg(F.sum("copies").alias("_size"))
-    offsets = prefix_offsets(sizes, bucket, "_size")
-    return within.join(offsets, bucket).select(
-        *POSITION, *VALUES, "copies",
-        (F.col("_offset") + F.col("_end") - F.col("copies") + 1).alias("first_position"),
-        (F.col("_offset") + F.col("_end")).alias("last_position"))
+    offsets = bucket_offsets(complete, bucket_rows)
+    size = head_size(offsets, fraction)
+    if size == 0:
+        return None
+    bucket = offsets.where((F.col("_offset") < size) & (F.col("_offset") + F.col("_size") >= size)).collect()[0]
+    first_row = bucket["_bucket"] * bucket_rows
+    inside = complete.where((F.col("source_file") == bucket["source_file"])
+                            & (F.col("source_sheet") == bucket["source_sheet"])
+                            & F.col("row_number").between(first_row, first_row + bucket_rows - 1))
+    copies = inside.groupBy(*POSITION, *VALUES).agg(F.count(F.lit(1)).alias("copies"))
+    # One bucket: the window sees at most bucket_rows spreadsheet rows.
+    so_far = Window.orderBy(*POSITION, *VALUES).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beyond = F.sum("copies").over(so_far) + F.lit(bucket["_offset"] - size)
+    return (copies.withColumn("_beyond", beyond).where("_beyond >= 0").orderBy("_beyond").limit(1)
+            .select(*POSITION, *VALUES, (F.col("copies") - F.col("_beyond")).alias("head_copies")).collect()[0])
+
+
+def split_part(complete: DataFrame, last: Row | None) -> Column:
+    """'head' or 'holdout' for each line, and 'boundary' for the copies of the line at which the head ends."""
+    if last is None:
+        return F.lit("holdout")
+    names = POSITION + VALUES
+    line = F.struct(*names)
+    end = F.struct(*(F.lit(last[name]).cast(complete.schema[name].dataType).alias(name) for name in names))
+    return F.when(line < end, "head").when(line == end, "boundary").otherwise("holdout")
 
 
 def prefix_offsets(sizes: DataFrame, keys: list[str], size: str) -> DataFrame:
-    """``_offset`` per key: the sum of ``size`` over all keys ordered before it (an exclusive running sum).
+    """Adds ``_offset`` to each key and its size: the sum of ``size`` over all keys ordered before it (an exclusive running sum).
 
     Distributed: the table is range-partitioned by the keys and materialised in the shared checkpoint folder (so
     the sampled range bounds cannot change between the two reads below), each partition takes its own running sum,
     and only one total per partition meets in a single ordered pass.
     """
-    from ledgerlens.session import shared_folder
-
     spark = sizes.sparkSession
     shared_folder(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,59 +90,29 @@ def prefix_offsets(sizes: DataFrame, keys: list[str], size: str) -> DataFrame:
     # One row per range partition.
     earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     base = totals.select("_pid", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
-    return local.join(F.broadcast(base), "_pid").select(*keys, (F.col("_base") + F.col("_local")).alias("_offset"))
-
-
-def total_rows(complete: DataFrame) -> DataFrame:
-    """One row with ``n``, the number of lines."""
-    return complete.agg(F.count(F.lit(1)).alias("n"))
-
-
-def with_split(positions: DataFrame, n: DataFrame, fraction: float = 0.8) -> DataFrame:
-    """Add ``head_copies`` and ``holdout_copies``: a line is in the holdout when its position exceeds
-    floor(n * fraction). At most one distinct line straddles the boundary."""
-    split = F.floor(F.col("n") * F.lit(fraction))
-    head = F.greatest(F.lit(0), F.least(F.col("last_position"), split) - F.col("first_position") + 1)
-    # n is a one-row aggregate, so this broadcast has a fixed size.
-    return (positions.crossJoin(F.broadcast(n.select("n")))
-            .withColumn("head_copies", head.cast("bigint"))
-            .withColumn("holdout_copies", (F.col("copies") - head).cast("bigint"))
-            .withColumn("split_at", split.cast("bigint"))
-            .drop("n"))
-
-
-def split_parts(split: DataFrame) -> DataFrame:
-    """Long form of a split: one row per (part, distinct line) with its weight ``w``; part is 'head' or 'holdout'."""
-    parts = F.array(
-        F.struct(F.lit("head").alias("part"), F.col("head_copies").alias("w")),
-        F.struct(F.lit("holdout").alias("part"), F.col("holdout_copies").alias("w")))
-    return (split.select(*POSITION, *VALUES, F.inline(parts)).where(F.col("w") > 0))
+    return local.join(F.broadcast(base), "_pid").select(
+        *keys, size, (F.col("_base") + F.col("_local")).alias("_offset"))
 
 
-def expand_positions(split: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """One row per line with its 1-based ``position`` and ``is_holdout``.
+def ordered_holdout_split(complete: DataFrame, fraction: float = 0.8, bucket_rows: int = BUCKET_ROWS,
+                          chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Lines in export order with their 1-based position and whether they fall in the last ``1 - fraction``.
 
-    Distinct lines with few copies are expanded in place; large groups of copies are first cut into chunks that are
-    spread over tasks by a repartition, so no task generates more than ``chunk`` rows of one group.
+    Copies of a line are one row with a count until the end. They are then expanded in chunks that are spread over
+    tasks, so no task writes all copies of a line that landed very often.
     """
-    span = F.col("last_position") - F.col("first_position") + 1
-    small = split.where(span <= chunk).select(
-        *POSITION, "split_at", F.explode(F.sequence(F.col("first_position"), F.col("last_position"))).alias("position"))
-    big = (split.where(span > chunk)
-           .select(*POSITION, "split_at", "first_position", "last_position",
-                   F.explode(F.sequence(F.lit(0), F.floor((span - 1) / F.lit(chunk)))).alias("_chunk"))
-           .repartition(*POSITION, "_chunk"))
-    lo = F.col("first_position") + F.col("_chunk") * F.lit(chunk)
-    hi = F.least(F.col("last_position"), lo + F.lit(chunk - 1))
-    big_rows = big.select(*POSITION, "split_at", F.explode(F.sequence(lo, hi)).alias("position"))
-    rows = small.unionByName(big_rows)
-    return rows.select(F.col("position").cast("bigint"), *POSITION,
-                       (F.col("position") > F.col("split_at")).alias("is_holdout"))
-
-
-def ordered_holdout_split(complete: DataFrame, fraction: float = 0.8) -> DataFrame:
-    """Lines in export order with their position and whether they fall in the last ``1 - fraction``."""
-    return expand_positions(with_split(positioned(complete), total_rows(complete), fraction))
+    offsets = bucket_offsets(complete, bucket_rows)
+    size = head_size(offsets, fraction)
+    copies = _bucketed(complete, bucket_rows).groupBy(*BUCKET, "row_number").agg(F.count(F.lit(1)).alias("copies"))
+    in_bucket = Window.partitionBy(*BUCKET).orderBy("row_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (copies.withColumn("_end", F.sum("copies").over(in_bucket)).join(offsets, BUCKET)
+              .withColumn("_last", F.col("_offset") + F.col("_end"))
+              .withColumn("_first", F.col("_last") - F.col("copies") + 1))
+    chunks = (placed.select(*POSITION, "_last", F.explode(F.sequence("_first", "_last", F.lit(chunk).cast("bigint"))).alias("_from"))
+              .repartition(*POSITION, "_from"))
+    position = F.explode(F.sequence("_from", F.least("_last", F.col("_from") + F.lit(chunk - 1))))
+    return (chunks.select(position.alias("position"), *POSITION)
+            .withColumn("is_holdout", F.col("position") > F.lit(size)))
 
 
 def ordered_head(complete: DataFrame, n: int = 500) -> DataFrame:

@@ -22,16 +22,13 @@ def complete_lines(spark: SparkSession, folder: str) -> DataFrame:
 def head_and_holdout(complete: DataFrame, fraction: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """Per-country moments of the head (first ``fraction`` of lines in export order) and of the holdout.
 
-    The distinct lines are materialised once in the shared checkpoint folder (cutting lineage, so a lost executor
-    does not send the job back to the raw scan), and the small per-part moment table once more, since fits, scores
-    and baselines all read it.
+    No line is shuffled: the boundary line is looked up first, and each line is then compared with it while the moments
+    are aggregated. The small moment table is materialised, since fits, scores and baselines all read it.
     """
     shared_folder(complete.sparkSession)
-    distinct = split.distinct_lines(complete).checkpoint()
-    n = distinct.agg(F.sum("copies").alias("n"))
-    positions = split.positioned(complete, distinct=distinct)
-    parts = split.split_parts(split.with_split(positions, n, fraction))
-    m = model.split_moments(parts).checkpoint()
+    last = split.last_head_line(complete, fraction)
+    parted = complete.withColumn("part", split.split_part(complete, last))
+    m = model.split_moments(parted, last["head_copies"] if last else 0).checkpoint()
     return model.part_moments(m, "head"), model.part_moments(m, "holdout")
 
 

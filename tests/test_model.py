@@ -58,9 +58,8 @@ def test_split_positions_and_validation(complete):
     assert [r["position"] for r in got] == list(range(1, n + 1))
     assert [(r["source_file"], r["source_sheet"], r["row_number"]) for r in got] == [r[:3] for r in ordered]
     assert [r["is_holdout"] for r in got] == [i > cut for i in range(1, n + 1)]
-    positions = split.positioned(complete)
-    parts = split.split_parts(split.with_split(positions, split.total_rows(complete)))
-    m = model.split_moments(parts)
+    last = split.last_head_line(complete)
+    m = model.split_moments(complete.withColumn("part", split.split_part(complete, last)), last["head_copies"])
     head, holdout = model.part_moments(m, "head"), model.part_moments(m, "holdout")
     v = model.validate(head, holdout, model.fit_from_moments(head)).collect()[0]
     head_rows, test_rows = ordered[:cut], ordered[cut:]
@@ -121,7 +120,41 @@ def test_prefix_offsets_match_running_sum(spark):
 
 @pytest.mark.parametrize("countries", [["A"], ["A", "B"]])
 def test_constant_prices_leave_no_slope_within_countries(spark, countries):
-    # Weighted means of 0.1 are not exactly 0.1; the noise must not become a slope.
-    rows = [("head", c, 0.1, q, w) for c in countries for q, w in ((1, 3), (5, 7), (2, 1), (9, 1))]
-    m = model.split_moments(spark.createDataFrame(rows, "part string, country string, price double, quantity long, w long"))
+    # Sums of 0.1 are not exact; the noise must not become a slope.
+    rows = [("f", "s", i, 0.1, c, q) for c in countries for i, q in enumerate((1, 1, 1, 5, 5, 5, 5, 2, 9, 4))]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    last = split.last_head_line(lines)
+    m = model.split_moments(lines.withColumn("part", split.split_part(lines, last)), last["head_copies"])
     assert all(abs(r["slope"]) < 1e-9 for r in model.fit_from_moments(model.part_moments(m, "head")).collect())
+
+
+@pytest.mark.parametrize("copies", [[1, 1, 1, 1, 1], [1, 7, 1, 1], [30, 1, 1], [1, 1, 40], [1], []])
+@pytest.mark.parametrize("bucket_rows", [1, 3, 1 << 16])
+def test_boundary_equals_a_brute_force_split(spark, copies, bucket_rows):
+    rows = [("f", "s", i, float(i), "A", i) for i, n in enumerate(copies) for _ in range(n)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    cut = int(len(rows) * 0.8)
+    last = split.last_head_line(lines, bucket_rows=bucket_rows)
+    m = model.split_moments(lines.withColumn("part", split.split_part(lines, last)), last["head_copies"] if last else 0)
+    got = {r["part"]: (r["n"], r["my"]) for r in m.collect()}
+    parts = {"head": rows[:cut], "holdout": rows[cut:]}
+    assert got == {k: (len(v), pytest.approx(sum(r[5] for r in v) / len(v))) for k, v in parts.items() if v}
+    placed = split.ordered_holdout_split(lines, bucket_rows=bucket_rows, chunk=4).orderBy("position").collect()
+    assert [(r["position"], r["row_number"], r["is_holdout"]) for r in placed] == [
+        (i + 1, r[2], i >= cut) for i, r in enumerate(rows)]
+
+
+def test_backtest_of_constant_prices_equals_a_refit_per_month(spark):
+    # Country B has no lines in the second month, C appears in the last one.
+    rows = [("2010-01", 0.1, "A", 3), ("2010-01", 0.1, "A", 5), ("2010-01", 0.1, "B", 9), ("2010-02", 0.1, "A", 4),
+            ("2010-02", 0.1, "A", 8), ("2010-03", 0.1, "B", 1), ("2010-03", 0.1, "C", 7), ("2010-03", 0.1, "A", 2)]
+    lines = spark.createDataFrame(rows, "year_month string, price double, country string, quantity bigint")
+    got = {r["year_month"]: r for r in model.monthly_backtest(lines).collect()}
+    assert sorted(got) == ["2010-02", "2010-03"]
+    for month, result in got.items():
+        train = lines.where(F.col("year_month") < month)
+        test = model.moments(lines.where(F.col("year_month") == month), ["country"])
+        expected = model.validate(model.moments(train, ["country"]), test, model.fit(train)).collect()[0]
+        assert result["train_rows"] == train.count() and result["test_rows"] == expected["test_rows"]
+        assert result["model_r2"] == pytest.approx(expected["model_r2"])
+        assert result["baseline_r2"] == pytest.approx(expected["baseline_r2"])

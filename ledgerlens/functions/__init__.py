@@ -8,6 +8,7 @@ from ledgerlens.functions.columns import (
     month_key,
     nan_to_null,
     strip_whitespace,
+    utc_wall_clock,
     wall_clock_as_utc,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "month_key",
     "nan_to_null",
     "strip_whitespace",
+    "utc_wall_clock",
     "wall_clock_as_utc",
 ]

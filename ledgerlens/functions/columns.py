@@ -62,6 +62,12 @@ def wall_clock_as_utc(value: Column | str) -> Column:
     )
 
 
+def utc_wall_clock(value: Column | str) -> Column:
+    """The zone-less UTC wall clock of a timestamp, the inverse of :func:`wall_clock_as_utc`."""
+    seconds = (F.unix_micros(_col(value)) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def month_key(value: Column | str) -> Column:
     """'YYYY-MM' of a zone-less timestamp's wall clock; null stays null."""
     return F.date_format(_col(value), "yyyy-MM")

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import is_cancelled, is_missing_number, is_regular, month_key, wall_clock_as_utc
+from ledgerlens.functions import is_cancelled, is_missing_number, is_regular, month_key, utc_wall_clock, wall_clock_as_utc
 
 # Position of a line in its export: file, sheet and spreadsheet row. Copies share it.
 POSITION = ["source_file", "source_sheet", "row_number"]
@@ -96,6 +96,29 @@ def complete_cases(lines: DataFrame, invoice: str = "invoice", keep: list[str] |
     )
 
 
+# What makes two lines of different sheets the same sale.
+SALE = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
+
+
+def deduplicated(lines: DataFrame) -> DataFrame:
+    """Lines without copies of one spreadsheet row and without sales that stand on several sheets of a file.
+
+    Of each sale the sheet with most lines keeps them all, the first sheet by name among equals; nulls equal nulls. So a
+    line that an invoice repeats on one sheet stays repeated. Only sales found on several sheets are joined back.
+    """
+    once = lines.dropDuplicates(POSITION)
+    per_sheet = once.groupBy("source_file", "source_sheet", *SALE).agg(F.count(F.lit(1)).alias("n"))
+    repeated = (per_sheet.groupBy("source_file", *SALE)
+                .agg(F.count(F.lit(1)).alias("sheets"),
+                     F.min_by("source_sheet", F.struct(-F.col("n"), "source_sheet")).alias("keeper"))
+                .where("sheets > 1").drop("sheets"))
+    line, sale = once.alias("line"), repeated.alias("sale")
+    same = F.col("line.source_file") == F.col("sale.source_file")
+    for name in SALE:
+        same &= F.col(f"line.{name}").eqNullSafe(F.col(f"sale.{name}"))
+    return line.join(sale, same & (F.col("line.source_sheet") != F.col("sale.keeper")), "left_anti")
+
+
 def normalize_schema(lines: DataFrame, renames: Mapping[str, str] = LINE_RENAMES,
                      types: Mapping[str, str] = NORMALISED_TYPES) -> DataFrame:
     """Rename the source columns to the normalised names and fix their types; other columns pass through."""
@@ -125,5 +148,5 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
 
 
 def snapshot_as_lines(snapshot: DataFrame) -> DataFrame:
-    """View snapshot rows with the landed-line names so checks and models run on either."""
-    return snapshot.withColumnRenamed("invoice_no", "invoice")
+    """View snapshot rows with the names and zone-less dates of landed lines, so checks and models run on either."""
+    return snapshot.withColumnRenamed("invoice_no", "invoice").withColumn("invoice_date", utc_wall_clock("invoice_date"))

@@ -4,10 +4,10 @@ A *catalog* is an append-only Parquet table with one row per save (the schema of
 dataset or a model appends a row; the latest version of a kind is the row with the largest ``event_seq``, so saving
 known content again moves ``latest`` back to it without writing data twice.
 
-Content ids are computed from the rows, not from file bytes (which vary with partitioning): every row is encoded
-unambiguously (each field length-prefixed, nulls marked), hashed with SHA-256, and two 60-bit slices of the row
-hashes are summed as exact decimals. Sums are order-free and do not cancel repeated rows, so the id depends on the
-multiset of rows only, and the whole computation is one partial aggregate per task plus a one-row merge.
+Content ids are computed from the rows, not from file bytes (which vary with partitioning): every row gets two 64-bit
+hashes of its values and of which of them are null, and slices of these hashes are summed. Sums are order-free and do
+not cancel repeated rows, so the id depends on the multiset of rows only, and the whole computation is one partial
+aggregate per task plus a one-row merge.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.session import path_exists
+from ledgerlens.session import complete_copies, path_exists
 
 CATALOG_SCHEMA = T.StructType([
     T.StructField("event_seq", T.LongType()),
@@ -55,26 +55,10 @@ class VersionNotFound(LookupError):
 # Fingerprints
 
 
-def _encode(field: T.StructField) -> Column:
-    """Unambiguous text of one value: 'N' for null, else 'V<length>:<text>'."""
-    c = F.col(field.name)
-    dt = field.dataType
-    if isinstance(dt, T.TimestampType):
-        text = F.unix_micros(c).cast("string")
-    elif isinstance(dt, T.TimestampNTZType):
-        # The zone-less text, independent of the session time zone.
-        text = c.cast("string")
-    elif isinstance(dt, (T.DoubleType, T.FloatType)):
-        # %.17g keeps every bit of a double; NaN and infinities print as words, distinct from null.
-        text = F.when(F.isnan(c), F.lit("NaN")).otherwise(F.format_string("%.17g", c.cast("double")))
-    elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        text = F.to_json(c)
-    elif isinstance(dt, T.BinaryType):
-        text = F.base64(c)
-    else:
-        text = c.cast("string")
-    return F.when(c.isNull(), F.lit("N")).otherwise(F.concat(F.lit("V"), F.length(text).cast("string"),
-                                                             F.lit(":"), text))
+def _hashable(field: T.StructField) -> Column:
+    """A value that ``xxhash64`` takes whole: it skips nulls inside nested values and knows no maps."""
+    nested = isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType))
+    return F.to_json(field.name, {"ignoreNullFields": "false"}) if nested else F.col(field.name)
 
 
 def schema_text(df: DataFrame) -> str:
@@ -85,16 +69,17 @@ def schema_text(df: DataFrame) -> str:
 def fingerprint(df: DataFrame, columns: Sequence[Column] | None = None) -> DataFrame:
     """One row ``(version_id, rows)``: a 12-hex-digit id of the column names, types and the multiset of rows.
 
-    ``columns`` may replace the per-field encodings (used to round model coefficients before hashing).
+    ``columns`` may replace the values that are hashed (used to round model coefficients first).
     """
-    encoded = list(columns) if columns is not None else [_encode(f) for f in df.schema.fields]
-    row_hash = F.sha2(F.concat_ws("|", *encoded), 256)
-    hi = F.conv(F.substring(row_hash, 1, 15), 16, 10).cast("decimal(38,0)")
-    lo = F.conv(F.substring(row_hash, 16, 15), 16, 10).cast("decimal(38,0)")
-    sums = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(hi).alias("_hi"), F.sum(lo).alias("_lo"))
+    values = list(columns) if columns is not None else [_hashable(f) for f in df.schema.fields]
+    # xxhash64 passes over nulls, so which values are null is hashed as well.
+    nulls = [value.isNull() for value in values]
+    # Slices of 21 bits: their sums stay exact up to four trillion rows.
+    slices = [F.sum(F.shiftrightunsigned(F.xxhash64(F.lit(salt), *nulls, *values), shift).bitwiseAND(F.lit(0x1FFFFF)))
+              for salt in ("first", "second") for shift in (0, 21, 42)]
+    sums = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*slices).alias("_sums"))
     digest = F.sha2(F.concat_ws("|", F.lit(schema_text(df)), F.col("rows").cast("string"),
-                                F.coalesce(F.col("_hi").cast("string"), F.lit("0")),
-                                F.coalesce(F.col("_lo").cast("string"), F.lit("0"))), 256)
+                                F.col("_sums").cast("array<string>")), 256)
     return sums.select(F.substring(digest, 1, 12).alias("version_id"), F.col("rows").cast("bigint"))
 
 
@@ -204,7 +189,9 @@ def read_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seed_catalog(spark: SparkSession, root: str, log: DataFrame) -> None:
-    """Start the catalog under ``root`` from an existing save log (for example one exported by another store)."""
+    """Start the catalog under ``root`` from an existing save log, unless it has been started already."""
+    if _complete(spark, catalog_path(root)):
+        return
     log.select(*[F.col(f.name).cast(f.dataType) for f in CATALOG_SCHEMA.fields]).coalesce(1).write.mode(
         "append").parquet(catalog_path(root))
 
@@ -234,11 +221,12 @@ def write_once(spark: SparkSession, df: DataFrame, folder: str, version_id: str,
     """Write ``df`` as Parquet under ``folder/version_id`` unless a complete copy exists there.
 
     Returns ``(path, written)``. A partial directory left by a failed attempt is never deleted: the data goes to a
-    fresh sibling path instead, and the catalog records whichever path is complete.
+    fresh sibling path instead, which later saves find.
     """
     path = f"{folder.rstrip('/')}/{version_id}"
-    if _complete(spark, path):
-        return path, False
+    copies = complete_copies(spark, path)
+    if copies:
+        return copies[0], False
     if path_exists(spark, path):
         path = f"{path}.{uuid.uuid4().hex[:8]}"
     writer = df.write.option("compression", "snappy")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import prepare
-from ledgerlens.plans.versions import _workspace, read_snapshot, save_snapshot
+from ledgerlens.plans.versions import open_store, read_snapshot, save_snapshot
 from ledgerlens.sources import workbooks
 from ledgerlens.sources.tables import invoice_lines, workbook_archives
 
@@ -44,7 +44,7 @@ def ingest_archives_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     The decoded rows are written once to the shared folder before fingerprinting and saving, so the archives are
     decoded a single time even though the fingerprint and the write are two actions.
     """
-    root = _workspace(spark, folder, "ingest-archives")
+    root = open_store(spark, folder)
     decoded = normalized_archive_rows(spark, folder)
     staged = f"{root}/staged"
     decoded.write.parquet(staged)

@@ -28,6 +28,11 @@ def complete_cases(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.complete_cases(invoice_lines(spark, folder))
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale once: the yearly sheets of an export overlap, and some rows land twice."""
+    return prepare.deduplicated(invoice_lines(spark, folder))
+
+
 def normalize_schema(spark: SparkSession, folder: str) -> DataFrame:
     lines = invoice_lines(spark, folder)
     out = prepare.normalize_schema(lines)
@@ -43,11 +48,6 @@ def month_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return invoice_lines(spark, folder).select(*POSITION, month_key("invoice_date").alias("year_month"))
 
 
-def normalized_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Snapshot rows of the landed lines (renamed, typed, UTC-labelled, month-keyed), without saving them."""
-    return prepare.normalize_lines(invoice_lines(spark, folder))
-
-
 def ordered_head(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
     return split.ordered_head(prepare.complete_cases(invoice_lines(spark, folder)), n)
 
@@ -60,8 +60,6 @@ def ordered_holdout_split(spark: SparkSession, folder: str, fraction: float = 0.
     return split.ordered_holdout_split(prepare.complete_cases(invoice_lines(spark, folder)), fraction)
 
 
-
-
 # ---------------------------------------------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return (tables registered as views under their names).
 
@@ -76,6 +74,15 @@ SEGMENT_REGULAR_SQL = f"SELECT {_ALL} FROM invoice_lines WHERE {_REGULAR}"
 SEGMENT_CANCELLED_SQL = f"SELECT {_ALL} FROM invoice_lines WHERE starts_with(invoice, 'C')"
 REFERENCE_PERIOD_SQL = f"SELECT {_ALL} FROM invoice_lines WHERE {_REGULAR} AND strftime(invoice_date, '%Y-%m') = '2010-01'"
 COMPLETE_CASES_SQL = _COMPLETE
+DEDUPLICATED_LINES_SQL = f"""
+WITH once AS (SELECT * FROM invoice_lines
+              QUALIFY row_number() OVER (PARTITION BY source_file, source_sheet, row_number) = 1),
+     counted AS (SELECT *, count(*) FILTER (source_sheet = 'Year 2009-2010') OVER sale AS first_sheet,
+                        count(*) FILTER (source_sheet <> 'Year 2009-2010') OVER sale AS second_sheet FROM once
+                 WINDOW sale AS (PARTITION BY source_file, invoice, stock_code, description, quantity, invoice_date, price,
+                                              customer_id, country))
+SELECT {_ALL} FROM counted
+WHERE CASE WHEN source_sheet = 'Year 2009-2010' THEN first_sheet >= second_sheet ELSE second_sheet > first_sheet END"""
 NORMALIZE_SCHEMA_SQL = """
 SELECT source_file, source_sheet, row_number, invoice AS invoice_no, stock_code, description, quantity,
        invoice_date, price, customer_id, country, received_at FROM invoice_lines"""

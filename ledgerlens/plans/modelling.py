@@ -6,7 +6,7 @@ or two scans however large the table is; only tables with one row per country (o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_key
@@ -124,6 +124,34 @@ def baseline_gate(spark: SparkSession, folder: str) -> DataFrame:
                           F.lit(latest["path"]).alias("model_path"), "test_rows", "model_r2", "baseline_r2", "passed")
 
 
+def model_version_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored model versions, ranked by their score on the same holdout."""
+    store = model_coefficients(spark, folder).withColumnRenamed("model_id", "id")
+    head, holdout = head_and_holdout(complete_lines(spark, folder))
+    ids = store.select("id").distinct()
+    # One row per model and country, like the store itself.
+    test = holdout.crossJoin(F.broadcast(ids))
+    baseline = ids.crossJoin(F.broadcast(model.head_mean(head).select("baseline_mean")))
+    scores = model.score_moments(test, store, by=["id"], baseline=baseline).select(
+        F.col("id").alias("model_id"), model.r2(F.col("ss_res"), F.col("ss_tot")).alias("model_r2"),
+        model.r2(F.col("ss_base"), F.col("ss_tot")).alias("baseline_r2"))
+    # One row per model.
+    rank = F.row_number().over(Window.orderBy(F.desc("model_r2"), "model_id"))
+    return scores.select(rank.alias("rank"), "*", (F.col("model_r2") >= F.col("baseline_r2")).alias("passed"))
+
+
+def model_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the latest model's mean prediction beside the mean quantity sold."""
+    latest = versions.resolve_latest(version_log(spark, folder), "model")["version_id"]
+    lines = invoice_lines(spark, folder).withColumn("year_month", month_key("invoice_date"))
+    # A mean prediction follows from the mean price, so the model meets one row per month and country.
+    m = model.moments(prepare.complete_cases(lines, keep=["year_month"]), ["year_month", "country"])
+    predicted = model.predict(m, coefficients_of(model_coefficients(spark, folder), latest), price="mx")
+    return predicted.groupBy("year_month").agg(
+        F.sum("n").alias("lines"), (F.sum(F.col("n") * F.col("prediction")) / F.sum("n")).alias("mean_prediction"),
+        (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("mean_quantity"))
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return (tables registered as views under their names). The fit is the
 # within-country closed form; the scores are computed row by row, independently of the moment algebra above.
@@ -240,6 +268,27 @@ SELECT {_LATEST_MODEL} AS model_id,
 FROM ({_r2_sql(_HOLDOUT, f"(SELECT * FROM model_coefficients WHERE model_id = {_LATEST_MODEL})",
                f"SELECT avg(quantity) FROM ({_HEAD})")})"""
 
+MODEL_VERSION_RANKING_SQL = f"""
+WITH t AS MATERIALIZED ({_HOLDOUT}),
+     base AS (SELECT avg(quantity) AS base FROM ({_HEAD})),
+     m AS (SELECT model_id, max(slope) AS slope, max(intercept) AS intercept FROM model_coefficients GROUP BY model_id),
+     p AS (SELECT m.model_id, t.quantity AS y, m.intercept + m.slope * t.price + coalesce(c.effect, 0) AS p
+           FROM t CROSS JOIN m LEFT JOIN model_coefficients c ON c.model_id = m.model_id AND c.country = t.country),
+     s AS (SELECT model_id, sum((y - p) * (y - p)) AS ssr, sum((y - base) * (y - base)) AS ssb,
+                  sum((y - ybar) * (y - ybar)) AS sst
+           FROM p, base, (SELECT avg(quantity) AS ybar FROM t) GROUP BY model_id),
+     r AS (SELECT model_id, CASE WHEN sst = 0 THEN 0.0 ELSE 1 - ssr / sst END AS model_r2,
+                  CASE WHEN sst = 0 THEN 0.0 ELSE 1 - ssb / sst END AS baseline_r2 FROM s)
+SELECT row_number() OVER (ORDER BY model_r2 DESC, model_id)::INT AS rank, model_id, model_r2, baseline_r2,
+       model_r2 >= baseline_r2 AS passed FROM r"""
+
+MODEL_DRIFT_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM model_coefficients WHERE model_id = {_LATEST_MODEL}),
+     k AS (SELECT max(slope) AS slope, max(intercept) AS intercept FROM c)
+SELECT strftime(r.invoice_date, '%Y-%m') AS year_month, count(*)::BIGINT AS lines,
+       avg(k.intercept + k.slope * r.price + coalesce(c.effect, 0)) AS mean_prediction, avg(r.quantity) AS mean_quantity
+FROM ({_COMPLETE}) r CROSS JOIN k LEFT JOIN c ON c.country = r.country GROUP BY 1"""
+
 MONTHLY_BACKTEST_SQL = f"""
 WITH rows AS (SELECT *, strftime(invoice_date, '%Y-%m') AS ym FROM ({_COMPLETE}) WHERE invoice_date IS NOT NULL),
      months AS (SELECT DISTINCT ym FROM rows),

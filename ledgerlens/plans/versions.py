@@ -1,8 +1,8 @@
 """Catalog, snapshot and model-publishing jobs.
 
-Jobs that save anything work in a fresh folder below the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``): the catalog of that folder starts as a copy of the table folder's save log, and
-snapshots and coefficient tables are written beside it. Catalog rows are appended only after the data they point to
+Jobs that save anything share one lasting store per table folder, below the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``): its catalog starts as a copy of the table folder's save log, and snapshots and coefficient
+tables are written beside it, where later jobs and sessions find them. Catalog rows are appended only after the data they point to
 is complete, so a job that dies half way leaves no version that cannot be read.
 """
 
@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import is_missing_number, is_regular
 from ledgerlens.operators import checks, model, prepare, split, versions
-from ledgerlens.session import run_folder
-from ledgerlens.sources.tables import invoice_lines, version_log
+from ledgerlens.plans.modelling import head_and_holdout
+from ledgerlens.session import path_exists, run_folder, store_folder
+from ledgerlens.sources.tables import invoice_lines, scoring_requests, version_log
 
 # Software a published model needs to be scored, recorded with it.
 MODEL_DEPENDENCIES = ["pyspark>=4.1", "pyarrow"]
@@ -48,18 +50,29 @@ def read_latest_snapshot(spark: SparkSession, log: DataFrame, base: str) -> Data
 
 
 def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current catalog: one entry per (kind, version) with the metadata of its last save and the latest flag."""
-    return versions.fold(version_log(spark, folder))
+    """Merge the save log into the stored catalog: one entry per (kind, version) with the metadata of its last save and
+    the latest flag."""
+    return merge_catalog(spark, version_log(spark, folder), f"{store_folder(spark, folder)}/versions")
+
+
+def catalog_upsert_incremental(spark: SparkSession, folder: str, first_until: int = 20,
+                               then_from: int = 16) -> DataFrame:
+    """Merge the save log in two overlapping slices, as when a log is delivered again from a little earlier.
+
+    The first slice ends with save ``first_until``, the second starts with ``then_from``. Saves in both count once.
+    """
+    log = version_log(spark, folder)
+    table = f"{run_folder(spark, 'catalog')}/versions"
+    merge_catalog(spark, log.where(F.col("event_seq") <= first_until), table)
+    return merge_catalog(spark, log.where(F.col("event_seq") >= then_from), table)
 
 
 def merge_catalog(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:
     """Merge a save log into the folded catalog stored at ``table`` and store the result as a new generation.
 
-    Generations are written as ``<table>/gen=<n>``; readers take the highest complete one. Merging a log whose saves
-    are all applied already writes a generation equal to the previous one.
+    Generations are written as ``<table>/gen=<n>``; readers take the highest complete one. A log whose saves
+    are all applied already changes nothing and writes nothing.
     """
-    from ledgerlens.session import path_exists
-
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -70,6 +83,10 @@ def merge_catalog(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:
             if name.startswith("gen=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
                 generations.append(int(name[4:]))
     state = spark.read.parquet(f"{table}/gen={max(generations)}") if generations else None
+    if state is not None:
+        applied = state.agg(F.max("event_seq")).collect()[0][0] or 0
+        if log.where(F.col("event_seq") > applied).isEmpty():
+            return state
     merged = versions.merge(state, log)
     target = f"{table}/gen={(max(generations) + 1) if generations else 1}"
     merged.coalesce(1).write.parquet(target)
@@ -93,8 +110,9 @@ def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     return versions.fingerprint(prepare.normalize_lines(invoice_lines(spark, folder)))
 
 
-def _workspace(spark: SparkSession, folder: str, purpose: str) -> str:
-    root = run_folder(spark, purpose)
+def open_store(spark: SparkSession, folder: str) -> str:
+    """The store of saved versions for the tables in ``folder``; the first use copies their save log into its catalog."""
+    root = store_folder(spark, folder)
     versions.seed_catalog(spark, root, version_log(spark, folder))
     return root
 
@@ -120,13 +138,13 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
     """Normalise the landed lines, save them under their content id and return the appended catalog row."""
-    root = _workspace(spark, folder, "snapshot")
+    root = open_store(spark, folder)
     return save_snapshot(spark, prepare.normalize_lines(invoice_lines(spark, folder)), root, source_url=folder)
 
 
 def ingest_lines_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Save the normalised lines as the latest dataset version and return the stored snapshot's rows."""
-    root = _workspace(spark, folder, "ingest-lines")
+    root = open_store(spark, folder)
     saved = save_snapshot(spark, prepare.normalize_lines(invoice_lines(spark, folder)), root, source_url=folder)
     return read_snapshot(spark, saved.collect()[0]["path"])
 
@@ -143,11 +161,9 @@ def coefficient_table(coefficients: DataFrame, model_id: str) -> DataFrame:
 def model_content_id(coefficients: DataFrame) -> str:
     """Content id of a coefficient table, with coefficients rounded to 9 significant digits first, so that sums
     merged in a different order give the same id."""
-    nine = [F.coalesce(F.col("country"), F.lit("\u0000null")).alias("country")] + [
-        F.format_string("%.8e", F.col(c)) for c in ("effect", "slope", "intercept")]
-    encoded = [F.concat(F.lit("V"), F.length(c).cast("string"), F.lit(":"), c) for c in nine]
+    rounded = [F.format_string("%.8e", F.col(c)) for c in ("effect", "slope", "intercept")]
     return versions.fingerprint(coefficients.select("country", "effect", "slope", "intercept"),
-                                columns=encoded).collect()[0]["version_id"]
+                                columns=[F.col("country"), *rounded]).collect()[0]["version_id"]
 
 
 def publish_model(spark: SparkSession, coefficients: DataFrame, training_rows: int, training_score: float,
@@ -166,6 +182,12 @@ def publish_model(spark: SparkSession, coefficients: DataFrame, training_rows: i
     return appended.select(F.col("event_seq").alias("seq"), *PUBLISH_COLUMNS[1:])
 
 
+def read_model(spark: SparkSession, root: str, version_id: str | None = None) -> DataFrame:
+    """The stored coefficients of a published model, by default the latest one."""
+    entry = versions.resolve_version(versions.read_catalog(spark, root), "model", version_id)
+    return spark.read.parquet(entry["path"])
+
+
 def fit_and_score(complete: DataFrame) -> tuple[DataFrame, dict]:
     """Fit on the lines; returns the coefficient table (materialised in the shared folder, since it is read by
     several actions) and the training row count and in-sample R-squared, all from one moment pass."""
@@ -179,7 +201,7 @@ def fit_and_score(complete: DataFrame) -> tuple[DataFrame, dict]:
 
 def model_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the demand model on the complete regular lines and publish it as the latest model version."""
-    root = _workspace(spark, folder, "publish")
+    root = open_store(spark, folder)
     coefficients, stats = fit_and_score(prepare.complete_cases(invoice_lines(spark, folder)))
     return publish_model(spark, coefficients, stats["training_rows"], stats["r2"], root)
 
@@ -201,20 +223,64 @@ def train(spark: SparkSession, lines: DataFrame, root: str, min_rows: int = 1000
 
 def train_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The training step: size guard, then fit and publish; one row with the verdict and the new version."""
-    root = _workspace(spark, folder, "train")
+    root = open_store(spark, folder)
     out = train(spark, invoice_lines(spark, folder), root)
     return spark.createDataFrame(
         [(out["training_rows"], out["guard_passed"], out["version_id"], out["training_score"])],
         "training_rows bigint, guard_passed boolean, version_id string, training_score double")
 
 
+def train_and_score_requests(spark: SparkSession, folder: str, min_rows: int = 1000) -> DataFrame:
+    """Train on all landed lines, publish, and score every request with the model as it was stored.
+
+    Fails, and publishes nothing, when there are fewer than ``min_rows`` training lines.
+    """
+    root = open_store(spark, folder)
+    out = train(spark, invoice_lines(spark, folder), root, min_rows)
+    if not out["guard_passed"]:
+        raise ValueError(f"{out['training_rows']} training lines, at least {min_rows} are needed")
+    scored = model.predict(scoring_requests(spark, folder), read_model(spark, root, out["version_id"]))
+    return scored.select("request_id", F.lit(out["version_id"]).alias("model_id"), "prediction")
+
+
+def clean_and_retrain(spark: SparkSession, folder: str, min_rows: int = 1000,
+                      thresholds: checks.Thresholds = checks.RETAIL) -> DataFrame:
+    """Quarantine unusable lines, save the rest as the latest dataset, then check, train and validate on that dataset.
+
+    Regular lines without a quantity, price or date are unusable. They go to a table of their own beside the snapshots.
+    One row tells how far the job came; what did not run is null.
+    """
+    root = open_store(spark, folder)
+    lines = invoice_lines(spark, folder)
+    unusable = is_regular("invoice") & (F.col("quantity").isNull() | is_missing_number("price")
+                                        | F.col("invoice_date").isNull())
+    quarantined = lines.where(unusable)
+    aside, _ = versions.write_once(spark, quarantined, f"{root}/quarantine",
+                                   versions.fingerprint(quarantined).collect()[0]["version_id"])
+    saved = save_snapshot(spark, prepare.normalize_lines(lines.where(~unusable)), root, source_url=folder).collect()[0]
+    result = {"dataset_id": saved["version_id"], "quarantined_lines": spark.read.parquet(aside).count(),
+              "saved_lines": saved["rows"]}
+    dataset = prepare.snapshot_as_lines(read_snapshot(spark, saved["path"]))
+    result["failed_checks"] = checks.report(dataset, t=thresholds).where(~F.col("passed")).count()
+    if result["failed_checks"] == 0:
+        out = train(spark, dataset, root, min_rows)
+        result |= {"training_rows": out["training_rows"], "model_id": out["version_id"],
+                   "training_score": out["training_score"]}
+        if out["guard_passed"]:
+            head, holdout = head_and_holdout(prepare.complete_cases(dataset))
+            result |= model.validate(head, holdout, read_model(spark, root, out["version_id"])).collect()[0].asDict()
+    return spark.createDataFrame([result], (
+        "dataset_id string, quarantined_lines bigint, saved_lines bigint, failed_checks bigint, training_rows bigint, "
+        "model_id string, training_score double, test_rows bigint, model_r2 double, baseline_r2 double, passed boolean"))
+
+
 def gated_training(spark: SparkSession, folder: str, min_rows: int = 1000,
                    thresholds: checks.Thresholds = checks.RETAIL) -> DataFrame:
     """Check the data, then train and publish, then validate; stop at the first failed stage.
 
-    Works in a fresh catalog folder seeded from the table folder's save log; see :func:`run_gated_training`.
+    See :func:`run_gated_training` for the stages.
     """
-    root = _workspace(spark, folder, "gated-training")
+    root = open_store(spark, folder)
     return run_gated_training(spark, invoice_lines(spark, folder), root, min_rows, thresholds)
 
 
@@ -232,8 +298,6 @@ def run_gated_training(spark: SparkSession, lines: DataFrame, root: str, min_row
         out = train(spark, lines, root, min_rows)
         stages.append(("train", True, out["guard_passed"], float(out["training_rows"])))
         if out["guard_passed"]:
-            from ledgerlens.plans.modelling import head_and_holdout
-
             head, holdout = head_and_holdout(prepare.complete_cases(lines))
             v = model.validate(head, holdout, out["coefficients"]).collect()[0]
             gap = None if v["model_r2"] is None else v["model_r2"] - v["baseline_r2"]
@@ -256,6 +320,8 @@ SELECT kind, version_id, event_seq, saves, created_at, path, rows, training_rows
 FROM (SELECT *, count(*) OVER (PARTITION BY kind, version_id)::BIGINT AS saves FROM version_log)
 QUALIFY row_number() OVER (PARTITION BY kind, version_id ORDER BY event_seq DESC) = 1"""
 
+CATALOG_UPSERT_INCREMENTAL_SQL = CATALOG_UPSERT_SQL
+
 DATASET_HISTORY_SQL = """
 SELECT version_id, path, rows, columns, created_at, source_url FROM version_log WHERE kind = 'dataset'
 QUALIFY row_number() OVER (PARTITION BY version_id ORDER BY event_seq DESC) = 1"""

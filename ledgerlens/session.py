@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,24 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ledgerlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def store_folder(spark: SparkSession, folder: str) -> str:
+    """Where the saved versions of the tables in ``folder`` live: the same path for every run and session that has the
+    same ``spark.checkpoint.dir``."""
+    own = shared_folder(spark)
+    # Spark's own checkpoint folder has a random part per application, the setting has none.
+    base = spark.conf.get("spark.checkpoint.dir", None) or own
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{base.rstrip('/')}/ledgerlens/store-{name}"
+
+
+def complete_copies(spark: SparkSession, path: str) -> list[str]:
+    """The complete Parquet folders at ``path`` and at siblings named ``path`` plus a suffix, in order of name."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}{{,.*}}/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parent = path.rpartition("/")[0]
+    return sorted(f"{parent}/{found.getPath().getParent().getName()}" for found in fs.globStatus(pattern) or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on the storage behind the session (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import model, prepare, versions
+from ledgerlens.operators import checks, model, prepare, versions
 from ledgerlens.plans import versions as jobs
+from ledgerlens.session import store_folder
 
 
 def _rows(spark):
@@ -37,6 +40,63 @@ def test_fingerprint_changes_with_content(spark, change):
     assert versions.fingerprint(df).collect()[0] != versions.fingerprint(change(df)).collect()[0]
 
 
+def test_fingerprint_tells_in_which_column_a_null_is(spark):
+    one = spark.createDataFrame([("a", None), ("b", "c")], "k string, v string")
+    other = spark.createDataFrame([(None, "a"), ("b", "c")], "k string, v string")
+    assert versions.fingerprint(one).collect()[0] != versions.fingerprint(other).collect()[0]
+
+
+def test_saves_after_an_interrupted_write_leave_one_complete_copy(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{root}/abc/_temporary")  # what an interrupted write leaves
+    saves = [versions.write_once(spark, _rows(spark), root, "abc") for _ in range(3)]
+    assert [written for _, written in saves] == [True, False, False]
+    assert len({path for path, _ in saves}) == 1 and spark.read.parquet(saves[0][0]).count() == 4
+
+
+@pytest.fixture(scope="module")
+def landed(spark, data_root):
+    """A folder of its own with the small tables, so that its store of versions starts empty."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("invoice_lines", "version_log", "scoring_requests"):
+        shutil.copy(f"{data_root}/sf0.01/{name}.parquet", folder)
+    return folder
+
+
+def test_second_save_of_a_folder_writes_only_a_catalog_row(spark, landed):
+    last = versions.resolve_latest(spark.read.parquet(f"{landed}/version_log.parquet").orderBy("event_seq"), "dataset")
+    first, second = (jobs.snapshot_write(spark, landed).collect()[0] for _ in range(2))
+    assert second["seq"] == first["seq"] + 1 > last["event_seq"] and second["path"] == first["path"]
+    catalog = versions.read_catalog(spark, store_folder(spark, landed))
+    read = jobs.read_latest_snapshot(spark, catalog, landed)
+    assert read.count() == first["rows"] == spark.read.parquet(f"{landed}/invoice_lines.parquet").count()
+
+
+def test_requests_are_scored_with_the_published_model(spark, landed):
+    scored = jobs.train_and_score_requests(spark, landed)
+    model_id = scored.first()["model_id"]
+    catalog = versions.read_catalog(spark, store_folder(spark, landed))
+    assert versions.resolve_latest(catalog, "model")["version_id"] == model_id
+    fitted = model.fit(prepare.complete_cases(spark.read.parquet(f"{landed}/invoice_lines.parquet")))
+    requests = spark.read.parquet(f"{landed}/scoring_requests.parquet")
+    expected = {r["request_id"]: r["prediction"] for r in model.predict(requests, fitted).collect()}
+    got = {r["request_id"]: r["prediction"] for r in scored.collect()}
+    assert got == {k: v if v is None else pytest.approx(v) for k, v in expected.items()}
+    with pytest.raises(ValueError):
+        jobs.train_and_score_requests(spark, landed, min_rows=10 ** 9)
+
+
+def test_clean_and_retrain_works_on_the_saved_lines(spark, landed):
+    lines = spark.read.parquet(f"{landed}/invoice_lines.parquet")
+    stopped = jobs.clean_and_retrain(spark, landed).collect()[0]
+    assert stopped["failed_checks"] > 0 and stopped["training_rows"] is None and stopped["passed"] is None
+    done = jobs.clean_and_retrain(spark, landed, thresholds=checks.Thresholds(share_tolerance=0.5)).collect()[0]
+    bad = lines.where("(invoice is null or invoice not like 'C%') and (quantity is null or price is null or "
+                      "isnan(price) or invoice_date is null)").count()
+    assert done["quarantined_lines"] == bad and done["quarantined_lines"] + done["saved_lines"] == lines.count()
+    assert done["failed_checks"] == 0 and done["model_id"] and done["test_rows"] > 0 and done["passed"] is not None
+
+
 def test_save_twice_keeps_one_copy_and_moves_latest(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = prepare.normalize_lines(spark.read.parquet(f"{data_root}/sf0.001/invoice_lines.parquet"))
@@ -92,8 +152,6 @@ def test_model_publish_is_content_addressed(spark, data_root):
 
 
 def test_gated_training_stages(spark, data_root):
-    from ledgerlens.operators import checks
-
     lines = spark.read.parquet(f"{data_root}/sf0.01/invoice_lines.parquet")
     log = spark.read.parquet(f"{data_root}/sf0.01/version_log.parquet")
 

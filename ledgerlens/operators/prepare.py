@@ -16,18 +16,6 @@ from ledgerlens.functions import is_cancelled, is_missing_number, is_regular, mo
 # Position of a line in its export: file, sheet and spreadsheet row. Copies share it.
 POSITION = ["source_file", "source_sheet", "row_number"]
 
-# Workbook header -> normalised column, in workbook order.
-WORKBOOK_HEADERS = {
-    "Invoice": "invoice_no",
-    "StockCode": "stock_code",
-    "Description": "description",
-    "Quantity": "quantity",
-    "InvoiceDate": "invoice_date",
-    "Price": "price",
-    "Customer ID": "customer_id",
-    "Country": "country",
-}
-
 # Column of the landed lines -> normalised column.
 LINE_RENAMES = {"invoice": "invoice_no"}
 
@@ -132,11 +120,6 @@ def timestamp_to_utc(lines: DataFrame, date: str = "invoice_date") -> DataFrame:
     return lines.withColumn(date, wall_clock_as_utc(date))
 
 
-def with_month(lines: DataFrame, date: str = "invoice_date", name: str = "year_month") -> DataFrame:
-    """Add the 'YYYY-MM' key of the zone-less ``date`` column (null for a null date)."""
-    return lines.withColumn(name, month_key(date))
-
-
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """Landed lines -> snapshot rows: renamed, typed, dated in UTC and keyed by month.
 

@@ -164,19 +164,24 @@ def predict(rows: DataFrame, coefficients: DataFrame, price: str = "price", coun
 # Validation on an ordered head/holdout split
 
 
-def split_moments(parted: DataFrame, boundary_head_copies: int = 0) -> DataFrame:
-    """Per (part, country) moments of lines labelled by ``split.split_part``.
-
-    The copies of the boundary line are one small group, of which ``boundary_head_copies`` count for the head.
-    """
-    m = moments(parted, ["part", "country"])
+def share_boundary(m: DataFrame, boundary_head_copies: int = 0) -> DataFrame:
+    """Moments with the group labelled 'boundary' divided: ``boundary_head_copies`` of its copies count for the head."""
     in_head = F.lit(boundary_head_copies).cast("bigint")
     shares = F.when(F.col("part") == "boundary", F.array(
         F.struct(F.lit("head").alias("part"), in_head.alias("n")),
         F.struct(F.lit("holdout").alias("part"), (F.col("n") - in_head).alias("n")))).otherwise(
         F.array(F.struct("part", "n")))
-    rest = [name for name in MOMENTS if name != "n"]
-    return merge_moments(m.select("country", *rest, F.inline(shares)).where("n > 0"), ["part", "country"])
+    rest = [name for name in m.columns if name not in ("part", "n")]
+    return m.select(*rest, F.inline(shares)).where("n > 0")
+
+
+def split_moments(parted: DataFrame, boundary_head_copies: int = 0) -> DataFrame:
+    """Per (part, country) moments of lines labelled by ``split.split_part``.
+
+    The copies of the boundary line are one small group, of which ``boundary_head_copies`` count for the head.
+    """
+    keys = ["part", "country"]
+    return merge_moments(share_boundary(moments(parted, keys), boundary_head_copies), keys)
 
 
 def part_moments(m: DataFrame, part: str) -> DataFrame:

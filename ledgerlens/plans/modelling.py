@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_key
-from ledgerlens.operators import model, prepare, split, versions
+from ledgerlens.operators import history, model, prepare, split, versions
 from ledgerlens.session import shared_folder
 from ledgerlens.sources.tables import invoice_lines, model_coefficients, scoring_requests, version_log
 
@@ -152,11 +152,23 @@ def model_drift_report(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum(F.col("n") * F.col("my")) / F.sum("n")).alias("mean_quantity"))
 
 
+def customer_history_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Does the size of a customer's earlier orders, which tells wholesale from retail, let the model beat the mean?"""
+    shared_folder(spark)
+    kept = [*prepare.POSITION, "invoice_date", "customer_id"]
+    complete = prepare.complete_cases(invoice_lines(spark, folder), keep=kept)
+    last = split.last_head_line(complete)
+    parted = complete.withColumns({"part": split.split_part(complete, last),
+                                   "customer": history.customer_number("customer_id")})
+    orders = history.order_moments(parted, last["head_copies"] if last else 0)
+    return history.compare_with_history(orders.checkpoint())
+
+
 # ---------------------------------------------------------------------------------------------------------------
 # DuckDB statements of what the jobs above return (tables registered as views under their names). The fit is the
 # within-country closed form; the scores are computed row by row, independently of the moment algebra above.
 
-_COMPLETE = ("SELECT source_file, source_sheet, row_number, invoice_date, price, country, quantity::DOUBLE AS quantity "
+_COMPLETE = ("SELECT source_file, source_sheet, row_number, invoice_date, customer_id, price, country, quantity::DOUBLE AS quantity "
              "FROM invoice_lines WHERE NOT coalesce(starts_with(invoice, 'C'), false) AND price IS NOT NULL "
              "AND NOT isnan(price) AND country IS NOT NULL AND quantity IS NOT NULL")
 
@@ -282,6 +294,23 @@ WITH t AS MATERIALIZED ({_HOLDOUT}),
 SELECT row_number() OVER (ORDER BY model_r2 DESC, model_id)::INT AS rank, model_id, model_r2, baseline_r2,
        model_r2 >= baseline_r2 AS passed FROM r"""
 
+CUSTOMER_HISTORY_MODEL_SQL = f"""
+WITH r AS MATERIALIZED (
+         SELECT price, country, quantity, position > floor(n * 0.8) AS held,
+                CASE WHEN customer_id IS NULL OR invoice_date IS NULL THEN 0 ELSE coalesce(avg(quantity) OVER (
+                    PARTITION BY regexp_replace(customer_id, '\\.0$', '') ORDER BY invoice_date NULLS LAST
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING), 0) END AS history
+         FROM ({_ORDERED})),
+     c AS (SELECT held, quantity, price - avg(price) OVER g AS x, history - avg(history) OVER g AS h,
+                  quantity - avg(quantity) OVER g AS y FROM r WINDOW g AS (PARTITION BY country)),
+     s AS (SELECT sum(x * x) AS xx, sum(x * h) AS xh, sum(h * h) AS hh, sum(x * y) AS xy, sum(h * y) AS hy FROM c),
+     b AS (SELECT (xy * hh - hy * xh) / (xx * hh - xh * xh) AS bx, (hy * xx - xy * xh) / (xx * hh - xh * xh) AS bh FROM s),
+     e AS (SELECT sum((y - bx * x - bh * h) * (y - bx * x - bh * h)) AS ssr, var_pop(quantity) * count(*) AS sst
+           FROM c, b WHERE held),
+     p AS ({_r2_sql(_HOLDOUT, _fit_sql(_COMPLETE), f"SELECT avg(quantity) FROM ({_HEAD})")})
+SELECT test_rows, model_r2 AS plain_r2, CASE WHEN sst = 0 THEN 0.0 ELSE 1 - ssr / sst END AS history_r2, baseline_r2,
+       CASE WHEN sst = 0 THEN 0.0 ELSE 1 - ssr / sst END >= baseline_r2 AS passed FROM p, e"""
+
 MODEL_DRIFT_REPORT_SQL = f"""
 WITH c AS (SELECT * FROM model_coefficients WHERE model_id = {_LATEST_MODEL}),
      k AS (SELECT max(slope) AS slope, max(intercept) AS intercept FROM c)

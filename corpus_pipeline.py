@@ -29,10 +29,16 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates, the one with the smallest id."""
-    found = near_duplicates.near_duplicate_components(docs)
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id go or stay together, but the same text stays only once. Rows without an id stay.
+    """
+    found = near_duplicates.near_duplicate_components(docs).groupBy("doc_id").agg(
+        F.count("*").alias("_rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("_extra"))
+    marked = found.where("_extra or _rows > 1").checkpoint()
+    repeated = marked.where("not _extra")
+    single = docs.join(marked, "doc_id", "left_anti").select(*docs.columns)
+    return single.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -45,12 +45,15 @@ def style(text: str | None) -> list[float]:
 
 
 def fit(rows: list[tuple[str | None, int]], penalty: float = 0.05, steps: int = 25) -> list[float]:
-    """Weights of the style measures for (text, label) rows: logistic regression by Newton's method."""
-    measures = np.array([style(text) for text, _ in rows]).reshape(len(rows), -1)
-    labels = np.array([label for _, label in rows], float)
+    """Weights of the style measures for (text, label) rows: logistic regression by Newton's method.
+
+    Without rows all weights are 0, which finds every text as likely good as not and keeps it.
+    """
     weights = np.zeros(len(style("")))
     if not rows:
         return weights.tolist()
+    measures = np.array([style(text) for text, _ in rows])
+    labels = np.array([label for _, label in rows], float)
     ridge = penalty * np.eye(len(weights))
     for _ in range(steps):
         chance = 1 / (1 + np.exp(-np.clip(measures @ weights, -30, 30)))

@@ -180,6 +180,19 @@ def test_license_notices(spark):
         (0, "line", 2, "MIT"), (1, "line", 1, "MIT")]
 
 
+def test_license_notices_within_longer_texts(spark):
+    notice = licenses.TEMPLATES[3][1]
+    for start in ("The above copyright", "THE SOFTWARE IS"):
+        notice = notice.replace(start, "\n\n" + start)
+    texts = [f"{prose(1, 50)}.\n\n{notice}\n\n{prose(2, 50)}.",
+             "The text is free to share. Released under the MIT License. See the last page.",
+             f"{prose(3, 20)}. Released under\nthe MIT License. {prose(4, 20)}.", f"{prose(5, 20)}. {prose(6, 20)}."]
+    found = licenses.license_notices(documents(spark, texts), licenses.template_table(spark, licenses.TEMPLATES)).collect()
+    assert sorted((row.doc_id, row.kind, row.number, row.license, row.dice) for row in found if row.dice == 1) == [
+        (0, "passage", 2, "MIT", 1.0), (1, "passage", 2, "MIT", 1.0), (2, "passage", 2, "MIT", 1.0)]
+    assert {row.doc_id for row in found} == {0, 1, 2}
+
+
 def test_every_participant_gets_a_view(spark):
     # An invented conversation.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Ho"), (1, 3, "ann", None),

@@ -58,10 +58,10 @@ class WindowMatcher:
             for end, (size, found) in self.automaton.iter(scanned):
                 seen, at = seen + scanned.count(" ", at, end), end  # words that end here or before
                 items |= found
-                if hits and seen - size <= hits[-1][1]:
-                    hits[-1] = min(hits[-1][0], seen - size), seen
-                else:
-                    hits.append((seen - size, seen))
+                first = seen - size
+                while hits and first <= hits[-1][1]:  # a long window may reach over several earlier runs
+                    first = min(first, hits.pop()[0])
+                hits.append((first, seen))
         if not hits:
             return len(words), [], []
         return len(words), sorted(item for item in items if item is not None), self._located(text, blanked, hits)

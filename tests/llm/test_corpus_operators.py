@@ -88,6 +88,15 @@ def test_benchmark_hits_match_brute_force(spark, monkeypatch):
     assert texts[len(ODD_TEXTS)][start:end] == prose(1, 30).upper()
 
 
+def test_words_in_several_windows_count_once(spark, monkeypatch):
+    items = [(1, "a b"), (2, "c d"), (3, "a b x c d y z u v w")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for block in (decontamination.BLOCK_CHARS, 5):  # one automaton, then several
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+        hits = decontamination.benchmark_hits(documents(spark, [items[2][1]]), benchmark).first().benchmark_hits
+        assert (hits.n_words, hits.n_hit, hits["items"]) == (10, 10, ["1", "2", "3"])
+
+
 def test_pieces_cover_the_text_and_decode(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoder = sentencepieces.OffsetEncoder(file)

@@ -7,11 +7,12 @@ assistant says are listed as spans to train on; everything else is context.
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 TURNS_PER_PART = 64
 ROWS_PER_PART = 1024
+CONTEXT_MESSAGES = 4  # messages before a part that are repeated at its head
 NARRATOR = "system"
 UNNAMED = "unknown"
 
@@ -19,17 +20,19 @@ _SPAN = StructType([StructField("start", LongType()), StructField("end", LongTyp
 _VIEW = StructType([StructField("text", StringType()), StructField("trained", ArrayType(_SPAN))])
 
 
-def render(messages: list[dict], speaker: str) -> dict:
+def render(messages: list[dict], speaker: str, n_context: int = 0) -> dict:
     """The messages (`role`, `text`) with `speaker` as assistant, and the spans of what the assistant says.
 
+    The first `n_context` messages are context whoever says them.
+
     `<|` inside a message is written `< |`, so that no message can pretend to be another one.
     """
     parts, trained, at = [], [], 0
-    for message in messages:
+    for number, message in enumerate(messages):
         role, said = message["role"], (message["text"] or "").replace("<|", "< |")
         head = ("<|assistant|>" if role == speaker else "<|system|>" if role == NARRATOR
                 else f"<|user name={(role or UNNAMED).replace('<|', '< |')}|>") + "\n"
-        if role == speaker:
+        if role == speaker and number >= n_context:
             trained.append({"start": at + len(head), "end": at + len(head) + len(said)})
         parts.append(f"{head}{said}<|end|>\n")
         at += len(parts[-1])
@@ -37,9 +40,10 @@ def render(messages: list[dict], speaker: str) -> dict:
 
 
 @F.arrow_udf(_VIEW)
-def _views(messages: pa.Array, speakers: pa.Array) -> pa.Array:
+def _views(context: pa.Array, messages: pa.Array, speakers: pa.Array) -> pa.Array:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    return pa.array([render(said.as_py(), speaker.as_py()) for said, speaker in zip(messages, speakers)],
+    return pa.array([render(before.as_py() + said.as_py(), speaker.as_py(), len(before))
+                     for before, said, speaker in zip(context, messages, speakers)],
                     pa.struct([("text", pa.string()), ("trained", pa.list_(span))]))
 
 
@@ -49,22 +53,33 @@ def participant_views(messages: DataFrame, conversation: str = "conv_id", turn:
 
     Every role but `system` takes part. Turns follow their number, then role and text; turns without a number come first.
     Long conversations are cut into parts of TURNS_PER_PART turn numbers, and a part in which numbers repeat many times
-    into pieces, so that no row grows without bound; parts and pieces in order make up the whole conversation. Messages
-    that repeat in full count once. Messages without a role are context from an unknown user; conversations without any
+    into pieces, so that no row grows without bound; parts and pieces in order make up the whole conversation. Each begins
+    with what came before it, as context that is not trained on and not counted in `n_turns`: the system messages of the
+    first and of the latest earlier piece that has any, and the last CONTEXT_MESSAGES messages. Messages that repeat in full
+    count once. Messages without a role are context from an unknown user; conversations without any
     participant have no view. Null texts count as empty.
     """
     said = messages.select(F.col(conversation).alias("conversation"), F.col(turn).alias("turn"),
                            F.col(role).alias("role"), F.col(text).alias("text")).distinct()
     said = said.withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)))
-    pieces = said.groupBy(F.col("conversation").alias("_of"), F.col("part").alias("_part")).agg(
-        F.ceil(F.count("*") / ROWS_PER_PART).alias("pieces")).where("pieces > 1")
-    said = (said.join(pieces, F.col("conversation").eqNullSafe(F.col("_of")) & (F.col("part") == F.col("_part")), "left")
-            .withColumn("piece", F.pmod(F.xxhash64("turn", "role", "text"), F.coalesce("pieces", F.lit(1)))))
+    in_order = Window.partitionBy("conversation", "part").orderBy("turn", "role", "text")
+    said = said.withColumn("piece", F.floor((F.row_number().over(in_order) - 1) / ROWS_PER_PART))
     parts = said.groupBy("conversation", "part", "piece").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("messages"))
+    told = F.filter("messages", lambda message: message["role"] == NARRATOR)
+    parts = parts.withColumn("told", F.when(F.size(told) > 0, told)).withColumn(
+        "latest", F.slice("messages", -F.least(F.size("messages"), F.lit(CONTEXT_MESSAGES)), F.lit(CONTEXT_MESSAGES)))
+    pieces = Window.partitionBy("conversation").orderBy("part", "piece")
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    recent = F.flatten(F.collect_list("latest").over(pieces.rowsBetween(-CONTEXT_MESSAGES, -1)))
+    parts = (parts.withColumn("first_told", F.first("told", True).over(earlier))
+             .withColumn("last_told", F.last("told", True).over(earlier)).withColumn("recent", recent)
+             .withColumn("context", F.array_distinct(F.concat(
+                 F.coalesce("first_told", F.array()), F.coalesce("last_told", F.array()),
+                 F.slice("recent", F.greatest(F.size("recent") - CONTEXT_MESSAGES, F.lit(0)) + 1, F.lit(CONTEXT_MESSAGES))))))
     speakers = (messages.select(F.col(conversation).alias("_in"), F.col(role).alias("speaker"))
                 .where(F.col("speaker") != NARRATOR).distinct())
     return (parts.join(speakers, F.col("conversation").eqNullSafe(F.col("_in")))
-            .withColumn("view", _views("messages", "speaker"))
+            .withColumn("view", _views(F.array_sort("context"), "messages", "speaker"))
             .select(F.col("conversation").alias(conversation), "speaker", "part", "piece",
                     F.size("messages").alias("n_turns"), "view.text", "view.trained"))

@@ -211,3 +211,17 @@ def test_every_participant_gets_a_view(spark):
     assert set(found) == {("ann", 0), ("ann", 1), ("bob", 0), ("bob", 1)}
     assert [found["ann", 0].text[s.start:s.end] for s in found["ann", 0].trained] == ["Hi", ""]
     assert "<|user name=ann|>\nHi" in found["bob", 0].text and found["bob", 0].n_turns == 4
+
+
+def test_parts_of_a_conversation_begin_with_context(spark, monkeypatch):
+    monkeypatch.setattr(dialogues, "ROWS_PER_PART", 10)
+    # An invented conversation: ann asks, bob answers.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, n, "bob" if n % 2 == 0 else "ann", f"say {n}") for n in range(1, 150)]
+    views = dialogues.participant_views(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    bob = views.where("speaker = 'bob'").orderBy("part", "piece").collect()
+    assert len(bob) == 7 + 7 + 3 and sum(row.n_turns for row in bob) == 150
+    assert [row.text[s.start:s.end] for row in bob for s in row.trained] == [f"say {n}" for n in range(2, 150, 2)]
+    assert all(row.text.startswith("<|system|>\nBe kind.<|end|>\n") for row in bob)
+    start = next(row for row in bob if row.part == 1)
+    assert re.findall(r"say \d+", start.text)[:5] == ["say 60", "say 61", "say 62", "say 63", "say 64"]
+    assert start.text[start.trained[0].start:start.trained[0].end] == "say 64"

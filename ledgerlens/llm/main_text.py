@@ -1,9 +1,9 @@
 """The main text of web pages: flat text blocks, classified by a decision tree over a block and its neighbours.
 
 A page is cut into blocks at every block-level tag. A block is described by its number of words and its link density
-(share of words inside links), those of the blocks before and after it, and whether it stands inside the page's main
-element or inside page furniture, such as menus, footers, adverts or reader comments. The tree is grown from the small
-table of labelled pages below.
+(share of words inside links), those of the blocks before and after it, whether it stands inside the page's main element
+or inside page furniture, such as menus and footers, and how much the names of the elements around it sound like furniture,
+such as adverts or reader comments. The tree is grown from the small table of labelled pages below.
 """
 
 from __future__ import annotations
@@ -37,16 +37,32 @@ _FURNITURE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation "
     "newsletter notice notices popup promo promoted related replies search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_STATES = frozenset("has is no with without".split())  # has-sidebar tells of a sidebar elsewhere
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _CONCEALED = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none", re.I)
 
 
+@dataclass(slots=True)
+class Element:
+    """A container, from `start` to `end` in the page; `named` tells how much its name sounds like furniture (0 to 1)."""
+
+    tag: str
+    parent: Element | None
+    in_main: bool
+    in_furniture: bool
+    named: float
+    start: int
+    end: int
+
+
 @dataclass
 class Block:
     """A run of text between block-level tags."""
 
-    in_main: bool
+    within: Element
     in_furniture: bool
+    named: float = 0.0
     parts: list[tuple[str, bool]] = field(default_factory=list)
 
     def finish(self) -> tuple[str, float, float]:
@@ -59,17 +75,43 @@ class Block:
 
 def _is_furniture(tag: str, attributes: str, in_main: bool) -> bool:
     """A headline's header inside the main element is content; the page's own header is not."""
-    if tag in _FURNITURE_TAGS or tag == "header" and not in_main or attributes and _CONCEALED.search(attributes):
-        return True
-    return any(name in _FURNITURE_NAMES for match in _NAMED.finditer(attributes)
-               for name in re.split(r"[^a-z]+", "".join(filter(None, match.groups())).lower()))
+    return bool(tag in _FURNITURE_TAGS or tag == "header" and not in_main or attributes and _CONCEALED.search(attributes))
+
+
+def _named(tag: str, attributes: str) -> float:
+    """The largest share of furniture words in a name of the element.
+
+    Ids of headings and sections are mostly made from the words of a heading, so they count a quarter, and those of headings
+    only as a whole. Names of the body describe the page.
+    """
+    most = 0.0
+    for match in _NAMED.finditer(attributes) if attributes and tag != "body" else ():
+        from_heading = match[1].lower() == "id" and (tag == "section" or tag in _HEADINGS)
+        for name in "".join(filter(None, match.groups()[1:])).lower().split():
+            words = [name] if from_heading and tag in _HEADINGS else [word for word in re.split(r"[^a-z]+", name) if word]
+            if words and words[0] not in _STATES:
+                share = sum(word in _FURNITURE_NAMES for word in words) / len(words)
+                most = max(most, share / 4 if from_heading else share)
+    return most
+
+
+def _settle_names(elements: list[Element]) -> None:
+    """Passes names on to the elements inside, except those of elements that are or hold the longest article or main."""
+    for tag in ("article", "main"):
+        holder = max((one for one in elements if one.tag == tag), key=lambda one: one.end - one.start, default=None)
+        while holder:
+            holder.named, holder = 0.0, holder.parent
+    for one in elements:
+        if one.parent:
+            one.named = max(one.named, one.parent.named)
 
 
 def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The page's non-empty blocks in order: text and measures."""
     html, at, in_link = html or "", 0, False
-    opened: list[tuple[str, bool, bool]] = []
-    found = [Block(False, False)]
+    page = Element("", None, False, False, 0.0, 0, len(html))
+    elements, opened = [page], [page]
+    found = [Block(page, False)]
     for match in _MARKUP.finditer(html):
         if match.start() > at:
             found[-1].parts.append((unescape(html[at:match.start()]), in_link))
@@ -83,23 +125,28 @@ def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
                 found[-1].parts.append((" ", in_link))
             continue
         if tag in _CONTAINERS:
-            _, in_main, in_furniture = opened[-1] if opened else ("", False, False)
+            around = opened[-1]
             if not ending:
-                opened.append((tag, in_main or tag in ("article", "main"),
-                               in_furniture or _is_furniture(tag, attributes, in_main)))
-            elif any(tag == name for name, _, _ in opened[-200:]):
-                while opened.pop()[0] != tag:
-                    pass
+                opened.append(Element(tag, around, around.in_main or tag in ("article", "main"),
+                                      around.in_furniture or _is_furniture(tag, attributes, around.in_main),
+                                      _named(tag, attributes), at, len(html)))
+                elements.append(opened[-1])
+            elif any(tag == one.tag for one in opened[-200:]):
+                closed = None
+                while closed != tag:
+                    opened[-1].end = at
+                    closed = opened.pop().tag
             in_link = False
-        _, in_main, in_furniture = opened[-1] if opened else ("", False, False)
-        concealed = tag not in _CONTAINERS and not ending and _is_furniture(tag, attributes, True)
-        found.append(Block(in_main, in_furniture or concealed))
+        within, starts = opened[-1], tag not in _CONTAINERS and not ending
+        found.append(Block(within, within.in_furniture or starts and _is_furniture(tag, attributes, True),
+                           _named(tag, attributes) if starts else 0.0))
     found[-1].parts.append((unescape(html[at:]), in_link))
+    _settle_names(elements)
     texts = [(block, *block.finish()) for block in found if block.parts]
     texts = [row for row in texts if row[1]]
     sizes = [(0.0, 0.0), *((words, links) for _, _, words, links in texts), (0.0, 0.0)]
-    return [(text, (*sizes[number + 1], *sizes[number], *sizes[number + 2], float(block.in_main),
-                    float(block.in_furniture)))
+    return [(text, (*sizes[number + 1], *sizes[number], *sizes[number + 2], float(block.within.in_main),
+                    float(block.in_furniture), max(block.named, block.within.named)))
             for number, (block, text, _, _) in enumerate(texts)]
 
 
@@ -125,6 +172,22 @@ LABELLED_PAGES = [
     stalls</a></p><div class=share><a href=/f>Share this</a></div><p>+Bring a bag.</p><section class="related"><h3>More on
     this</h3><p>Why small markets are growing again in many towns of the north.</p></section></article>
     <p><a href=/n>Next page</a></p><p><a href=/v>Previous page of the archive</a></p>""",
+    """<body class="has-sidebar"><div class="sidebar layout"><article class="social post"><h1>+Old letters</h1><p>+We looked
+    for letters in nine archives and found most of them in boxes that no one had opened for years.</p><h2
+    id="search-methods">+Search methods</h2><p>+By hand.</p><h2 id=notice>+Notice</h2><p>+Handle with care.</p><section
+    id="related-work"><h2>+Related work</h2><p>+Others have read the letters of two towns, but never compared them with the
+    diaries of the same families.</p><p>+None did.</p></section><section id=search><p>+Start with the oldest box and write
+    down each name that you can read.</p><p>+Go on.</p></section><div class="social-history"><p>+Most writers were farm hands,
+    who paid a teacher or a priest to write for them, and who had the answers read out to the whole family in the
+    evening.</p><p>+Few could sign.</p><p>+Most paid.</p><p>+Some paid with eggs.</p></div><div class="share-bar"><a href=/f>Post</a> <a
+    href=/m>Mail</a></div></article></div><div class="comment-list"><p>Well done!</p>
+    <p>My aunt has a box of such letters too, and I would love to read them one day!</p></div>""",
+    """<body class="has-sidebar"><p>+Boats left at dawn.</p><p>+All came back.</p><p>+The catch was small, since the water is
+    still too cold for most fish at this time of the year.</p><p>+Prices rose.</p><p>+A crate of herring now costs twice as
+    much as it did in spring, and buyers from the city have begun to drive to other harbours.</p><p>+Some wait for the
+    evening boats instead, which sell what is left for less.</p><p>+No one knows how long it will last.</p>""",
+    """<p>+One line.""",
+    """<p>+A page may hold a single paragraph, and then there is nothing before or after it to compare it with.""",
 ]
 
 

@@ -166,6 +166,14 @@ def test_line_labels_and_counts(spark):
      "Title\nIt is so.\nYes"),
     ("<script>var a='<p>';</script><div class='comments'><p>First to say it!</p></div><p>Text of the page.</p>",
      "Text of the page."),
+    ("<body class='has-sidebar'><p>Boats left the harbour at dawn.</p><p>All came back.</p>",
+     "Boats left the harbour at dawn.\nAll came back."),
+    ("<div class='sidebar-right'><article><h2 id='search-methods'>Search methods</h2><p>We asked around.</p>"
+     "<section id='related-work'><h2>Related work</h2><p>Two earlier studies asked fewer people.</p></section>"
+     f"<div class='search-tips'><p>Ask old people first, {'and then others, ' * 9}too.</p></div></article>"
+     "<div class='comments'><article><p>Well done!</p></article></div></div>",
+     "Search methods\nWe asked around.\nRelated work\nTwo earlier studies asked fewer people.\n"
+     f"Ask old people first, {'and then others, ' * 9}too."),
 ])
 def test_main_text(html, text):
     assert main_text._extractor()(html)[0] == text

@@ -9,6 +9,7 @@ such as adverts or reader comments. The tree is grown from the small table of la
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -110,7 +111,7 @@ def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     """The page's non-empty blocks in order: text and measures."""
     html, at, in_link = html or "", 0, False
     page = Element("", None, False, False, 0.0, 0, len(html))
-    elements, opened = [page], [page]
+    elements, opened, n_open = [page], [page], Counter()
     found = [Block(page, False)]
     for match in _MARKUP.finditer(html):
         if match.start() > at:
@@ -131,11 +132,13 @@ def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
                                       around.in_furniture or _is_furniture(tag, attributes, around.in_main),
                                       _named(tag, attributes), at, len(html)))
                 elements.append(opened[-1])
-            elif any(tag == one.tag for one in opened[-200:]):
+                n_open[tag] += 1
+            elif n_open[tag]:
                 closed = None
                 while closed != tag:
                     opened[-1].end = at
                     closed = opened.pop().tag
+                    n_open[closed] -= 1
             in_link = False
         within, starts = opened[-1], tag not in _CONTAINERS and not ending
         found.append(Block(within, within.in_furniture or starts and _is_furniture(tag, attributes, True),

@@ -166,6 +166,7 @@ def test_line_labels_and_counts(spark):
      "Title\nIt is so.\nYes"),
     ("<script>var a='<p>';</script><div class='comments'><p>First to say it!</p></div><p>Text of the page.</p>",
      "Text of the page."),
+    (f"<nav>{'<div>' * 300}<a href=/>Home</a></nav><p>Text of the page.</p>", "Text of the page."),
     ("<body class='has-sidebar'><p>Boats left the harbour at dawn.</p><p>All came back.</p>",
      "Boats left the harbour at dawn.\nAll came back."),
     ("<div class='sidebar-right'><article><h2 id='search-methods'>Search methods</h2><p>We asked around.</p>"

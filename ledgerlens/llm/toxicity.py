@@ -34,7 +34,7 @@ def _features(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights of words and word beginnings, and the log-odds of a sentence that has none of them."""
+    """Weights of words and word beginnings, and the log-odds that they add to; sentences with none of them are clean."""
 
     weights: dict[str, float]
     bias: float
@@ -73,9 +73,10 @@ def fit(rows: Iterable[tuple[str | None, int]], steps: int = 400, penalty: float
     for number, (sentences, _) in enumerate(texts):
         for words in sentences:
             hits = [at for word in words for at in known[word]]
-            feature += hits
-            sentence += [len(owner)] * len(hits)
-            owner.append(number)
+            if hits:
+                feature += hits
+                sentence += [len(owner)] * len(hits)
+                owner.append(number)
     owner, sentence, feature = (np.array(x, np.int64) for x in (owner, sentence, feature))
     if not index:
         return ToxicityModel({}, -12.0)
@@ -109,15 +110,17 @@ class _WordWeights(dict):
 
 def _scorer(model: ToxicityModel) -> Callable[[str | None], tuple[float, list[tuple[int, int, float]]]]:
     weights = _WordWeights(model)
-    quiet = math.log1p(-1 / (1 + math.exp(-model.bias)))
 
     def score(text: str | None) -> tuple[float, list[tuple[int, int, float]]]:
         text = text or ""
         if not any(map(weights.__getitem__, _WORD.findall(text.lower()))):
-            return -math.expm1(quiet * sum(1 for _ in _SENTENCE.finditer(text))), []
+            return 0.0, []
         log_clean, offending = 0.0, []
         for sentence in _SENTENCE.finditer(text):
-            logit = model.bias + sum(map(weights.__getitem__, _WORD.findall(sentence[0].lower())))
+            found = [weight for weight in map(weights.__getitem__, _WORD.findall(sentence[0].lower())) if weight]
+            if not found:
+                continue
+            logit = model.bias + sum(found)
             chance = 1 / (1 + math.exp(-max(-30.0, min(30.0, logit))))
             log_clean += math.log1p(-min(chance, 1 - 1e-12))
             if chance >= REJECT_FROM:

@@ -136,6 +136,14 @@ def test_toxic_sentences_are_found_from_text_labels(spark):
     assert toxicity.fit([]).weights == {}
 
 
+def test_long_clean_texts_are_not_toxic():
+    # An invented insult is the only word with a weight.
+    score = toxicity._scorer(toxicity.ToxicityModel({"zorkface": 14.0, "mild": 0.1}, -10.0))
+    assert score("All is well. " * 100_000) == (0.0, [])
+    assert score("All is well. " * 100_000 + "A mild day.")[0] < 0.001
+    assert score("All is well. You zorkface!")[0] > 0.9
+
+
 def test_site_quality_shrinks_sparse_sites(spark):
     junk = [(f"{'$$ '.join(prose(n, 40).split())}", 0) for n in range(60)]
     good = [(prose(n, 40), 1) for n in range(60)]

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ledgerlens.llm import (decontamination, dialogues, licenses, line_labels, main_text, near_duplicates,
-                            sentencepieces, site_quality, toxicity, url_rules)
+from ledgerlens.llm import (decontamination, dialogues, filter_audit, licenses, line_labels, main_text, near_duplicates,
+                            sentencepieces, site_quality, source_mix, toxicity, url_rules, whitening)
 
 ROWS_PER_BATCH = 500
 MODEL_FILE = "piece_bpe_32k.model"
@@ -112,3 +112,21 @@ def document_site_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = site_quality.train(docs, table(spark, folder, "labels"))
     judged = site_quality.site_quality(docs.select("doc_id", "text", "source", "lang"), weights, "source", "lang")
     return judged.select("doc_id", "site_quality.*")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs its source."""
+    mixed = source_mix.mix_sources(table(spark, folder, "documents"))
+    source = F.col("sources")[0]
+    return mixed.select("doc_id", "size", source["size"].alias("source_size"), source["target"].alias("target"),
+                        (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding by its first four whitened components."""
+    return whitening.whiten(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, by language."""
+    return filter_audit.filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))

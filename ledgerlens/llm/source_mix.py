@@ -100,6 +100,8 @@ def _cuts(sized: DataFrame, plan: DataFrame) -> DataFrame:
     upto = F.sum("words").over(Window.partitionBy("members").orderBy("bucket"))
     edge = ranges.withColumn("before", upto - F.col("words")).where(F.col("before") + F.col("words") > F.col("rest"))
     edge = edge.groupBy("members").agg(F.min("bucket").alias("bucket"), F.min_by("before", "bucket").alias("before"))
+    # One row for each group. As a table of known size it can be sent to the documents, which then stay where they are.
+    edge = sized.sparkSession.createDataFrame(edge.collect(), edge.schema)
     inside = planned.join(edge, ["members", "bucket"]).withColumn(
         "upto", F.col("before") + F.sum("size").over(Window.partitionBy("members").orderBy("key")))
     fits = F.col("upto") <= F.col("rest")

@@ -95,15 +95,15 @@ def _cuts(sized: DataFrame, plan: DataFrame) -> DataFrame:
 
     Words are first added up in ranges of keys; only the range in which a group's limit lies is ordered by document.
     """
-    planned = sized.join(plan, "members").withColumn("bucket", F.shiftright("key", _KEY_BITS - _BUCKET_BITS))
-    ranges = planned.groupBy("members", "rest", "bucket").agg(F.sum("size").alias("words"))
+    ranged = sized.withColumn("bucket", F.shiftright("key", _KEY_BITS - _BUCKET_BITS))
+    ranges = ranged.groupBy("members", "bucket").agg(F.sum("size").alias("words")).join(plan, "members")
     upto = F.sum("words").over(Window.partitionBy("members").orderBy("bucket"))
     edge = ranges.withColumn("before", upto - F.col("words")).where(F.col("before") + F.col("words") > F.col("rest"))
-    edge = edge.groupBy("members").agg(F.min("bucket").alias("bucket"), F.min_by("before", "bucket").alias("before"))
+    edge = edge.groupBy("members", "rest").agg(F.min("bucket").alias("bucket"), F.min_by("before", "bucket").alias("before"))
     # One row for each group. As a table of known size it can be sent to the documents, which then stay where they are.
     edge = sized.sparkSession.createDataFrame(edge.collect(), edge.schema)
-    inside = planned.join(edge, ["members", "bucket"]).withColumn(
-        "upto", F.col("before") + F.sum("size").over(Window.partitionBy("members").orderBy("key")))
+    inside = ranged.join(edge, ["members", "bucket"]).withColumn(
+        "upto", F.col("before") + F.sum("size").over(Window.partitionBy("members", "bucket").orderBy("key")))
     fits = F.col("upto") <= F.col("rest")
     start = F.shiftleft("bucket", _KEY_BITS - _BUCKET_BITS) - 1
     return inside.groupBy("members", "bucket", "before", "rest").agg(

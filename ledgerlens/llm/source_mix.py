@@ -100,9 +100,9 @@ def _cuts(sized: DataFrame, plan: DataFrame) -> DataFrame:
     upto = F.sum("words").over(Window.partitionBy("members").orderBy("bucket"))
     edge = ranges.withColumn("before", upto - F.col("words")).where(F.col("before") + F.col("words") > F.col("rest"))
     edge = edge.groupBy("members", "rest").agg(F.min("bucket").alias("bucket"), F.min_by("before", "bucket").alias("before"))
-    # One row for each group. As a table of known size it can be sent to the documents, which then stay where they are.
+    # One row for each group, which the driver holds already; sent to the documents, which then stay where they are.
     edge = sized.sparkSession.createDataFrame(edge.collect(), edge.schema)
-    inside = ranged.join(edge, ["members", "bucket"]).withColumn(
+    inside = ranged.join(F.broadcast(edge), ["members", "bucket"]).withColumn(
         "upto", F.col("before") + F.sum("size").over(Window.partitionBy("members", "bucket").orderBy("key")))
     fits = F.col("upto") <= F.col("rest")
     start = F.shiftleft("bucket", _KEY_BITS - _BUCKET_BITS) - 1
@@ -116,7 +116,7 @@ def _fillers(sized: DataFrame, cuts: DataFrame) -> dict[Members, list[int]]:
 
     Candidates are the first document of each size class, four classes for each doubling of the size.
     """
-    behind = sized.join(cuts, "members").where("key > cut and size > 0 and size <= gap")
+    behind = sized.join(F.broadcast(cuts), "members").where("key > cut and size > 0 and size <= gap")
     firsts = behind.groupBy("members", "gap", F.floor(4 * F.log2("size"))).agg(
         F.min("key").alias("key"), F.min_by("size", F.struct("key", "size")).alias("size"))
     chosen, left = defaultdict(list), {}
@@ -167,5 +167,5 @@ def mix_sources(docs: DataFrame, id: str = "doc_id", text: str = "text", sources
     chosen = spark.createDataFrame(choices, "members array<string>, copies int, cut long, fillers array<long>, "
                                             "sources array<struct<source: string, size: long, target: double>>")
     again = (F.col("key") <= F.col("cut")) | F.array_contains("fillers", F.col("key"))
-    return sized.join(chosen, "members").select(F.col("id").alias(id), "size",
+    return sized.join(F.broadcast(chosen), "members").select(F.col("id").alias(id), "size",
                                                 (F.col("copies") + again.cast("int")).alias("copies"), "sources")

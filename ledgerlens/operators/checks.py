@@ -2,8 +2,8 @@
 
 Every check is measured by aggregate expressions, so a whole suite costs one scan: the scalar checks share one
 conditional aggregate and the monthly checks share one grouped aggregate (month groups are bounded by the time
-span, so everything after that aggregate is tiny). Checks return verdicts as rows and never raise; :func:`require`
-turns a failed report into an error for callers that want one.
+span, so everything after that aggregate is tiny). Checks return verdicts as rows and never raise; :func:`gate`
+sums a report up in one verdict, for jobs that go ahead only if all checks pass.
 
 The checks follow a few rules that are easy to get wrong:
 
@@ -418,6 +418,13 @@ def report(lines: DataFrame, keys: Sequence[str] = (), t: Thresholds = RETAIL, w
     return both.select(*keys, F.inline(F.array(*rows)))
 
 
+def gate(verdicts: DataFrame) -> DataFrame:
+    """One row that sums a report up: whether all its checks ``passed``, their number and the names of the failed ones."""
+    failed = F.array_sort(F.collect_list(F.when(~F.col("passed"), F.col("check_name"))))
+    return verdicts.agg((F.count_if("passed") == F.count(F.lit(1))).alias("passed"),
+                        F.count(F.lit(1)).alias("checks"), failed.alias("failed_checks"))
+
+
 CHECK_COLUMNS = ["invoice", "description", "quantity", "price", "country", "invoice_date", "year_month"]
 
 

@@ -302,16 +302,23 @@ def iterative_fit(complete: DataFrame, tol: float = 1e-10, max_iter: int = 1000)
     """Fit the same model with Spark ML's distributed L-BFGS least squares (no regularisation) and return the
     identified quantities per country: ``level`` (prediction at price 0) and ``slope``.
 
-    Country indicators use the last code-point country as the reference level, which makes the design full rank.
+    Country indicators use the last code-point country as the reference level, which makes the design full rank. No
+    lines, no rows.
     """
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
+    spark, kind = complete.sparkSession, "country string, level double, slope double"
     data = complete.select("country", "price", F.col("quantity").cast("double").alias("label"))
+    countries = len(data.select("country").distinct().limit(2).collect())
+    if not countries:
+        return spark.createDataFrame([], kind)
     indexer = StringIndexer(inputCol="country", outputCol="_ci", stringOrderType="alphabetAsc").fit(data)
-    indexed = indexer.transform(data)
-    encoded = OneHotEncoder(inputCol="_ci", outputCol="_c", dropLast=True).fit(indexed).transform(indexed)
-    features = VectorAssembler(inputCols=["_c", "price"], outputCol="features").transform(encoded)
+    encoded, inputs = indexer.transform(data), ["price"]
+    if countries > 1:  # a single country needs no indicator beside the intercept
+        encoded = OneHotEncoder(inputCol="_ci", outputCol="_c", dropLast=True).fit(encoded).transform(encoded)
+        inputs = ["_c", "price"]
+    features = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
     model = LinearRegression(solver="l-bfgs", regParam=0.0, elasticNetParam=0.0, tol=tol, maxIter=max_iter,
                              standardization=True, fitIntercept=True).fit(features)
     if model.summary.totalIterations >= max_iter:
@@ -320,5 +327,4 @@ def iterative_fit(complete: DataFrame, tol: float = 1e-10, max_iter: int = 1000)
     labels = list(indexer.labels)
     n_levels = len(labels) - 1
     rows = [(c, model.intercept + (coefs[i] if i < n_levels else 0.0), coefs[-1]) for i, c in enumerate(labels)]
-    spark = complete.sparkSession
-    return spark.createDataFrame(rows, "country string, level double, slope double")
+    return spark.createDataFrame(rows, kind)

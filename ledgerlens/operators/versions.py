@@ -139,37 +139,22 @@ CATALOG_STATE = ["kind", "version_id", "event_seq", "saves", "created_at", "path
                  "training_score", "is_latest"]
 
 
+SAVE_METADATA = ["event_seq", "created_at", "path", "rows", "training_rows", "training_score"]
+
+
 def fold(log: DataFrame) -> DataFrame:
     """Per (kind, version_id): the metadata of its last save, the number of saves and whether it is latest."""
-    return merge(None, log)
-
+    last = F.max_by(F.struct(*SAVE_METADATA), F.col("event_seq"))
+    found = log.groupBy("kind", "version_id").agg(F.count(F.lit(1)).cast("bigint").alias("saves"), last.alias("_m"))
+    # One row per version: the window covers the catalog, never the data.
+    newest = F.max("_m.event_seq").over(Window.partitionBy("kind"))
+    return found.select("kind", "version_id", "saves", "_m.*", (F.col("_m.event_seq") == newest).alias("is_latest")).select(*CATALOG_STATE)
 
-def merge(state: DataFrame | None, log: DataFrame) -> DataFrame:
-    """Merge the saves of ``log`` into a folded catalog ``state`` (or into an empty one).
 
-    Only saves newer than the state's largest ``event_seq`` are applied, so merging the same log twice leaves the
-    state unchanged; an applied save overwrites the metadata of its version and adds to its save count.
-    """
-    meta = ["event_seq", "created_at", "path", "rows", "training_rows", "training_score"]
-    events = log
-    if state is not None:
-        seen = state.agg(F.coalesce(F.max("event_seq"), F.lit(0)).alias("_seen"))
-        events = log.crossJoin(F.broadcast(seen)).where(F.col("event_seq") > F.col("_seen")).drop("_seen")
-    new = events.groupBy("kind", "version_id").agg(
-        F.count(F.lit(1)).alias("saves"),
-        F.max_by(F.struct(*[F.col(c) for c in meta]), F.col("event_seq")).alias("_m"))
-    new = new.select("kind", "version_id", "saves", *[F.col("_m")[c].alias(c) for c in meta])
-    if state is not None:
-        old = state.select("kind", "version_id", "saves", *meta)
-        both = old.unionByName(new)
-        new = both.groupBy("kind", "version_id").agg(
-            F.sum("saves").alias("saves"),
-            F.max_by(F.struct(*[F.col(c) for c in meta]), F.col("event_seq")).alias("_m"))
-        new = new.select("kind", "version_id", "saves", *[F.col("_m")[c].alias(c) for c in meta])
-    per_kind = Window.partitionBy("kind")
-    # One row per version: the window covers the catalog, never the data.
-    flagged = new.withColumn("is_latest", F.col("event_seq") == F.max("event_seq").over(per_kind))
-    return flagged.select(*[F.col(c).cast("bigint") if c == "saves" else F.col(c) for c in CATALOG_STATE])
+def merge(saves: DataFrame | None, log: DataFrame) -> DataFrame:
+    """The saves of both, each ``event_seq`` once, in whatever order they arrive; `log` wins where both have one."""
+    new = log.select("kind", "version_id", *SAVE_METADATA)
+    return new if saves is None else new.unionByName(saves.join(new.select("event_seq"), "event_seq", "left_anti"))
 
 
 # ---------------------------------------------------------------------------------------------------------------

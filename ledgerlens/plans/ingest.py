@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import prepare
 from ledgerlens.plans.versions import open_store, read_snapshot, save_snapshot
+from ledgerlens.session import run_folder
 from ledgerlens.sources import workbooks
 from ledgerlens.sources.tables import invoice_lines, workbook_archives
 
@@ -46,7 +47,7 @@ def ingest_archives_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = open_store(spark, folder)
     decoded = normalized_archive_rows(spark, folder)
-    staged = f"{root}/staged"
+    staged = run_folder(spark, "decoded")
     decoded.write.parquet(staged)
     saved = save_snapshot(spark, spark.read.parquet(staged), root,
                           source_url=f"{folder.rstrip('/')}/workbook_archives.parquet")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_key, wall_clock_as_utc
-from ledgerlens.operators import prepare, split
-from ledgerlens.sources.tables import invoice_lines
+from ledgerlens.operators import demand_changes, prepare, retention, returns, rules, spelling, split
+from ledgerlens.sources.tables import invoice_lines, scoring_requests
 
 POSITION = prepare.POSITION
 
@@ -33,6 +33,31 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.deduplicated(invoice_lines(spark, folder))
 
 
+def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sale each cancelled unit came from, oldest sale first, and the units that no sale explains."""
+    return returns.match_returns(deduplicated_lines(spark, folder))
+
+
+def product_demand_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the months from which on it sold at a lasting new level, over the 24 full months of the log."""
+    return demand_changes.demand_changes(prepare.regular(deduplicated_lines(spark, folder)))
+
+
+def returning_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """For any two months, how many customers of the first bought again in the other."""
+    return retention.returning_customers(prepare.regular(invoice_lines(spark, folder)))
+
+
+def column_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the lines determine another one, with few exceptions."""
+    return rules.column_rules(invoice_lines(spark, folder), prepare.SALE)
+
+
+def country_spelling_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Country texts that look like misspellings of a commoner one; the model takes each spelling for a market of its own."""
+    return spelling.spelling_repairs(invoice_lines(spark, folder), scoring_requests(spark, folder))
+
+
 def normalize_schema(spark: SparkSession, folder: str) -> DataFrame:
     lines = invoice_lines(spark, folder)
     out = prepare.normalize_schema(lines)
@@ -83,6 +108,36 @@ WITH once AS (SELECT * FROM invoice_lines
                                               customer_id, country))
 SELECT {_ALL} FROM counted
 WHERE CASE WHEN source_sheet = 'Year 2009-2010' THEN first_sheet >= second_sheet ELSE second_sheet > first_sheet END"""
+# Both sides of a customer's product as stretches of one axis of units, over all its lines at once.
+RETURNS_MATCHED_TO_SALES_SQL = f"""
+WITH m AS (SELECT source_file, source_sheet, row_number, stock_code, invoice_date, abs(quantity) AS units,
+                  regexp_replace(customer_id, '\\.0$', '') AS customer, NOT {_REGULAR} AS returned
+           FROM ({DEDUPLICATED_LINES_SQL})
+           WHERE CASE WHEN {_REGULAR} THEN quantity > 0 ELSE quantity < 0 END),
+     x AS (SELECT *, sum(CASE WHEN returned THEN -units ELSE units END) OVER w AS x,
+                  sum(CASE WHEN returned THEN 0 ELSE units END) OVER w AS sold
+           FROM m WHERE customer IS NOT NULL AND invoice_date IS NOT NULL
+           WINDOW w AS (PARTITION BY customer, stock_code ORDER BY invoice_date, returned, source_file, source_sheet, row_number
+                        ROWS UNBOUNDED PRECEDING)),
+     l AS (SELECT *, least(0, min(x) OVER (w ROWS UNBOUNDED PRECEDING)) AS low,
+                  coalesce(least(0, min(x) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), 0) AS low_before
+           FROM x WINDOW w AS (PARTITION BY customer, stock_code ORDER BY invoice_date, returned, source_file, source_sheet,
+                               row_number)),
+     s AS (SELECT *, sold - units AS b, sold AS e FROM l WHERE NOT returned),
+     r AS (SELECT *, sold - (x - low) - units + low_before - low AS b, sold - (x - low) AS e FROM l WHERE returned)
+SELECT r.source_file AS return_file, r.source_sheet AS return_sheet, r.row_number AS return_row, s.source_file AS sale_file,
+       s.source_sheet AS sale_sheet, s.row_number AS sale_row, (least(r.e, s.e) - greatest(r.b, s.b))::BIGINT AS units
+FROM r JOIN s ON s.customer = r.customer AND s.stock_code = r.stock_code AND s.b < r.e AND r.b < s.e
+UNION ALL SELECT source_file, source_sheet, row_number, NULL, NULL, NULL, (low_before - low)::BIGINT FROM r WHERE low < low_before
+UNION ALL SELECT source_file, source_sheet, row_number, NULL, NULL, NULL, units FROM m
+          WHERE returned AND (customer IS NULL OR invoice_date IS NULL)"""
+RETURNING_CUSTOMERS_SQL = f"""
+WITH c AS (SELECT DISTINCT strftime(invoice_date, '%Y-%m') AS ym, regexp_replace(customer_id, '\\.0$', '') AS customer
+           FROM invoice_lines WHERE {_REGULAR} AND customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+     m AS (SELECT ym, count(*) AS customers FROM c GROUP BY ym)
+SELECT f.ym AS first_month, l.ym AS later_month, f.customers,
+       (SELECT count(*) FROM c a JOIN c b USING (customer) WHERE a.ym = f.ym AND b.ym = l.ym) AS returning
+FROM m f JOIN m l ON f.ym < l.ym"""
 NORMALIZE_SCHEMA_SQL = """
 SELECT source_file, source_sheet, row_number, invoice AS invoice_no, stock_code, description, quantity,
        invoice_date, price, customer_id, country, received_at FROM invoice_lines"""

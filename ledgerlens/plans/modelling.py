@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import month_key
-from ledgerlens.operators import history, model, prepare, split, versions
+from ledgerlens.operators import history, in_force, model, prepare, robust, split, versions
 from ledgerlens.session import shared_folder
 from ledgerlens.sources.tables import invoice_lines, model_coefficients, scoring_requests, version_log
 
@@ -72,6 +72,11 @@ def iterative_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
     return model.iterative_fit(complete_lines(spark, folder))
 
 
+def robust_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The demand model fitted so that a few extreme quantities barely move it."""
+    return robust.robust_fit(complete_lines(spark, folder))
+
+
 def one_hot_features(spark: SparkSession, folder: str) -> DataFrame:
     vocab = model.vocabulary(complete_lines(spark, folder))
     return model.one_hot(scoring_requests(spark, folder), vocab)
@@ -105,6 +110,12 @@ def score_by_version(spark: SparkSession, folder: str, model_id: str | None = No
                           model_coefficients(spark, folder), model_id)
 
 
+def score_with_model_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each request with the model that was the latest when it was made, to reproduce past predictions."""
+    return in_force.predict_in_force(scoring_requests(spark, folder), version_log(spark, folder),
+                                     model_coefficients(spark, folder))
+
+
 def unseen_country_report(spark: SparkSession, folder: str) -> DataFrame:
     """Request countries the latest model never trained on (exact text; null is one group), with counts."""
     chosen = versions.resolve_latest(version_log(spark, folder), "model")["version_id"]
@@ -268,6 +279,14 @@ SELECT request_id, prediction FROM ({_predict_sql("(SELECT min(model_id) FROM mo
 
 SCORE_BY_VERSION_SQL = _predict_sql(_LATEST_MODEL)
 
+SCORE_WITH_MODEL_IN_FORCE_SQL = """
+WITH f AS (SELECT r.*, (SELECT arg_max(version_id, event_seq) FROM version_log
+                        WHERE kind = 'model' AND created_at <= r.requested_at) AS model_id FROM scoring_requests r),
+     k AS (SELECT model_id, max(slope) AS slope, max(intercept) AS intercept FROM model_coefficients GROUP BY model_id)
+SELECT f.request_id, f.model_id, CASE WHEN isnan(f.price) THEN NULL
+       ELSE k.intercept + k.slope * f.price + coalesce(c.effect, 0) END AS prediction
+FROM f LEFT JOIN k ON k.model_id = f.model_id LEFT JOIN model_coefficients c ON c.model_id = f.model_id AND c.country = f.country"""
+
 UNSEEN_COUNTRY_REPORT_SQL = f"""
 SELECT r.country, count(*)::BIGINT AS requests FROM scoring_requests r
 WHERE r.country IS NULL OR r.country NOT IN (SELECT country FROM model_coefficients WHERE model_id = {_LATEST_MODEL})

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import checks, profiles
+from ledgerlens.operators import checks, drift, prepare, profiles
 from ledgerlens.sources.tables import invoice_lines
 
 
@@ -89,10 +89,15 @@ def monthly_null_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """All seventeen checks, one verdict row each; the gate is the conjunction of ``passed``."""
+    """All seventeen checks, one verdict row each; :func:`quality_gate` is the verdict on all of them."""
     return checks.report(invoice_lines(spark, folder))
 
 
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the lines may be used: one row, passed only if all seventeen checks are, with the names of those that failed."""
+    return checks.gate(quality_report(spark, folder))
+
+
 def quality_report_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """The seventeen checks per export file, to find the file that breaks the gate."""
     return checks.report(invoice_lines(spark, folder), keys=["source_file"]).select(
@@ -109,6 +114,11 @@ def monthly_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.monthly_quality_profile(invoice_lines(spark, folder))
 
 
+def monthly_price_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Months whose whole price distribution differs from January 2010's, which a stable median can hide."""
+    return drift.distribution_drift(prepare.regular(invoice_lines(spark, folder)))
+
+
 def price_percentile_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.price_percentile_profile(invoice_lines(spark, folder))
 
@@ -234,3 +244,19 @@ WITH c AS (SELECT country, count(*) AS lines FROM {_REG} s WHERE country IS NOT
 r AS (SELECT row_number() OVER (ORDER BY lines DESC, country ASC)::INTEGER AS rank, country, lines,
              lines::DOUBLE / sum(lines) OVER () AS share FROM c)
 SELECT rank, country, lines::BIGINT AS lines, share FROM r WHERE rank <= 5"""
+
+MONTHLY_PRICE_DISTRIBUTION_DRIFT_SQL = f"""
+WITH r AS (SELECT strftime(invoice_date, '%Y-%m') AS ym, CASE WHEN isnan(price) THEN NULL ELSE price END AS x
+           FROM invoice_lines WHERE {_REGULAR}),
+     base AS (SELECT x, count(*) AS n FROM r WHERE ym = '2010-01' AND x IS NOT NULL GROUP BY x),
+     points AS (SELECT DISTINCT x FROM r WHERE x IS NOT NULL),
+     months AS (SELECT ym, count(x) AS prices FROM r GROUP BY ym),
+     shares AS (SELECT m.ym, m.prices, p.x,
+                       sum(count(r.x)) OVER (PARTITION BY m.ym ORDER BY p.x) / m.prices AS own,
+                       sum(any_value(coalesce(b.n, 0))) OVER (PARTITION BY m.ym ORDER BY p.x) / (SELECT sum(n) FROM base) AS base
+                FROM months m CROSS JOIN points p LEFT JOIN base b USING (x)
+                LEFT JOIN r ON r.ym IS NOT DISTINCT FROM m.ym AND r.x = p.x
+                WHERE m.prices > 0 GROUP BY m.ym, m.prices, p.x)
+SELECT m.ym AS year_month, m.prices, max(abs(s.own - s.base))::DOUBLE AS distance,
+       coalesce(max(abs(s.own - s.base)) > 0.15, false) AS is_violation
+FROM months m LEFT JOIN shares s ON s.ym IS NOT DISTINCT FROM m.ym GROUP BY m.ym, m.prices"""

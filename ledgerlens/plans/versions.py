@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import is_missing_number, is_regular
-from ledgerlens.operators import checks, model, prepare, split, versions
+from ledgerlens.functions import is_missing_number, is_regular, month_key
+from ledgerlens.operators import checks, differences, model, prepare, returns, split, versions
 from ledgerlens.plans.modelling import head_and_holdout
 from ledgerlens.session import path_exists, run_folder, store_folder
 from ledgerlens.sources.tables import invoice_lines, scoring_requests, version_log
@@ -41,11 +41,13 @@ def snapshot_read_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_latest_snapshot(spark: SparkSession, log: DataFrame, base: str) -> DataFrame:
-    """Scan the latest dataset snapshot of a catalog; relative paths are taken below ``base``."""
+    """Scan the latest dataset snapshot of a catalog; relative paths are taken below ``base``. Fails when it is not there."""
     entry = versions.resolve_latest(log, "dataset")
     path = entry["path"].replace("\\", "/")
     if "://" not in path and not path.startswith("/"):
         path = f"{base.rstrip('/')}/{path}"
+    if not path_exists(spark, path):
+        raise versions.VersionNotFound(f"dataset {entry['version_id']} is not at {path}")
     return spark.read.parquet(path)
 
 
@@ -68,10 +70,10 @@ def catalog_upsert_incremental(spark: SparkSession, folder: str, first_until: in
 
 
 def merge_catalog(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:
-    """Merge a save log into the folded catalog stored at ``table`` and store the result as a new generation.
+    """Merge a save log into the saves stored at ``table``, store the result as a new generation and return the catalog.
 
-    Generations are written as ``<table>/gen=<n>``; readers take the highest complete one. A log whose saves
-    are all applied already changes nothing and writes nothing.
+    Generations are written as ``<table>/gen=<n>``; readers take the highest complete one. Saves that arrive late or again
+    count once each. A log that changes nothing writes nothing.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
@@ -82,15 +84,12 @@ def merge_catalog(spark: SparkSession, log: DataFrame, table: str) -> DataFrame:
             name = status.getPath().getName()
             if name.startswith("gen=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
                 generations.append(int(name[4:]))
-    state = spark.read.parquet(f"{table}/gen={max(generations)}") if generations else None
-    if state is not None:
-        applied = state.agg(F.max("event_seq")).collect()[0][0] or 0
-        if log.where(F.col("event_seq") > applied).isEmpty():
-            return state
-    merged = versions.merge(state, log)
+    saves = spark.read.parquet(f"{table}/gen={max(generations)}") if generations else None
+    if saves is not None and versions.merge(None, log).exceptAll(saves.select(*versions.merge(None, log).columns)).isEmpty():
+        return versions.fold(saves)
     target = f"{table}/gen={(max(generations) + 1) if generations else 1}"
-    merged.coalesce(1).write.parquet(target)
-    return spark.read.parquet(target)
+    versions.merge(saves, log).coalesce(1).write.parquet(target)
+    return versions.fold(spark.read.parquet(target))
 
 
 def dataset_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,10 +142,27 @@ def snapshot_write(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_lines_to_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the normalised lines as the latest dataset version and return the stored snapshot's rows."""
+    """Save the normalised lines as the latest dataset version and return its rows, as any later reader of the catalog gets them."""
     root = open_store(spark, folder)
-    saved = save_snapshot(spark, prepare.normalize_lines(invoice_lines(spark, folder)), root, source_url=folder)
-    return read_snapshot(spark, saved.collect()[0]["path"])
+    save_snapshot(spark, prepare.normalize_lines(invoice_lines(spark, folder)), root, source_url=folder)
+    return read_latest_snapshot(spark, versions.read_catalog(spark, root), root).select(*prepare.SNAPSHOT_WITH_POSITION)
+
+
+def dataset_version_diff(spark: SparkSession, folder: str, old_until: str = "2011-12-01 00:00:00+00:00") -> DataFrame:
+    """What changed from the lines landed before ``old_until`` to the whole log without repeated sales.
+
+    Both versions are saved under their content ids and compared as stored: one row per distinct line that they do not hold
+    equally often, with its two counts.
+    """
+    root = open_store(spark, folder)
+    lines = invoice_lines(spark, folder)
+    stored = []
+    for version in (lines.where(F.col("received_at") < F.lit(old_until).cast("timestamp")), prepare.deduplicated(lines)):
+        rows = prepare.normalize_lines(version).select(*prepare.SNAPSHOT_COLUMNS)
+        path, _ = versions.write_once(spark, rows, f"{root}/datasets", versions.fingerprint(rows).collect()[0]["version_id"],
+                                      partition_by=["year_month"])
+        stored.append(spark.read.schema(rows.schema).parquet(path).select(*prepare.SNAPSHOT_COLUMNS))
+    return differences.row_differences(*stored, prepare.SNAPSHOT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -191,7 +207,11 @@ def read_model(spark: SparkSession, root: str, version_id: str | None = None) ->
 def fit_and_score(complete: DataFrame) -> tuple[DataFrame, dict]:
     """Fit on the lines; returns the coefficient table (materialised in the shared folder, since it is read by
     several actions) and the training row count and in-sample R-squared, all from one moment pass."""
-    m = model.moments(complete, ["country"]).checkpoint()
+    return fit_and_score_moments(model.moments(complete, ["country"]).checkpoint())
+
+
+def fit_and_score_moments(m: DataFrame) -> tuple[DataFrame, dict]:
+    """:func:`fit_and_score` on lines given by their moments per country."""
     coefficients = model.fit_from_moments(m).checkpoint()
     s = model.score_moments(m, coefficients).select(
         F.col("test_rows").cast("bigint").alias("training_rows"),
@@ -243,6 +263,71 @@ def train_and_score_requests(spark: SparkSession, folder: str, min_rows: int = 1
     return scored.select("request_id", F.lit(out["version_id"]).alias("model_id"), "prediction")
 
 
+def net_demand_training(spark: SparkSession, folder: str, min_rows: int = 1000) -> DataFrame:
+    """Train, publish and validate on sales net of returns, so that orders sent back do not count as demand.
+
+    Each sale is lowered by the units that were returned, and sales that came back whole are dropped. Fails, and publishes
+    nothing, when fewer than ``min_rows`` training lines remain.
+    """
+    root = open_store(spark, folder)
+    once, net = run_folder(spark, "single-lines"), run_folder(spark, "net-lines")
+    prepare.deduplicated(invoice_lines(spark, folder)).write.parquet(once)
+    lines = spark.read.parquet(once)
+    returns.net_of_returns(prepare.regular(lines), returns.match_returns(lines)).write.parquet(net)
+    sold = spark.read.parquet(net)
+    sent_back = (F.col("returned_units") > 0) & (F.col("quantity") == 0)
+    counts = sold.agg(F.coalesce(F.sum("returned_units"), F.lit(0)), F.count_if(sent_back)).first()
+    left = sold.where(~sent_back)
+    out = train(spark, left, root, min_rows)
+    if not out["guard_passed"]:
+        raise ValueError(f"{out['training_rows']} training lines, at least {min_rows} are needed")
+    head, holdout = head_and_holdout(prepare.complete_cases(left))
+    verdict = model.validate(head, holdout, read_model(spark, root, out["version_id"])).first()
+    return spark.createDataFrame([(*counts, out["training_rows"], out["version_id"], *verdict)], (
+        "cancelled_units bigint, dropped_lines bigint, training_rows bigint, model_id string, test_rows bigint, "
+        "model_r2 double, baseline_r2 double, passed boolean"))
+
+
+def retrain_when_stale(spark: SparkSession, folder: str, min_rows: int = 1000) -> DataFrame:
+    """Replay the months with one served model that is trained again only after a month in which the mean predicts better.
+
+    The first model is trained once the earlier months hold ``min_rows`` lines. Every model is published before it serves,
+    and each month is scored with the stored one. A model is scored on all later months at once, so there are as many
+    rounds of jobs as models.
+    """
+    root = open_store(spark, folder)
+    lines = invoice_lines(spark, folder).withColumn("year_month", month_key("invoice_date"))
+    complete = prepare.complete_cases(lines, keep=["year_month"]).where("year_month is not null")
+    m = model.moments(complete, ["year_month", "country"]).checkpoint()
+    # One row per month.
+    months = m.groupBy("year_month").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("my")).alias("units")).orderBy("year_month").collect()
+    earlier, before = [], (0, 0.0)
+    for month in months:
+        earlier.append(before)
+        before = (before[0] + month["n"], before[1] + month["units"])
+    means = spark.createDataFrame([(month["year_month"], units / rows) for month, (rows, units) in zip(months, earlier) if rows],
+                                  "year_month string, baseline_mean double")
+    replay, at = [], next((at for at, (rows, _) in enumerate(earlier) if rows >= max(1, min_rows)), len(months))
+    while at < len(months):
+        until = months[at - 1]["year_month"]
+        coefficients, fit = fit_and_score_moments(model.merge_moments(m.where(F.col("year_month") <= until), ["country"]).checkpoint())
+        saved = publish_model(spark, coefficients, fit["training_rows"], fit["r2"], root).first()
+        later = means.where(F.col("year_month") > until)
+        served = read_model(spark, root, saved["version_id"]).crossJoin(F.broadcast(later.select("year_month")))
+        scores = model.score_moments(m.where(F.col("year_month") > until), served, by=["year_month"], baseline=later)
+        rows = scores.select("year_month", "test_rows", model.r2(F.col("ss_res"), F.col("ss_tot")).alias("model_r2"),
+                             model.r2(F.col("ss_base"), F.col("ss_tot")).alias("baseline_r2")).orderBy("year_month").collect()
+        for row in rows:
+            at += 1
+            stale = row["model_r2"] < row["baseline_r2"]
+            replay.append((row["year_month"], until, fit["training_rows"], row["test_rows"], row["model_r2"], row["baseline_r2"], stale))
+            if stale:
+                break
+    return spark.createDataFrame(replay, (
+        "year_month string, trained_until string, train_rows bigint, test_rows bigint, model_r2 double, baseline_r2 double, "
+        "retrained boolean"))
+
+
 def clean_and_retrain(spark: SparkSession, folder: str, min_rows: int = 1000,
                       thresholds: checks.Thresholds = checks.RETAIL) -> DataFrame:
     """Quarantine unusable lines, save the rest as the latest dataset, then check, train and validate on that dataset.
@@ -291,10 +376,9 @@ def run_gated_training(spark: SparkSession, lines: DataFrame, root: str, min_row
     Every stage reads the same lines. The model is published before validation and stays latest even if
     validation fails; verdicts are rows and failed stages never raise.
     """
-    stages = []
-    failing = checks.report(lines, t=thresholds).where(~F.col("passed")).count()
-    stages.append(("data_checks", True, failing == 0, float(failing)))
-    if failing == 0:
+    verdict = checks.gate(checks.report(lines, t=thresholds)).first()
+    stages = [("data_checks", True, verdict["passed"], float(len(verdict["failed_checks"])))]
+    if verdict["passed"]:
         out = train(spark, lines, root, min_rows)
         stages.append(("train", True, out["guard_passed"], float(out["training_rows"])))
         if out["guard_passed"]:

@@ -213,46 +213,49 @@ def sheet_rows(book: zipfile.ZipFile, member: str, shared: list[str]) -> Iterato
         yield number, {columns[k]: v for k, v in values.items() if k in columns}
 
 
-def _decode(batches: Iterator[pa.RecordBatch], suffix: str) -> Iterator[pa.RecordBatch]:
-    names = [f.name for f in _ARROW_ROWS]
-    for batch in batches:
-        for path, sheet, archive in zip(batch.column("path").to_pylist(), batch.column("sheet").to_pylist(),
-                                        batch.column("content").to_pylist()):
-            try:
-                member = first_member(archive, suffix)
-            except MissingWorkbook as e:
-                raise MissingWorkbook(f"{path}: {e}") from None
-            with zipfile.ZipFile(io.BytesIO(archive)) as outer:
-                book = zipfile.ZipFile(io.BytesIO(outer.read(member)))
-            target = _sheet_targets(book).get(sheet)
-            if target is None:
-                raise MissingWorkbook(f"{path}: {member.filename} has no sheet {sheet!r}")
-            shared = _shared_strings(book)
-            cols = {n: [] for n in names}
-            for number, values in sheet_rows(book, target, shared):
-                cols["source_file"].append(path)
-                cols["source_sheet"].append(sheet)
-                cols["row_number"].append(number)
-                for _, name in HEADERS:
-                    try:
-                        cols[name].append(_convert(name, values.get(name)))
-                    except ValueError as e:
-                        raise ValueError(f"{path}, sheet {sheet!r}, row {number}, {name}: {e}") from None
-                if len(cols["row_number"]) >= BATCH_ROWS:
-                    yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_ROWS)
-                    cols = {n: [] for n in names}
-            if cols["row_number"]:
+def _decode_archive(path: str, archive: bytes, sheets: Sequence[str], suffix: str) -> Iterator[pa.RecordBatch]:
+    """Typed rows of the named sheets of one archive's workbook."""
+    try:
+        member = first_member(archive, suffix)
+    except MissingWorkbook as e:
+        raise MissingWorkbook(f"{path}: {e}") from None
+    with zipfile.ZipFile(io.BytesIO(archive)) as outer:
+        book = zipfile.ZipFile(io.BytesIO(outer.read(member)))
+    targets, shared = _sheet_targets(book), _shared_strings(book)
+    for sheet in sheets:
+        if targets.get(sheet) is None:
+            raise MissingWorkbook(f"{path}: {member.filename} has no sheet {sheet!r}")
+        cols = {f.name: [] for f in _ARROW_ROWS}
+        for number, values in sheet_rows(book, targets[sheet], shared):
+            cols["source_file"].append(path)
+            cols["source_sheet"].append(sheet)
+            cols["row_number"].append(number)
+            for _, name in HEADERS:
+                try:
+                    cols[name].append(_convert(name, values.get(name)))
+                except ValueError as e:
+                    raise ValueError(f"{path}, sheet {sheet!r}, row {number}, {name}: {e}") from None
+            if len(cols["row_number"]) >= BATCH_ROWS:
                 yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_ROWS)
+                cols = {name: [] for name in cols}
+        if cols["row_number"]:
+            yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_ROWS)
+
+
+def _decode(batches: Iterator[pa.RecordBatch], sheets: Sequence[str], suffix: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        # One archive at a time becomes a Python object.
+        for path, archive in zip(batch.column("path"), batch.column("content")):
+            yield from _decode_archive(path.as_py(), archive.as_py(), sheets, suffix)
 
 
 def read_workbooks(archives: DataFrame, sheets: Sequence[str] = YEAR_SHEETS, suffix: str = ".xlsx") -> DataFrame:
     """Typed rows of the named sheets of every archive's workbook, with file, sheet and spreadsheet row number.
 
-    (archive, sheet) pairs are spread over tasks by hash before decoding, so each task decodes few sheets.
+    Archives are dealt to tasks by path, each once; a task decodes the sheets of one archive after the other.
     """
-    pairs = archives.select("path", F.explode(F.array(*[F.lit(s) for s in sheets])).alias("sheet"), "content")
-    spread = pairs.repartition("path", "sheet")
-    return spread.mapInArrow(lambda it: _decode(it, suffix), ROW_SCHEMA)
+    spread = archives.select("path", "content").repartition("path")
+    return spread.mapInArrow(lambda it: _decode(it, sheets, suffix), ROW_SCHEMA)
 
 
 def _ship_with_tasks() -> None:

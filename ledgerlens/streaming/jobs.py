@@ -163,6 +163,18 @@ def start_lines_to_snapshot(lines: DataFrame, out: str, checkpoint: str, availab
                    ("year_month",))
 
 
+def start_deduplicated_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
+                             copies_within: str = "7 days") -> StreamingQuery:
+    """Append landed lines, each spreadsheet row once.
+
+    A row is remembered for ``copies_within`` after it was read, by the clock of the stream rather than by a time in the row.
+    So a line is never taken for too late, however old its dates are, and the state holds only the rows read lately.
+    """
+    read_at = lines.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", copies_within)
+    once = read_at.dropDuplicatesWithinWatermark(prepare.POSITION).drop("_read_at")
+    return _append(once, out, checkpoint, "deduplicated_lines", available_now)
+
+
 def start_archive_ingest(archives: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Decode each landed archive's yearly sheets once and append the normalised rows to the snapshot table."""
     rows = prepare.normalize_lines(workbooks.read_workbooks(archives))

@@ -58,8 +58,9 @@ def test_saved_lines_come_back_unchanged(spark, landed):
 
 def test_saved_archives_come_back_unchanged(spark, landed):
     rows = ingest.normalized_archive_rows(spark, landed)
-    saved = ingest.ingest_archives_to_snapshot(spark, landed).select(*rows.columns)
-    assert saved.count() > 0 and saved.exceptAll(rows).isEmpty() and rows.exceptAll(saved).isEmpty()
+    for _ in range(2):  # a second run finds the same content and writes no second copy
+        saved = ingest.ingest_archives_to_snapshot(spark, landed).select(*rows.columns)
+        assert saved.count() > 0 and saved.exceptAll(rows).isEmpty() and rows.exceptAll(saved).isEmpty()
 
 
 def test_training_step_reports_its_fit(spark, landed):

@@ -10,8 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import checks, model, prepare, versions
-from ledgerlens.plans import versions as jobs
+from ledgerlens.operators import checks, model, prepare, returns, versions
+from ledgerlens.plans import modelling, versions as jobs
 from ledgerlens.session import store_folder
 
 
@@ -129,6 +129,51 @@ def test_catalog_merge_is_idempotent(spark, data_root):
     assert direct.where("is_latest").groupBy("kind").count().where("count != 1").count() == 0
 
 
+def test_late_and_replaced_saves_reach_the_catalog(spark, data_root):
+    log = spark.read.parquet(f"{data_root}/sf0.001/version_log.parquet")
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/catalog"
+    jobs.merge_catalog(spark, log.where("event_seq % 3 != 1"), table)
+    late = jobs.merge_catalog(spark, log.where("event_seq % 3 = 1"), table)
+    assert late.exceptAll(versions.fold(log)).isEmpty() and late.count() == versions.fold(log).count()
+    moved = log.withColumn("path", F.concat("path", F.lit("-moved")))
+    assert jobs.merge_catalog(spark, moved, table).exceptAll(versions.fold(moved)).isEmpty()
+
+
+def test_missing_snapshot_is_named(spark, data_root):
+    log = spark.read.parquet(f"{data_root}/sf0.001/version_log.parquet")
+    with pytest.raises(versions.VersionNotFound, match="is not at"):
+        jobs.read_latest_snapshot(spark, log, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+def test_model_serves_until_it_falls_behind(spark, landed):
+    replay = jobs.retrain_when_stale(spark, landed, min_rows=5000).orderBy("year_month").collect()
+    fresh = {row.year_month: row for row in modelling.monthly_backtest(spark, landed).collect()}
+    assert [row.year_month for row in replay] == [month for month in sorted(fresh) if fresh[month].train_rows >= 5000]
+    last = None
+    for row in replay:
+        assert row.test_rows == fresh[row.year_month].test_rows
+        assert row.baseline_r2 == pytest.approx(fresh[row.year_month].baseline_r2)
+        assert row.retrained == (row.model_r2 < row.baseline_r2)
+        if last is None or last.retrained:  # a model trained on all earlier months, as in the backtest
+            assert row.trained_until == max(month for month in [*fresh, "2009-12"] if month < row.year_month)
+            assert row.train_rows == fresh[row.year_month].train_rows
+            assert row.model_r2 == pytest.approx(fresh[row.year_month].model_r2)
+        else:
+            assert (row.trained_until, row.train_rows) == (last.trained_until, last.train_rows)
+        last = row
+
+
+def test_net_demand_counts_no_returned_units(spark, landed):
+    [row] = jobs.net_demand_training(spark, landed).collect()
+    once = prepare.deduplicated(spark.read.parquet(f"{landed}/invoice_lines.parquet"))
+    matched = returns.match_returns(once).where("sale_row is not null")
+    assert row.cancelled_units == matched.agg(F.sum("units")).first()[0] > 0
+    assert 0 < row.dropped_lines <= matched.count()
+    assert prepare.complete_cases(once).count() - row.dropped_lines <= row.training_rows < prepare.complete_cases(once).count()
+    with pytest.raises(ValueError, match="training lines"):
+        jobs.net_demand_training(spark, landed, min_rows=10 ** 9)
+
+
 def test_latest_fails_on_empty_catalog(spark):
     empty = spark.createDataFrame([], versions.CATALOG_SCHEMA)
     with pytest.raises(versions.VersionNotFound):

@@ -1,15 +1,17 @@
 """The main text of web pages: flat text blocks, classified by a decision tree over a block and its neighbours.
 
 A page is cut into blocks at every block-level tag. A block is described by its number of words and its link density
-(share of words inside links), those of the blocks before and after it, whether it stands inside the page's main element
-or inside page furniture, such as menus and footers, and how much the names of the elements around it sound like furniture,
-such as adverts or reader comments. The tree is grown from the small table of labelled pages below.
+(share of words inside links), and by those of the blocks before and after it and of all blocks beside it in the same element.
+Tags and names of the elements around it are further evidence: whether it stands in the page's main element, in an element
+for menus, forms and the like, or in one whose name sounds like adverts or reader comments. The tree is grown from a table of
+made-up pages, in which none of these measures tells content from furniture by itself.
 """
 
 from __future__ import annotations
 
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -35,9 +37,9 @@ _CONTAINERS = frozenset("article aside body button dialog div fieldset footer fo
 _FURNITURE_TAGS = frozenset("aside button dialog fieldset footer form menu nav".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation "
-    "newsletter notice notices popup promo promoted related replies search share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "complementary consent contentinfo cookie cookies dialog discussion disqus feedback footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice notices popup promo promoted reactions related replies responses reviews search "
+    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _STATES = frozenset("has is no with without".split())  # has-sidebar tells of a sidebar elsewhere
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -51,10 +53,11 @@ class Element:
     tag: str
     parent: Element | None
     in_main: bool
-    in_furniture: bool
+    furniture: bool
     named: float
     start: int
     end: int
+    headed: bool = False  # holds the first headline of the page
 
 
 @dataclass
@@ -62,7 +65,7 @@ class Block:
     """A run of text between block-level tags."""
 
     within: Element
-    in_furniture: bool
+    furniture: bool = False
     named: float = 0.0
     parts: list[tuple[str, bool]] = field(default_factory=list)
 
@@ -96,15 +99,38 @@ def _named(tag: str, attributes: str) -> float:
     return most
 
 
-def _settle_names(elements: list[Element]) -> None:
-    """Passes names on to the elements inside, except those of elements that are or hold the longest article or main."""
-    for tag in ("article", "main"):
-        holder = max((one for one in elements if one.tag == tag), key=lambda one: one.end - one.start, default=None)
+def _holders(elements: list[Element], words: list[tuple[Element, float]]) -> list[Element]:
+    """The elements that hold the content: the longest main element, and the article that is most of it or of the page.
+
+    Where a page has neither, they are those around most of its words and its first headline, if it has one: a form or a
+    widget may wrap a whole page, while reader comments follow a headline.
+    """
+    def longest(found: list[Element]) -> Element | None:
+        return max(found, key=lambda one: one.end - one.start, default=None)
+
+    main = longest([one for one in elements if one.tag == "main"])
+    article = longest([one for one in elements if one.tag == "article" and (not main or main.start < one.start < main.end)])
+    if main and article and 2 * (article.end - article.start) < main.end - main.start:
+        article = None
+    if main or article:
+        return [one for one in (main, article) if one]
+    inside = defaultdict(float)
+    for within, count in words:
+        while within:
+            inside[id(within)] += count
+            within = within.parent
+    headline = elements[0].headed
+    return [one for one in elements if 2 * inside[id(one)] > inside[id(elements[0])] and one.headed == headline]
+
+
+def _settle(elements: list[Element], words: list[tuple[Element, float]]) -> None:
+    """Passes tags and names on to the elements inside, except those of elements that are or contain the content's."""
+    for holder in _holders(elements, words):
         while holder:
-            holder.named, holder = 0.0, holder.parent
+            holder.furniture, holder.named, holder = False, 0.0, holder.parent
     for one in elements:
         if one.parent:
-            one.named = max(one.named, one.parent.named)
+            one.named, one.furniture = max(one.named, one.parent.named), one.furniture or one.parent.furniture
 
 
 def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
@@ -112,7 +138,7 @@ def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
     html, at, in_link = html or "", 0, False
     page = Element("", None, False, False, 0.0, 0, len(html))
     elements, opened, n_open = [page], [page], Counter()
-    found = [Block(page, False)]
+    found = [Block(page)]
     for match in _MARKUP.finditer(html):
         if match.start() > at:
             found[-1].parts.append((unescape(html[at:match.start()]), in_link))
@@ -129,8 +155,7 @@ def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
             around = opened[-1]
             if not ending:
                 opened.append(Element(tag, around, around.in_main or tag in ("article", "main"),
-                                      around.in_furniture or _is_furniture(tag, attributes, around.in_main),
-                                      _named(tag, attributes), at, len(html)))
+                                      _is_furniture(tag, attributes, around.in_main), _named(tag, attributes), at, len(html)))
                 elements.append(opened[-1])
                 n_open[tag] += 1
             elif n_open[tag]:
@@ -140,16 +165,23 @@ def blocks(html: str | None) -> list[tuple[str, tuple[float, ...]]]:
                     closed = opened.pop().tag
                     n_open[closed] -= 1
             in_link = False
-        within, starts = opened[-1], tag not in _CONTAINERS and not ending
-        found.append(Block(within, within.in_furniture or starts and _is_furniture(tag, attributes, True),
-                           _named(tag, attributes) if starts else 0.0))
+        elif tag == "h1" and not ending and not page.headed:
+            for one in opened:
+                one.headed = True
+        starts = tag not in _CONTAINERS and not ending
+        found.append(Block(opened[-1], starts and _is_furniture(tag, attributes, True), _named(tag, attributes) if starts else 0.0))
     found[-1].parts.append((unescape(html[at:]), in_link))
-    _settle_names(elements)
     texts = [(block, *block.finish()) for block in found if block.parts]
     texts = [row for row in texts if row[1]]
+    _settle(elements, [(block.within, words) for block, _, words, _ in texts])
+    beside, linked = defaultdict(float), defaultdict(float)
+    for block, _, words, links in texts:
+        beside[id(block.within)] += words
+        linked[id(block.within)] += words * links
     sizes = [(0.0, 0.0), *((words, links) for _, _, words, links in texts), (0.0, 0.0)]
-    return [(text, (*sizes[number + 1], *sizes[number], *sizes[number + 2], float(block.within.in_main),
-                    float(block.in_furniture), max(block.named, block.within.named)))
+    return [(text, (*sizes[number + 1], *sizes[number], *sizes[number + 2], beside[id(block.within)],
+                    linked[id(block.within)] / beside[id(block.within)], float(block.within.in_main),
+                    float(block.furniture or block.within.furniture), max(block.named, block.within.named)))
             for number, (block, text, _, _) in enumerate(texts)]
 
 
@@ -194,26 +226,73 @@ LABELLED_PAGES = [
 ]
 
 
-def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 5) -> tuple | bool:
+# Parts of further made-up pages. In these, a menu may lack any name, a widget may hold the article and links may be content.
+_WRAPPERS = ['<article>{}</article>', '<main>{}</main>', '<div>{}</div>', '<form id="pageForm">{}</form>', '{}',
+             '<div class="widget content">{}</div>', '<section class="post sidebar-layout">{}</section>',
+             '<main><article>{}</article></main>', '<div id="wrap"><div class="story">{}</div></div>']
+_MENUS = ['<nav>{}</nav>', '<div>{}</div>', '<ul>{}</ul>', '<div class="menu"><ul>{}</ul></div>', '<table>{}</table>']
+_REMARKS = ['<div class="ad">{}</div>', '<div class="cookie-notice">{}</div>', '<aside>{}</aside>', '<footer>{}</footer>',
+            '<div id="gdpr">{}</div>', '<div class="newsletter">{}</div>', '<form class="contact">{}</form>', '<header>{}</header>']
+_READERS = ['<div class="comments">{}</div>', '<section id="discussion">{}</section>', '<div class="responses">{}</div>',
+            '<div class="user-reviews">{}</div>', '<ol class="comment-list">{}</ol>', '<aside>{}</aside>']
+
+
+def _made_up_page(draw: random.Random) -> str:
+    """An article of a few blocks with menus, remarks and readers' comments around it."""
+    def words(least: int, most: int) -> str:
+        return " ".join(draw.choices(("so", "river", "old", "market", "the", "and", "we", "found"), k=draw.randint(least, most)))
+
+    def link(mark: str, most: int) -> str:
+        return f"{mark}<a href=/x>{words(1, most)}</a>"
+
+    def menu() -> str:
+        kind = draw.choice(_MENUS)
+        item = {"<ul>": "<li>{}</li>", "<tab": "<tr><td>{}</td></tr>"}.get(kind[:4], draw.choice(("{} ", "<p>{}</p>", "<li>{}</li>")))
+        return kind.format("".join(item.format(link("", 3)) for _ in range(draw.randint(2, 7))))
+
+    story = [f"<h1>+{words(2, 8)}</h1>"] * (draw.random() < 0.8)
+    for _ in range(draw.randint(2, 9)):
+        story.append(draw.choices((f"<p>+{words(12, 90)}</p>", f"<p>+{words(1, 9)}</p>", f"<h2>+{words(1, 5)}</h2>",
+                                   f"<p>{link('+', 6)}</p>", f"<ul><li>+{words(1, 9)}</li><li>+{words(2, 9)}</li></ul>"),
+                                  (6, 2, 1, 1, 1))[0])
+    if draw.random() < 0.3:
+        story += [f"<p>+{words(20, 60)}</p>", f"<p>{link('+', 7)}</p>"]
+    before = [menu()] * (draw.random() < 0.7) + [draw.choice(_REMARKS).format(f"<p>{words(2, 25)}</p>")] * (draw.random() < 0.6)
+    after = [draw.choice(_READERS).format("".join(f"<p>{words(1, 40)}</p>" for _ in range(draw.randint(1, 5))))] * (draw.random() < 0.5)
+    after += [menu()] * (draw.random() < 0.5) + [draw.choice(_REMARKS).format(f"<p>{words(2, 25)}</p>")] * (draw.random() < 0.6)
+    wrapper = draw.choice(_WRAPPERS)
+    if "widget" in wrapper or "Form" in wrapper:  # these wrap the page's content, which is most of it
+        story.append(f"<p>+{words(150, 200)}</p>")
+    return f"<body>{''.join(before)}{wrapper.format(''.join(story))}{''.join(after)}"
+
+
+def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 8) -> tuple | bool:
     """A decision tree by Gini impurity: a label, or (measure, threshold, tree up to it, tree above it)."""
     best = None
     for measure in range(rows.shape[1]) if depth and 0 < labels.mean() < 1 else ():
-        values = np.unique(rows[:, measure])
-        for threshold in (values[1:] + values[:-1]) / 2:
-            low = rows[:, measure] <= threshold
-            impurity = sum(part.sum() * labels[part].mean() * (1 - labels[part].mean()) for part in (low, ~low))
-            if best is None or impurity < best[0] - 1e-9:
-                best = impurity, measure, float(threshold), low
+        order = np.argsort(rows[:, measure], kind="stable")
+        values, good = rows[order, measure], np.cumsum(labels[order])
+        cuts = np.flatnonzero(values[1:] > values[:-1])
+        if len(cuts):
+            low, high = cuts + 1, len(rows) - cuts - 1
+            good_low, good_high = good[cuts], good[-1] - good[cuts]
+            impurity = good_low * (1 - good_low / low) + good_high * (1 - good_high / high)
+            at = int(impurity.argmin())
+            if best is None or impurity[at] < best[0] - 1e-9:
+                best = float(impurity[at]), measure, float(values[cuts[at]] + values[cuts[at] + 1]) / 2
     if best is None:
         return bool(labels.mean() >= 0.5)
-    _, measure, threshold, low = best
+    _, measure, threshold = best
+    low = rows[:, measure] <= threshold
     return measure, threshold, grow(rows[low], labels[low], depth - 1), grow(rows[~low], labels[~low], depth - 1)
 
 
 @lru_cache(1)
-def trained_tree() -> tuple | bool:
-    """The tree for the labelled pages."""
-    table = [(measures, text.startswith("+")) for page in LABELLED_PAGES for text, measures in blocks(page)]
+def trained_tree(more_pages: int = 600) -> tuple | bool:
+    """The tree for the labelled pages and as many more as asked for."""
+    draw = random.Random(1)
+    pages = LABELLED_PAGES + [_made_up_page(draw) for _ in range(more_pages)]
+    table = [(measures, text.startswith("+")) for page in pages for text, measures in blocks(page)]
     return grow(np.array([measures for measures, _ in table]), np.array([label for _, label in table]))
 
 
@@ -225,9 +304,7 @@ def is_content(tree: tuple | bool, measures: tuple[float, ...]) -> bool:
     return tree
 
 
-def _extractor() -> Callable[[str | None], tuple[str, int, int]]:
-    tree = trained_tree()
-
+def _extractor(tree: tuple | bool) -> Callable[[str | None], tuple[str, int, int]]:
     def extract(html: str | None) -> tuple[str, int, int]:
         found = blocks(html)
         kept = [text for text, measures in found if is_content(tree, measures)]
@@ -241,5 +318,6 @@ def main_text() -> Callable[..., Column]:
 
     Null and empty pages have an empty text.
     """
-    return struct_of_text(_extractor, text=pa.string(), n_kept=pa.int64(), n_blocks=pa.int64())
+    tree = trained_tree()  # grown once, not by every task
+    return struct_of_text(lambda: _extractor(tree), text=pa.string(), n_kept=pa.int64(), n_blocks=pa.int64())
 

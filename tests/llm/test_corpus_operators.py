@@ -183,9 +183,20 @@ def test_line_labels_and_counts(spark):
      "<div class='comments'><article><p>Well done!</p></article></div></div>",
      "Search methods\nWe asked around.\nRelated work\nTwo earlier studies asked fewer people.\n"
      f"Ask old people first, {'and then others, ' * 9}too."),
+    ("<form id='aspnetForm'><div><h1>Rain</h1><p>The river rose by two metres over night.</p><p>No one was hurt.</p></div></form>",
+     "Rain\nThe river rose by two metres over night.\nNo one was hurt."),
+    ("<div class='widget content'><p>The river rose by two metres over night.</p><p>No one was hurt.</p></div>",
+     "The river rose by two metres over night.\nNo one was hurt."),
+    ("<div><h1>Rain</h1><p>The river rose by two metres over night, and the old bridge had to be closed to all traffic.</p>"
+     "<p><a href=/r>The full report</a></p></div>",
+     "Rain\nThe river rose by two metres over night, and the old bridge had to be closed to all traffic.\nThe full report"),
+    *[(f"<h1>Rain</h1><p>The river rose by two metres over night, and the old bridge had to be closed.</p><div {name}>"
+       "<p>My cellar is full of water, and the fire brigade has not come yet!</p><p>Same here.</p></div>",
+       "Rain\nThe river rose by two metres over night, and the old bridge had to be closed.")
+      for name in ("id='discussion'", "class='responses'", "class='user-reviews'", "class='gdpr'")],
 ])
 def test_main_text(html, text):
-    assert main_text._extractor()(html)[0] == text
+    assert main_text._extractor(main_text.trained_tree())(html)[0] == text
 
 
 def test_url_rules(spark):

@@ -1,8 +1,9 @@
 """Content and boilerplate lines, by a linear-chain conditional random field, and the rule which texts to keep.
 
-Each line is scored by measures of its style and by which label the line before it has. The weights are fitted to
-labelled texts, whose lines all take the label of the text. Viterbi decoding then labels the lines of a text as one
-sequence; a text is kept if most of its word characters stand on content lines.
+Each line is scored by measures of its style and by which label the line before it has. The weights are fitted to sequences
+that join good and poor texts, so labels change within them as they do where boilerplate stands beside content. Viterbi
+decoding then labels the lines of a text as one sequence; a text is kept if most of its word characters stand on content
+lines.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from ledgerlens.llm.site_quality import style
 from ledgerlens.llm.udfs import struct_of_text
 
 TRAINING_ROWS = 2500  # most labelled texts that the fit looks at
-TRAINING_LINES = 32  # longer texts are several sequences in the fit
+TRAINING_LINES = 32  # of each sequence in the fit
 CONTENT_SHARE = 0.5
 LEAST_WORDS = 10
 WINDOW_WORDS = 5
@@ -46,25 +47,29 @@ def _lines(text: str | None) -> list[tuple[str, bool]]:
     return found
 
 
-def _measures(text: str | None) -> list[list[float]]:
+def measures(text: str | None) -> list[list[float]]:
+    """Measures of style of each line that has a word, and whether it repeats an earlier one."""
     return [[*style(line), float(repeated)] for line, repeated in _lines(text)]
 
 
-def fit(rows: list[tuple[str | None, int]], steps: int = 150, penalty: float = 1.0) -> LineModel:
-    """Maximises the penalised likelihood of the line labels, with forward and backward sums over all sequences."""
+def fit(texts: list[tuple[list[list[float]], int]], steps: int = 150, penalty: float = 1.0) -> LineModel:
+    """Maximises the penalised likelihood of the line labels, with forward and backward sums over all sequences.
+
+    `texts` are given by the measures of their lines and their label. They are joined in the given order, which should
+    mix the labels, and cut into sequences.
+    """
     width = len(style("")) + 1
-    sequences = [(part, label) for text, label in rows for lines in [_measures(text)]
-                 for start in range(0, len(lines), TRAINING_LINES) if (part := lines[start:start + TRAINING_LINES])]
-    if not sequences:
+    lines = [(line, label) for text, label in texts for line in text]
+    if not lines:
         return LineModel((1.0,) + (0.0,) * (width - 1), ((0.0, 0.0), (0.0, 0.0)))
-    measures = np.zeros((TRAINING_LINES, len(sequences), width))
-    present = np.zeros((TRAINING_LINES, len(sequences)), bool)
-    labels = np.array([label for _, label in sequences])
-    for at, (part, _) in enumerate(sequences):
-        measures[:len(part), at], present[:len(part), at] = part, True
+    shape = -(-len(lines) // TRAINING_LINES), TRAINING_LINES
+    spare = shape[0] * shape[1] - len(lines)
+    measures = np.array([line for line, _ in lines] + [[0.0] * width] * spare).reshape(*shape, width).transpose(1, 0, 2)
+    labels = np.array([label for _, label in lines] + [0] * spare).reshape(shape).T
+    present = (np.arange(shape[0] * shape[1]) < len(lines)).reshape(shape).T
     both = present[1:] & present[:-1]
     seen = np.zeros((2, 2))
-    np.add.at(seen, (labels, labels), both.sum(axis=0))
+    np.add.at(seen, (labels[:-1][both], labels[1:][both]), 1)
     weights, follows = np.zeros(width), np.zeros((2, 2))
     speed, size = np.zeros(width + 4), np.zeros(width + 4)
     for step in range(1, steps + 1):
@@ -142,9 +147,14 @@ def line_quality(model: LineModel) -> Callable[..., Column]:
 
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
           label: str = "quality") -> LineModel:
-    """Fits a model to at most TRAINING_ROWS labelled rows of `docs`, chosen by a hash of their ids."""
+    """Fits a model to at most TRAINING_ROWS labelled rows of `docs`, chosen and ordered by a hash of their ids.
+
+    The driver gets the measures of their lines, not their texts.
+    """
     known = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull())
     chosen = (known.select(F.col(id).alias("_id"), F.col(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(TRAINING_ROWS))
     rows = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
-    return fit(sorted((content or "", int(good)) for content, good in rows.select("_text", "_label").collect()))
+    measured = struct_of_text(lambda: lambda content: (measures(content),), lines=pa.list_(pa.list_(pa.float64())))
+    found = rows.select(F.xxhash64("_id").alias("order"), measured("_text")["lines"].alias("lines"), "_label")
+    return fit([(lines, int(good)) for _, lines, good in sorted(map(tuple, found.collect()))])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -160,7 +161,8 @@ def test_site_quality_shrinks_sparse_sites(spark):
 
 def test_line_labels_and_counts(spark):
     junk = "\n".join("### " + "&& ".join(prose(n, 12).split()) for n in range(3))
-    model = line_labels.fit([(prose(n, 12) + "\n" + prose(n + 1, 12), 1) for n in range(40)] + [(junk, 0)] * 20)
+    known = [(f"{prose(n, 12)}\n{prose(n + 1, 12)}", 1) if n % 3 else (junk, 0) for n in range(60)]
+    model = line_labels.fit([(line_labels.measures(text), label) for text, label in known])
     texts = [*ODD_TEXTS, prose(1, 60), junk, f"{prose(1, 20)}\n{prose(1, 20)}"]
     rows = documents(spark, texts).select("doc_id", line_labels.line_quality(model)("text").alias("q")).orderBy("doc_id")
     found = [row.q for row in rows.collect()][len(ODD_TEXTS):]
@@ -168,6 +170,33 @@ def test_line_labels_and_counts(spark):
     assert (found[2].n_words, found[2].n_dup_lines, found[2].n_repeat_words, found[2].base_failed) == (40, 1, 40, True)
 
 
+def test_joined_texts_are_cut_where_their_quality_changes():
+    # Made-up texts: good ones are prose, poor ones are full of marks or written in capitals.
+    def text(number: int, good: bool) -> str:
+        lines = [prose(31 * number + line, 4 + (number + line) % 9) for line in range(1 + number % 4)]
+        return "\n".join(lines if good else [line.upper().replace(" ", "!! ") if number % 3 else line.replace(" ", "&& # ") for line in lines])
+
+    model = line_labels.fit([(line_labels.measures(text(n, n % 5 < 3)), int(n % 5 < 3)) for n in range(200)])
+    right = 0
+    for n in range(200, 300):
+        parts = [text(n, n % 2 == 0), text(n + 100, n % 2 == 1)]
+        labels = line_labels._judge(model)("\n".join(parts))[5]
+        right += labels == [int(good) for good, part in zip((n % 2 == 0, n % 2 == 1), parts) for _ in part.split("\n")]
+    assert right >= 90
+
+
+def test_viterbi_finds_the_best_of_all_label_sequences():
+    draw = random.Random(4)
+    for _ in range(200):
+        follows = tuple(tuple(draw.uniform(-2, 2) for _ in range(2)) for _ in range(2))
+        scores = [draw.uniform(-3, 3) for _ in range(draw.randint(1, 7))]
+        def total(labels):
+            return (sum(score for score, label in zip(scores, labels) if label)
+                    + sum(follows[one][other] for one, other in zip(labels, labels[1:])))
+        best = max(product((0, 1), repeat=len(scores)), key=total)
+        assert line_labels.viterbi(line_labels.LineModel((), follows), scores) == list(best)
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p>a &amp; b<br>c", "a & b c"),
     ("<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>It  is\nso.<p>Yes</article><footer>Us</footer>",

@@ -158,7 +158,8 @@ def license_notices(docs: DataFrame, templates: DataFrame, id: str = "doc_id", t
     Of several templates the most similar one counts, then the first licence by name. Of the passages that begin with the
     same sentence the most similar one counts; its number is that of the sentence, and it is left out if it is a line, a
     paragraph or the text. Passages have at most (2 - t) / t times the words of the longest template. Null and empty
-    texts, and parts of a single word, have no notice. Rows that repeat an id and a text give their notices once.
+    texts, and parts of a single word, have no notice. Rows that repeat an id and a text give their notices once; different
+    texts with the same id, or without one, each give theirs.
     """
     factor = (2 - least_dice) / least_dice
     known = templates.select("license", bigrams(F.col("template")).alias("wanted")).withColumn(
@@ -170,10 +171,10 @@ def license_notices(docs: DataFrame, templates: DataFrame, id: str = "doc_id", t
     parts = F.transform(_parts(F.col("_text")), lambda part: F.struct(
         part["kind"].alias("kind"), part["number"].alias("number"), bigrams(part["part"]).alias("found"),
         F.lit(False).alias("known")))
-    parts = _passages(likely).select("_id", F.inline(F.concat(parts, "passages"))).withColumn("size", F.size("found"))
+    parts = _passages(likely).select("_id", F.xxhash64("_text").alias("_version"), F.inline(F.concat(parts, "passages"))).withColumn("size", F.size("found"))
     dice = 2 * F.size(F.array_intersect("found", "wanted")) / (F.col("size") + F.size("wanted"))
     return (parts.join(known, "size").withColumn("dice", dice).where(F.col("dice") >= least_dice)
-            .groupBy("_id", "kind", "number")
+            .groupBy("_id", "_version", "kind", "number")
             .agg(F.min(F.struct((-F.col("dice")).alias("order"), "license", "known")).alias("best"))
             .where(~F.col("best.known"))
             .select(F.col("_id").alias(id), "kind", "number", "best.license", (-F.col("best.order")).alias("dice")))

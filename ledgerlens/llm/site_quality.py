@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerlens.llm.udfs import struct_of_text
+from ledgerlens.session import run_folder
 
 TRAINING_ROWS = 6000  # most labelled texts that the fit looks at
 KEEP_FROM = 0.5
-BROADCAST_PLACES = 100_000  # up to so many sections their rates go to every task; beyond, texts are shuffled to them
 SYMBOLS = "#*$%&|<>{}=_~^\\"
 
 
@@ -44,15 +44,15 @@ def style(text: str | None) -> list[float]:
     ]
 
 
-def fit(rows: list[tuple[str | None, int]], penalty: float = 0.05, steps: int = 25) -> list[float]:
-    """Weights of the style measures for (text, label) rows: logistic regression by Newton's method.
+def fit(rows: list[tuple[list[float], int]], penalty: float = 0.05, steps: int = 25) -> list[float]:
+    """Weights of the style measures for (measures, label) rows: logistic regression by Newton's method.
 
     Without rows all weights are 0, which finds every text as likely good as not and keeps it.
     """
     weights = np.zeros(len(style("")))
     if not rows:
         return weights.tolist()
-    measures = np.array([style(text) for text, _ in rows])
+    measures = np.array([measured for measured, _ in rows])
     labels = np.array([label for _, label in rows], float)
     ridge = penalty * np.eye(len(weights))
     for _ in range(steps):
@@ -75,12 +75,16 @@ def text_evidence(weights: list[float]) -> Callable[..., Column]:
 
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
           label: str = "quality") -> list[float]:
-    """Fits the weights to at most TRAINING_ROWS labelled rows of `docs`, chosen by a hash of their ids."""
+    """Fits the weights to at most TRAINING_ROWS labelled rows of `docs`, chosen by a hash of their ids.
+
+    The driver gets the measures of their texts, not the texts.
+    """
     known = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull())
     chosen = (known.select(F.col(id).alias("_id"), F.col(label).cast("int").alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id", "_label").limit(TRAINING_ROWS))
     rows = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_id")
-    return fit(sorted((content or "", int(good)) for content, good in rows.select("_text", "_label").collect()))
+    measured = struct_of_text(lambda: lambda content: (style(content),), style=pa.list_(pa.float64()))
+    return fit(sorted((list(measures), int(good)) for measures, good in rows.select(measured("_text")["style"], "_label").collect()))
 
 
 def _strength(rates: DataFrame, mean: float) -> float:
@@ -93,6 +97,13 @@ def _strength(rates: DataFrame, mean: float) -> float:
     return min(1000.0, max(1.0, within / between - 1 if between else 1000.0))
 
 
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table, written to a folder of its own and read again."""
+    folder = run_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
@@ -106,7 +117,8 @@ def site_quality(docs: DataFrame, weights: list[float], site: str, section: str,
     """
     own = docs.withColumn(into, text_evidence(weights)(F.col(text))["p"])
     sections = own.groupBy(F.col(site).alias("_site"), F.col(section).alias("_section")).agg(
-        F.sum(into).alias("good"), F.count("*").alias("n")).checkpoint()
+        F.sum(into).alias("good"), F.count("*").alias("n"))
+    sections = _stored(sections, "sections")
     sites = sections.groupBy("_site").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     good, n = sites.agg(F.sum("good"), F.sum("n")).first()
     mean = min(0.999, max(0.001, good / n)) if n else 0.5
@@ -114,8 +126,9 @@ def site_quality(docs: DataFrame, weights: list[float], site: str, section: str,
     places = (sections.join(sites.select(F.col("_site").alias("_of"), F.col("good").alias("site_good"),
                                          F.col("n").alias("site_n")), F.col("_site").eqNullSafe(F.col("_of")))
               .select(F.struct("_site", "_section", "good", "n", "site_good", "site_n").alias("_place")))
-    if sections.count() <= BROADCAST_PLACES:
-        places = F.broadcast(places)
+    # Read back from files, so Spark knows its size: it goes to every task if it is small; else texts are shuffled to it, and
+    # adaptive execution splits the places that hold many of them.
+    places = _stored(places, "places")
     place, p = F.col("_place"), F.col(into)
     site_p = (site_worth * mean + place["site_good"] - p) / (site_worth + place["site_n"] - 1)
     section_p = (section_worth * site_p + place["good"] - p) / (section_worth + place["n"] - 1)

@@ -80,11 +80,15 @@ def test_benchmark_hits_match_brute_force(spark, monkeypatch):
                         found |= {str(item)} - {"None"}
         expected.append((len(words), len(hit), sorted(found)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (decontamination.BLOCK_CHARS, 50):  # one automaton, then several
+    spans = []
+    for block, chunk in ((decontamination.BLOCK_CHARS, 9), (50, 10 ** 9), (50, 9)):  # one automaton, then several
         monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+        monkeypatch.setattr(decontamination, "CHUNK_CHARS", chunk)
         rows = decontamination.benchmark_hits(documents(spark, texts), benchmark).orderBy("doc_id").collect()
         assert [(row.benchmark_hits.n_words, row.benchmark_hits.n_hit, row.benchmark_hits["items"]) for row in rows] \
             == expected
+        spans.append([row.benchmark_hits.spans for row in rows])
+    assert spans[0] == spans[1] == spans[2]
     start, end = rows[len(ODD_TEXTS)].benchmark_hits.spans[0]
     assert texts[len(ODD_TEXTS)][start:end] == prose(1, 30).upper()
 
@@ -148,7 +152,7 @@ def test_long_clean_texts_are_not_toxic():
 def test_site_quality_shrinks_sparse_sites(spark):
     junk = [(f"{'$$ '.join(prose(n, 40).split())}", 0) for n in range(60)]
     good = [(prose(n, 40), 1) for n in range(60)]
-    weights = site_quality.fit(junk + good)
+    weights = site_quality.fit([(site_quality.style(text), label) for text, label in junk + good])
     rows = [(text, "bad", "a") for text, _ in junk] + [(text, "fine", None) for text, _ in good] + [(prose(99, 40), None, "b")]
     docs = spark.createDataFrame(rows, "text string, source string, lang string")
     judged = site_quality.site_quality(docs, weights, "source", "lang").collect()
@@ -241,9 +245,16 @@ def test_url_rules(spark):
 
 def test_license_notices(spark):
     texts = [*ODD_TEXTS, f"{prose(1, 30)}\nReleased under the MIT license!\n{prose(2, 9)}", licenses.TEMPLATES[3][1]]
-    found = licenses.license_notices(documents(spark, texts), licenses.template_table(spark, licenses.TEMPLATES))
+    found = licenses.license_notices(documents(spark, texts + texts[-2:]), licenses.template_table(spark, licenses.TEMPLATES))
     assert sorted((row.doc_id - len(ODD_TEXTS), row.kind, row.number, row.license) for row in found.collect()) == [
-        (0, "line", 2, "MIT"), (1, "line", 1, "MIT")]
+        (0, "line", 2, "MIT"), (1, "line", 1, "MIT"), (2, "line", 2, "MIT"), (3, "line", 1, "MIT")]
+
+
+def test_texts_that_share_an_id_keep_their_notices(spark):
+    texts = [(id, f"Released under the MIT license\n{prose(at, 9)}") for id in (1, None) for at in (1, 2, 2)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = licenses.license_notices(docs, licenses.template_table(spark, licenses.TEMPLATES)).where("kind = 'line'")
+    assert sorted(str(row.doc_id) for row in found.collect()) == ["1", "1", "None", "None"]
 
 
 def test_license_notices_within_longer_texts(spark):

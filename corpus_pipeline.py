@@ -31,14 +31,16 @@ def keep_civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, the one with the smallest id.
 
-    Rows that share an id go or stay together, but the same text stays only once. Rows without an id stay.
+    Texts are told apart by id and content, so a text goes only if it is a copy itself, whatever else has its id. The same
+    text stays once, also without an id.
     """
-    found = near_duplicates.near_duplicate_components(docs).groupBy("doc_id").agg(
-        F.count("*").alias("_rows"), F.max(F.col("doc_id") != F.col("component_id")).alias("_extra"))
+    keyed = docs.withColumn("_row", F.struct(F.coalesce("doc_id", F.lit(2 ** 63 - 1)).alias("id"), F.xxhash64("text").alias("version")))
+    found = near_duplicates.near_duplicate_components(keyed, "_row").groupBy("_row").agg(
+        F.count("*").alias("_rows"), F.max(F.col("_row") != F.col("component_id")).alias("_extra"))
     marked = found.where("_extra or _rows > 1").checkpoint()
     repeated = marked.where("not _extra")
-    single = docs.join(marked, "doc_id", "left_anti").select(*docs.columns)
-    return single.union(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"]))
+    single = keyed.join(marked, "_row", "left_anti").select(*docs.columns)
+    return single.union(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -152,12 +152,15 @@ def _pairs_across(members: DataFrame, components: DataFrame, texts: DataFrame) -
                          + F.row_number().over(own.orderBy("uses", "shingle")))
              .where((100 * (F.col("n") - F.col("place") + 1) >= SIMILARITY_PERCENT * F.col("n")) & (F.col("low") < F.col("high")))
              .select("shingle", "id", "component", "n", "place"))
-    one, other = early.alias("x"), early.alias("y")
+    # Two texts whose shared shingle comes after the first seventh of both have too little left in common. So texts of one
+    # template, which begin with shingles of their own, are not compared with each other.
+    one, other = early.where("7 * (n - place + 1) >= 6 * n").alias("x"), early.alias("y")
+    late_in_y = 7 * (F.col("y.n") - F.col("y.place") + 1) < 6 * F.col("y.n")
     left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place")) + 1
     enough = (100 + SIMILARITY_PERCENT) * left >= SIMILARITY_PERCENT * (F.col("x.n") + F.col("y.n"))
-    return (one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id"))
+    return (one.join(other, (F.col("x.shingle") == F.col("y.shingle")) & (late_in_y | (F.col("x.id") < F.col("y.id")))
                      & (F.col("x.component") != F.col("y.component")) & enough)
-            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def near_duplicate_components(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -56,13 +56,13 @@ def url_verdicts(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFr
     decided = (expanded.join(known, "short").where(F.col("digest") == F.col("rule_digest"))
                .groupBy("host", "path").agg(F.max(F.struct(
                    F.length("rule").alias("length"), "host_length", (F.col("verdict") == "block").alias("blocks"),
-                   "rule", "verdict")).alias("found"))
-               .select(F.struct("host", "path").alias("_place"), "found"))
+                   "rule", "verdict")).alias("_found"))
+               .select(F.struct("host", "path").alias("_place"), "_found"))
     place = F.struct(url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     return (pages.drop("url_verdict").withColumn("url_verdict", place)
             .join(decided, F.col("url_verdict") == F.col("_place"), "left")
             .withColumn("url_verdict", F.struct(
                 F.col("url_verdict.host").alias("host"), F.col("url_verdict.path").alias("path"),
-                F.col("found.rule").alias("rule"),
-                F.coalesce("found.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict")))
-            .drop("_place", "found"))
+                F.col("_found.rule").alias("rule"),
+                F.coalesce("_found.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict")))
+            .drop("_place", "_found"))

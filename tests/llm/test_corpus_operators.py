@@ -62,6 +62,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicate_components(documents(spark, [])).count() == 0
 
 
+def test_components_of_the_sample_documents_match_all_pairs(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").orderBy("doc_id")
+    texts = [row.text for row in docs.collect()]
+    numbered = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_components(numbered).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == dict(enumerate(brute_components(texts)))
+
+
+def test_texts_of_one_template_are_not_all_compared(spark):
+    # Pages that differ in a fifth of their words are too different to be linked, though they share hundreds of shingles.
+    texts = [f"{prose(9, 200)} {prose(1000 + page, 50)}" for page in range(60)]
+    rows = spark.createDataFrame([(at, text) for at, text in enumerate(texts)], "id long, text string")
+    members = spark.createDataFrame([(1, (at,)) for at in range(60)], "bucket long, member struct<id: long>")
+    alone = spark.createDataFrame([], "node long, component long")
+    assert near_duplicates._pairs_across(members, alone, rows).count() == 0
+
+
 def test_benchmark_hits_match_brute_force(spark, monkeypatch):
     items = [(1, prose(1, 30)), (2, prose(2, 4)), (3, None), (3, "..."), (None, prose(5, 12)), (7, prose(1, 30))]
     texts = [*ODD_TEXTS, f"{prose(8, 9)}. {prose(1, 30).upper()}! end", prose(2, 4), f"É{prose(2, 4)}",
@@ -235,14 +252,72 @@ def test_main_text(html, text):
 def test_url_rules(spark):
     urls = {"http://WWW.Example.com/en/1?x": "allow", "http://a.example.com/en/": "block", "http://x.net/fr/#a": "block",
             "http://com": "allow", "no url": "allow", None: "allow"}
-    pages = spark.createDataFrame([(url,) for url in urls] * 2, "url string")
+    pages = spark.createDataFrame([(url, "x") for url in urls] * 2, "url string, found string")
     rules = url_rules.rule_table(spark, [("com", "/", "allow"), ("example.com", "/en/", "block"),
                                          ("www.example.com", "/en/", "allow"), ("net", "/fr/", "block")])
     rows = url_rules.url_verdicts(pages, rules).collect()
     assert len(rows) == 12 and all(row.url_verdict.verdict == urls[row.url] for row in rows)
+    assert {row.found for row in rows} == {"x"}
     assert {row.url_verdict.rule for row in rows} == {"www.example.com/en/", "example.com/en/", "net/fr/", None}
 
 
+def test_verdicts_equal_trying_every_rule(spark):
+    draw = random.Random(6)
+    def host():
+        return ".".join(draw.choices(("a", "b", "c", "ab"), k=draw.randint(1, 4)))
+    def path():
+        return "/" + "/".join(draw.choices(("x", "y", "xy", ""), k=draw.randint(0, 3)))
+    rules = list({(host(), path()): draw.choice(("allow", "block")) for _ in range(40)}.items())
+    urls = [f"http://{host()}{draw.choice((path(), ''))}{draw.choice(('', '?q=/x', '#/x'))}" for _ in range(500)]
+    found = url_rules.url_verdicts(spark.createDataFrame([(url,) for url in urls], "url string"), url_rules.rule_table(
+        spark, [(*place, verdict) for place, verdict in rules])).collect()
+    assert len(found) == len(urls)
+    for row in found:
+        at, to = re.match("http://([^/?#]*)([^?#]*)", row.url).groups()
+        fitting = [(len(name + start), len(name), verdict == "block", name + start, verdict) for (name, start), verdict in rules
+                   if f".{at}".endswith(f".{name}") and to.startswith(start)]
+        expected = max(fitting)[3:] if fitting else (None, "allow")
+        assert (row.url_verdict.host, row.url_verdict.path, row.url_verdict.rule, row.url_verdict.verdict) == (at, to, *expected)
+
+
+def test_notices_equal_comparing_all_lines(spark):
+    draw = random.Random(7)
+    templates = [(f"L{at}", " ".join(draw.choices("abcdef", k=draw.randint(3, 12)))) for at in range(12)]
+    texts = []
+    for _ in range(60):
+        words = [draw.choice(templates)[1].split() for _ in range(draw.randint(1, 3))]
+        for line in words:
+            line[draw.randrange(len(line))] = draw.choice("abcdefg")
+        texts.append("\n".join(" ".join(line).upper() for line in words))
+
+    def pairs(text):
+        words = text.lower().split()
+        return set(zip(words, words[1:]))
+    expected = {}
+    for id, text in enumerate(texts):
+        for number, line in enumerate(text.split("\n"), 1):
+            likeness = [(-2 * len(pairs(line) & pairs(wanted)) / max(1, len(pairs(line)) + len(pairs(wanted))), name)
+                        for name, wanted in templates]
+            if -min(likeness)[0] >= licenses.LEAST_DICE:
+                expected[id, number] = (min(likeness)[1], -min(likeness)[0])
+    found = licenses.license_notices(documents(spark, texts), licenses.template_table(spark, templates)).where("kind = 'line'")
+    assert {(row.doc_id, row.number): (row.license, row.dice) for row in found.collect()} == expected and len(expected) > 20
+
+
+def test_counts_of_words_and_lines_equal_plain_ones():
+    draw = random.Random(9)
+    judge = line_labels._judge(line_labels.fit([]))
+    for _ in range(300):
+        text = "".join(draw.choices(["a", "b ", "é#", " ", "\n", "a b c d e ", "\x0b"], k=draw.randint(0, 40)))
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), text.split("\n")
+        windows = [tuple(words[at:at + 5]) for at in range(len(words) - 4)]
+        twice = {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(5)}
+        again = sum(bool(re.search(r"[^\x20\x09-\x0D]", line)) and line in lines[:at] for at, line in enumerate(lines))
+        failed = len(words) < 10 or 100 * len(twice) > 20 * len(words)
+        found = judge(text)
+        assert found[:5] == (len(words), sum(map(len, words)), text.count("#"), again, len(twice)) and found[7] == failed
+
+
 def test_license_notices(spark):
     texts = [*ODD_TEXTS, f"{prose(1, 30)}\nReleased under the MIT license!\n{prose(2, 9)}", licenses.TEMPLATES[3][1]]
     found = licenses.license_notices(documents(spark, texts + texts[-2:]), licenses.template_table(spark, licenses.TEMPLATES))

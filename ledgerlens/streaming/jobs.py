@@ -189,6 +189,9 @@ def start_scoring(requests: DataFrame, coefficients: DataFrame, model_id: str, o
     return _append(scored, out, checkpoint, "scoring", available_now)
 
 
-def read_appended(spark: SparkSession, out: str) -> DataFrame:
-    """Rows committed by an appending query (the file sink's log hides files of unfinished batches)."""
-    return spark.read.parquet(out)
+def read_appended(spark: SparkSession, out: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows committed by an appending query (the file sink's log hides files of unfinished batches).
+
+    Without a schema there must be at least one row.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(out)

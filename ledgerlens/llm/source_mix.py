@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5  # words of the mix for each word of the documents
 MOST_COPIES = 2
-_KEY_BITS, _BUCKET_BITS = 63, 16
+_KEY_BITS, _BUCKET_BITS = 63, 12  # 4096 ranges of keys: few sums for a group, and few documents in the range that is ordered
 
 Members = tuple[str | None, ...]
 

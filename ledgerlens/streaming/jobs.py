@@ -7,12 +7,14 @@ checkpoint folder, so a stopped job resumes where it left off with no row lost o
   the output exactly-once.
 * Monitoring jobs keep their aggregates in the state store. No watermark is set: late lines must still count in
   their invoice month, and the state is bounded by the calendar (one entry per month, or per month and checked
-  value) rather than by the number of lines. Each trigger writes the complete current result as a new generation
-  folder named by its batch id; readers take the newest complete generation.
+  value) rather than by the number of lines. Each trigger writes only the groups that changed, to a folder named by
+  its batch id; readers take the newest value of every group.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import is_regular, month_key, wall_clock_as_utc
 from ledgerlens.operators import checks, model, prepare
-from ledgerlens.session import path_exists
+from ledgerlens.session import complete_copies, path_exists
 from ledgerlens.sources import workbooks
 
 LINE_SCHEMA = T.StructType([
@@ -58,41 +60,53 @@ def landed(spark: SparkSession, folder: str, schema: T.StructType, files_per_tri
 
 
 # ---------------------------------------------------------------------------------------------------------------
-# Generations of a complete-mode result
+# Results of monitoring jobs, stored as changes
+
+WHOLE_EVERY = 64  # micro-batches from one whole result to the next; readers merge at most this many
+
+
+def _stored(spark: SparkSession, out: str) -> list[str]:
+    """The newest whole result under ``out``, if any, and the changes written after it."""
+    def number(path: str) -> str:
+        return path.rpartition("-")[2].partition(".")[0]
+
+    whole = complete_copies(spark, f"{out}/whole-*")[-1:]
+    return whole + [path for path in complete_copies(spark, f"{out}/changes-*") if not whole or number(path) > number(whole[0])]
 
 
-def _write_generation(df: DataFrame, batch_id: int, out: str) -> None:
-    """Write the complete result of a micro-batch once; a replayed batch finds its complete copy and skips."""
-    spark = df.sparkSession
-    path = f"{out}/batch={batch_id:012d}"
-    if path_exists(spark, f"{path}/_SUCCESS"):
+def _newest(groups: DataFrame) -> DataFrame:
+    return groups.groupBy("key").agg(F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch"))
+
+
+def _write_changes(changed: DataFrame, keys: tuple[str, ...], batch_id: int, out: str) -> None:
+    """Write the groups that a micro-batch changed, and now and then all groups; a replayed batch finds its copy and skips."""
+    spark = changed.sparkSession
+    is_whole = batch_id % WHOLE_EVERY == WHOLE_EVERY - 1
+    path = f"{out}/{'whole' if is_whole else 'changes'}-{batch_id:012d}"
+    if complete_copies(spark, path):
         return
+    groups = changed.select(F.struct(*keys).alias("key"), F.struct(*[c for c in changed.columns if c not in keys]).alias("value"),
+                            F.lit(batch_id).cast("long").alias("batch"))
+    if is_whole and (earlier := _stored(spark, out)):
+        groups = _newest(spark.read.parquet(*earlier).unionByName(groups))
     if path_exists(spark, path):
-        import uuid
-
         path = f"{path}.{uuid.uuid4().hex[:8]}"
-    df.write.parquet(path)
-
-
-def latest_generation(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete result written by a monitoring query."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out}/{name}/_SUCCESS")):
-            done.append(name)
-    if not done:
+    groups.write.parquet(path)
+
+
+def latest_result(spark: SparkSession, out: str) -> DataFrame:
+    """All groups of a monitoring query as they were last written."""
+    stored = _stored(spark, out)
+    if not stored:
         raise FileNotFoundError(f"no complete result under {out}")
-    return spark.read.parquet(f"{out}/{max(done)}")
+    return _newest(spark.read.parquet(*stored)).select("key.*", "value.*")
 
 
-def _complete_query(aggregated: DataFrame, out: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
-    writer = (aggregated.writeStream.outputMode("complete").queryName(name)
+def _monitoring_query(aggregated: DataFrame, keys: tuple[str, ...], out: str, checkpoint: str, name: str,
+                      available_now: bool) -> StreamingQuery:
+    writer = (aggregated.writeStream.outputMode("update").queryName(name)
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: _write_generation(df, batch_id, out)))
+              .foreachBatch(lambda df, batch_id: _write_changes(df, keys, batch_id, out)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -113,7 +127,7 @@ def late_arrival_counts(lines: DataFrame, lateness_hours: float = 24.0) -> DataF
 
 def start_late_arrival_report(lines: DataFrame, out: str, checkpoint: str,
                               available_now: bool = False) -> StreamingQuery:
-    return _complete_query(late_arrival_counts(lines), out, checkpoint, "late_arrival_report", available_now)
+    return _monitoring_query(late_arrival_counts(lines), ("year_month",), out, checkpoint, "late_arrival_report", available_now)
 
 
 def monthly_null_counts(lines: DataFrame) -> DataFrame:
@@ -129,13 +143,13 @@ def null_rate_verdicts(counts: DataFrame, limit: float = 0.05) -> DataFrame:
 
 
 def start_monthly_null_rate(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    return _complete_query(monthly_null_counts(lines), out, checkpoint, "monthly_null_rate", available_now)
+    return _monitoring_query(monthly_null_counts(lines), ("year_month",), out, checkpoint, "monthly_null_rate", available_now)
 
 
 def start_quality_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Keep the counted check projection of everything landed (see ``checks.check_counts``) in streaming state."""
     counts = checks.check_counts(checks.check_projection(lines))
-    return _complete_query(counts, out, checkpoint, "quality_counts", available_now)
+    return _monitoring_query(counts, tuple(checks.CHECK_COLUMNS), out, checkpoint, "quality_counts", available_now)
 
 
 def quality_report(counts: DataFrame) -> DataFrame:

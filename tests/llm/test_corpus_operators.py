@@ -368,3 +368,28 @@ def test_parts_of_a_conversation_begin_with_context(spark, monkeypatch):
     start = next(row for row in bob if row.part == 1)
     assert re.findall(r"say \d+", start.text)[:5] == ["say 60", "say 61", "say 62", "say 63", "say 64"]
     assert start.text[start.trained[0].start:start.trained[0].end] == "say 64"
+
+
+def test_many_messages_in_one_turn_are_split(spark, monkeypatch):
+    # An invented conversation in which 700 messages have the same number, and some of them repeat.
+    rows = [(1, 5, f"user {n % 2}", f"say {n}") for n in range(700)] * 2 + [(1, 4, "system", "Be kind.")]
+    said = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    monkeypatch.setattr(dialogues, "ROWS_PER_PART", 100)
+    one = dialogues.participant_views(said).where("speaker = 'user 1'").orderBy("piece").collect()
+    assert len(one) == 8 and max(row.n_turns for row in one) < 110 and sum(row.n_turns for row in one) == 701
+    trained = [row.text[s.start:s.end] for row in one for s in row.trained]
+    assert sorted(trained) == sorted(f"say {n}" for n in range(1, 700, 2))
+    whole = dialogues.participant_views(said, whole=True).collect()
+    assert [(row.n_turns, len(row.trained)) for row in whole] == [(701, 350)] * 2
+
+
+def test_no_messages_no_views(spark):
+    said = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    assert dialogues.participant_views(said).count() == 0
+
+
+def test_very_long_message(spark):
+    text = "long " * 300_000
+    said = spark.createDataFrame([(1, 0, "ann", text)], "conv_id long, turn long, role string, text string")
+    view = dialogues.participant_views(said).first()
+    assert view.text[view.trained[0].start:view.trained[0].end] == text

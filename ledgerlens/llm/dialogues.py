@@ -69,7 +69,8 @@ def _pieces(messages: DataFrame) -> DataFrame:
     later = counts.withColumn("piece", F.floor(before / ROWS_PER_PART)).where("piece > 0").select(
         "piece", *[F.col(name).alias(f"_{name}") for name in place])
     return (said.join(later, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in place], "left")
-            .groupBy("conversation", "part", F.coalesce("piece", F.lit(0)).alias("piece")).agg(_sorted_messages().alias("messages")))
+            .groupBy("conversation", "part", F.coalesce("piece", F.lit(0)).alias("piece"))
+            .agg(_sorted_messages().alias("messages")))
 
 
 def _in_one(messages: DataFrame) -> DataFrame:
@@ -96,9 +97,10 @@ def _contexts(pieces: DataFrame) -> DataFrame:
     nothing = F.slice("latest", 1, 0)
     return (needs.join(heads, F.col("_conversation").eqNullSafe(F.col("conversation")) & (F.col("source.part") == F.col("part"))
                        & (F.col("source.piece") == F.col("piece")))
-            .groupBy("_conversation", "_part", "_piece").agg(F.array_sort(F.collect_list(F.struct(
-                "source", F.when(F.array_contains("tellers", F.col("source")), F.col("told")).otherwise(nothing).alias("told"),
-                F.when(F.array_contains("recent", F.col("source")), F.col("latest")).otherwise(nothing).alias("latest")))).alias("found"))
+            .withColumn("told", F.when(F.array_contains("tellers", F.col("source")), F.col("told")).otherwise(nothing))
+            .withColumn("latest", F.when(F.array_contains("recent", F.col("source")), F.col("latest")).otherwise(nothing))
+            .groupBy("_conversation", "_part", "_piece")
+            .agg(F.array_sort(F.collect_list(F.struct("source", "told", "latest"))).alias("found"))
             .select("_conversation", "_part", "_piece", F.array_sort(F.array_union(
                 F.flatten("found.told"), _latest(F.flatten("found.latest")))).alias("context")))
 
@@ -125,11 +127,16 @@ def participant_views(messages: DataFrame, conversation: str = "conv_id", turn:
     folder = run_folder(messages.sparkSession, "dialogues")
     (_in_one(said) if whole else _pieces(said)).write.parquet(folder)  # read three times from here on
     pieces = messages.sparkSession.read.parquet(folder)
-    here = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in ("conversation", "part", "piece")]
-    parts = pieces.join(_contexts(pieces), here, "left").withColumn("context", F.coalesce("context", F.slice("messages", 1, 0)))
-    speakers = (messages.select(F.col(conversation).alias("_in"), F.col(role).alias("speaker"))
+    place = ["conversation", "part", "piece"]
+    here = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in place]
+    parts = pieces.join(_contexts(pieces), here, "left").select(
+        *place, "messages", F.coalesce("context", F.slice("messages", 1, 0)).alias("context"))
+    # Speakers meet the places of their pieces first, so that the messages of a conversation stay spread over tasks.
+    speakers = (said.select(F.col("conversation").alias("_in"), F.col("role").alias("speaker"))
                 .where(F.col("speaker") != NARRATOR).distinct())
-    return (parts.join(speakers, F.col("conversation").eqNullSafe(F.col("_in")))
+    views = (pieces.select(*[F.col(name).alias(f"_{name}") for name in place])
+             .join(speakers, F.col("_conversation").eqNullSafe(F.col("_in"))).drop("_in"))
+    return (parts.join(views, here)
             .withColumn("view", _views("context", "messages", "speaker"))
             .select(F.col("conversation").alias(conversation), "speaker", "part", "piece",
                     F.size("messages").alias("n_turns"), "view.text", "view.trained"))

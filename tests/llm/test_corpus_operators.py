@@ -393,3 +393,12 @@ def test_very_long_message(spark):
     said = spark.createDataFrame([(1, 0, "ann", text)], "conv_id long, turn long, role string, text string")
     view = dialogues.participant_views(said).first()
     assert view.text[view.trained[0].start:view.trained[0].end] == text
+
+
+def test_every_template_is_told_from_the_others(spark):
+    texts = [f"Made up for the test.\n{text}\nIt ends here." for _, text in licenses.TEMPLATES]
+    found = licenses.license_notices(documents(spark, texts), licenses.template_table(spark, licenses.TEMPLATES))
+    best = {}
+    for row in found.collect():
+        best[row.doc_id] = max(best.get(row.doc_id, (0, "")), (row.dice, row.license))
+    assert [best[number] for number in range(len(texts))] == [(1.0, name) for name, _ in licenses.TEMPLATES]

@@ -1,33 +1,56 @@
 """Which columns of a table determine another one, such as a stock code its description, and how many rows break the rule.
 
 A rule stays one when columns are added to its determining side, and what is no rule stays none when columns are taken away.
-So small and large sets of columns are counted in turn, and each count settles many sets between them. All sets of a turn
-are counted in one job, over 64-bit codes of the values instead of the values.
+So only the border between the two has to be counted. Where it lies is guessed first, from estimated numbers of distinct
+values; exact counts then confirm the guess, or move the border until every set of columns is settled. Counts work on 64-bit
+codes of the values, all those of a turn in one job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.session import run_folder
 
 MOST_EXCEPTIONS = 0.02  # share of rows that may break a rule
+ITEMS_AT_ONCE = 16  # expressions in one generated method; the JVM does not compile very long ones
+SAMPLED_VALUES = 2 ** 14  # of each set of columns, for estimates that are usually wrong by less than 1% of the rows
 
-Candidate = tuple[frozenset[str], str]
+ColumnSet = frozenset[str]
+Candidate = tuple[ColumnSet, str]
 
 
-def _exceptions(coded: DataFrame, columns: Sequence[str], candidates: Sequence[Candidate], rows: int) -> dict[Candidate, int]:
+def _value(names: ColumnSet, salt: int = 0) -> Column:
+    """One code for a row's values in several columns."""
+    return F.xxhash64(F.lit(salt), *sorted(names))
+
+
+def _for_each(coded: DataFrame, items: Sequence[Column]) -> DataFrame:
+    """One row for each row and item, a struct; `at` is the number of the item."""
+    numbered = [F.struct(F.lit(at).alias("at"), item.alias("item")) for at, item in enumerate(items)]
+    return reduce(DataFrame.union, [coded.select(F.inline(F.array(*numbered[start:start + ITEMS_AT_ONCE])))
+                                    for start in range(0, len(items), ITEMS_AT_ONCE)]).select("at", "item.*")
+
+
+def _distinct_values(coded: DataFrame, columns: Sequence[str], rows: int) -> dict[ColumnSet, int]:
+    """About how many distinct values each set of columns has, from those whose code falls into a fixed share of all codes."""
+    sets = [frozenset(names) for size in range(1, len(columns) + 1) for names in combinations(columns, size)]
+    share = -(-rows // SAMPLED_VALUES)
+    values = _for_each(coded, [F.struct(_value(names).alias("value")) for names in sets]).where(F.pmod("value", F.lit(share)) == 0)
+    counts = dict(values.groupBy("at").agg(F.count_distinct("value")).collect())
+    return {names: share * counts.get(at, 0) for at, names in enumerate(sets)}
+
+
+def _exceptions(coded: DataFrame, candidates: Sequence[Candidate], rows: int) -> dict[Candidate, int]:
     """For each candidate the rows to remove so that equal determining values have equal dependent values."""
-    sets = F.array(*[F.struct(F.lit(at).alias("at"), F.array(*[F.lit(columns.index(name)) for name in sorted(left)]).alias("left"),
-                              F.lit(columns.index(right)).alias("right")) for at, (left, right) in enumerate(candidates)])
-    values = F.transform("left", lambda at: F.col("codes")[at])
     # Two codes for each set of values, as one code of 64 bits could be shared by chance in a very large table.
-    cells = coded.select("codes", F.inline(sets)).select("at", F.xxhash64(F.lit(1), values).alias("left"), F.xxhash64(
-        F.lit(2), values).alias("left2"), F.col("codes")[F.col("right")].alias("right"))
+    cells = _for_each(coded, [F.struct(_value(left, 1).alias("left"), _value(left, 2).alias("left2"), F.col(right).alias("right"))
+                              for left, right in candidates])
     group = ["at", "left", "left2"]
     commonest = (cells.groupBy(*group, "right").agg(F.count(F.lit(1)).alias("n"))
                  .groupBy(*group).agg(F.max("n").alias("kept")))
@@ -35,14 +58,14 @@ def _exceptions(coded: DataFrame, columns: Sequence[str], candidates: Sequence[C
     return {candidate: rows - kept[at] for at, candidate in enumerate(candidates)}
 
 
-def _open_sets(columns: Sequence[str], sizes: Iterable[int], found: dict[Candidate, int], most: float) -> list[Candidate]:
-    """Candidates of the given sizes that no earlier count settles."""
-    def settled(left: frozenset[str], right: str) -> bool:
-        return any(right == other and (known <= left if count <= most else left <= known)
-                   for (known, other), count in found.items())
+def _border(likely: dict[Candidate, bool], columns: Sequence[str]) -> list[Candidate]:
+    """The smallest likely rules and the largest unlikely ones; if the guess is right, they settle all others."""
+    def beyond(left: ColumnSet, right: str) -> bool:
+        holds = likely[left, right]
+        nearer = [left - {name} for name in left] if holds else [left | {name} for name in columns if name != right and name not in left]
+        return any(likely.get((other, right)) == holds for other in nearer)
 
-    return [(frozenset(left), right) for right in columns for size in sorted(set(sizes))
-            for left in combinations([name for name in columns if name != right], size) if size and not settled(frozenset(left), right)]
+    return [candidate for candidate in likely if not beyond(*candidate)]
 
 
 def column_rules(table: DataFrame, columns: Sequence[str], most_exceptions: float = MOST_EXCEPTIONS) -> DataFrame:
@@ -53,15 +76,22 @@ def column_rules(table: DataFrame, columns: Sequence[str], most_exceptions: floa
     """
     spark = table.sparkSession
     folder = run_folder(spark, "column-codes")
-    codes = table.select(F.array(*[F.xxhash64(F.col(name).isNull(), name) for name in columns]).alias("codes"))
-    # Each turn makes about a hundred rows of one, so even a table of few files is dealt to all tasks first.
+    codes = table.select(*[F.xxhash64(F.col(name).isNull(), name).alias(name) for name in columns])
+    # Each turn makes dozens of rows of one, so even a table of few files is dealt to all tasks first.
     codes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(folder)
     coded = spark.read.parquet(folder)
     rows = coded.count()
-    most, found, others = most_exceptions * rows, {}, len(columns) - 1
-    for size in range(others // 2 + 1) if rows else ():
-        if candidates := _open_sets(columns, (size, others - size), found, most):
-            found |= _exceptions(coded, columns, candidates, rows)
+    most, found, likely = most_exceptions * rows, {}, {}
+    if rows:
+        distinct = _distinct_values(coded, columns, rows)
+        # Every further dependent value of a determining one is an exception, and most of them are single rows.
+        likely = {(left, right): distinct[left | {right}] - distinct[left] <= most
+                  for left in distinct for right in columns if right not in left}
+    while likely:
+        counted = _exceptions(coded, _border(likely, columns), rows)
+        found |= counted
+        likely = {(left, right): guess for (left, right), guess in likely.items() if not any(
+            right == other and (known <= left if count <= most else left <= known) for (known, other), count in counted.items())}
     rules = {candidate: count for candidate, count in found.items() if count <= most}
     minimal = [(",".join(sorted(left)), right, count, count / rows) for (left, right), count in rules.items()
                if not any(other == right and known < left for known, other in rules)]

@@ -79,7 +79,7 @@ def plain_rules(rows: list[tuple], names: list[str], most: float) -> dict:
     return {(",".join(sorted(names[at] for at in left)), names[right]): count for (left, right), count in found.items()}
 
 
-def test_rules_equal_trying_every_set(spark):
+def test_rules_equal_trying_every_set(spark, monkeypatch):
     draw, names = random.Random(3), ["b", "a", "d", "c", "e"]
     for spread in (3, 6):
         rows = []
@@ -92,6 +92,10 @@ def test_rules_equal_trying_every_set(spark):
         plain = [tuple("NaN" if value != value else value for value in row) for row in rows]
         assert {(row.determinants, row.dependent): row.exceptions for row in found} == plain_rules(plain, names, 0.05)
     assert rules.column_rules(table.limit(0), names).count() == 0
+    # A wrong guess costs more counts but changes nothing.
+    estimate = rules._distinct_values
+    monkeypatch.setattr(rules, "_distinct_values", lambda *table: {names: -count for names, count in estimate(*table).items()})
+    assert sorted(rules.column_rules(table, names, 0.05).collect()) == sorted(found)
 
 
 def edit_distance(one: str, other: str) -> int:

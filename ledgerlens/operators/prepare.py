@@ -1,7 +1,7 @@
 """Normalisation and segmentation of transaction lines.
 
-Everything here is a narrow transformation (no shuffle), so it pipelines into the scan and the filters reach the
-Parquet reader where Spark can push them.
+Everything but `deduplicated` is a narrow transformation (no shuffle), so it pipelines into the scan and the filters reach
+the Parquet reader where Spark can push them.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_cancelled, is_missing_number, is_regular, month_key, utc_wall_clock, wall_clock_as_utc
+from ledgerlens.operators.codes import repeated, split_by_codes
 
 # Position of a line in its export: file, sheet and spreadsheet row. Copies share it.
 POSITION = ["source_file", "source_sheet", "row_number"]
@@ -92,15 +93,23 @@ def deduplicated(lines: DataFrame) -> DataFrame:
     """Lines without copies of one spreadsheet row and without sales that stand on several sheets of a file.
 
     Of each sale the sheet with most lines keeps them all, the first sheet by name among equals; nulls equal nulls. So a
-    line that an invoice repeats on one sheet stays repeated. Only sales found on several sheets are joined back.
+    line that an invoice repeats on one sheet stays repeated. Copies of a spreadsheet row are alike in all columns, so only
+    sales that a file holds more than once are compared; all other lines pass without a shuffle.
     """
+    sale_in_file = F.xxhash64("source_file", *SALE)
+    twice = repeated(lines.select(sale_in_file.alias("code")))
+    single, several = split_by_codes(lines, sale_in_file, twice)
+    return single.unionByName(_one_sheet_each(several))
+
+
+def _one_sheet_each(lines: DataFrame) -> DataFrame:
     once = lines.dropDuplicates(POSITION)
     per_sheet = once.groupBy("source_file", "source_sheet", *SALE).agg(F.count(F.lit(1)).alias("n"))
-    repeated = (per_sheet.groupBy("source_file", *SALE)
-                .agg(F.count(F.lit(1)).alias("sheets"),
-                     F.min_by("source_sheet", F.struct(-F.col("n"), "source_sheet")).alias("keeper"))
-                .where("sheets > 1").drop("sheets"))
-    line, sale = once.alias("line"), repeated.alias("sale")
+    on_several = (per_sheet.groupBy("source_file", *SALE)
+                  .agg(F.count(F.lit(1)).alias("sheets"),
+                       F.min_by("source_sheet", F.struct(-F.col("n"), "source_sheet")).alias("keeper"))
+                  .where("sheets > 1").drop("sheets"))
+    line, sale = once.alias("line"), on_several.alias("sale")
     same = F.col("line.source_file") == F.col("sale.source_file")
     for name in SALE:
         same &= F.col(f"line.{name}").eqNullSafe(F.col(f"sale.{name}"))

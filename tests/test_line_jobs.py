@@ -9,7 +9,9 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from ledgerlens.operators import demand_changes, differences, returns, rules, spelling
+from pyspark.sql import functions as F
+
+from ledgerlens.operators import codes, demand_changes, differences, prepare, returns, rules, spelling
 
 LINES = ("source_file string, source_sheet string, row_number long, invoice string, stock_code string, quantity long, "
          "invoice_date timestamp_ntz, customer_id string")
@@ -173,3 +175,26 @@ def test_version_differences_equal_counting(spark):
             key: (before[key], after[key]) for key in before | after if before[key] != after[key]}
         assert len(found) == len({tuple(map(str, row[:3])) for row in found})
     assert differences.row_differences(old, old.repartition(5), old.columns).count() == 0
+
+
+def test_single_sales_are_not_shuffled(spark):
+    """Only repeated sales are compared, and the result equals counting every sale on every sheet."""
+    draw, rows = random.Random(4), []
+    for at in range(3000):
+        rows.append((draw.choice("fg"), draw.choice(["Year 2009-2010", "Year 2010-2011"]), at, None if at % 50 == 0 else str(at if at % 10 else at % 70),
+                     "x", None, 1, None, math.nan if at % 20 == 0 else 1.0, None, "UK"))
+    rows += rows[::90]
+    kind = ("source_file string, source_sheet string, row_number long, invoice string, stock_code string, description string, "
+            "quantity long, invoice_date timestamp_ntz, price double, customer_id string, country string")
+    table = spark.createDataFrame(rows, kind)
+    sheets = defaultdict(Counter)
+    single = {row[:3]: (row[0], *map(str, row[3:])) for row in rows}
+    for place, sale in single.items():
+        sheets[sale][place[1]] += 1
+    kept = sorted(place for place, sale in single.items() if place[1] == min(sheets[sale], key=lambda name: (-sheets[sale][name], name)))
+    assert sorted(tuple(row[:3]) for row in prepare.deduplicated(table).collect()) == kept
+    sale = F.xxhash64("source_file", *prepare.SALE)
+    passed, compared = codes.split_by_codes(table, sale, codes.repeated(table.select(sale.alias("code"))))
+    often = Counter((row[0], *map(str, row[3:])) for row in rows)
+    assert passed.count() + compared.count() == len(rows)
+    assert sum(count for count in often.values() if count > 1) <= compared.count() < len(rows) / 3

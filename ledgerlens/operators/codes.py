@@ -18,8 +18,8 @@ def repeated(codes: DataFrame) -> DataFrame:
     return codes.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
 
 
-def _word(code: Column) -> Column:
-    return F.pmod(code, F.lit(WORDS))
+def _word(code: Column, words: int) -> Column:
+    return F.pmod(code, F.lit(words))
 
 
 def _bit(code: Column) -> Column:
@@ -27,9 +27,9 @@ def _bit(code: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftrightunsigned(code, 58).cast("int"))
 
 
-def split_by_codes(rows: DataFrame, code: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_codes(rows: DataFrame, code: Column, wanted: DataFrame, words: int = WORDS) -> tuple[DataFrame, DataFrame]:
     """`rows` whose `code` is surely not among the codes of `wanted`, and all others."""
-    marks = wanted.groupBy(_word(F.col("code")).alias("_word")).agg(F.bit_or(_bit(F.col("code"))).alias("_bits"))
-    looked_up = rows.withColumn("_code", code).join(F.broadcast(marks), _word(F.col("_code")) == F.col("_word"), "left")
+    marks = wanted.groupBy(_word(F.col("code"), words).alias("_word")).agg(F.bit_or(_bit(F.col("code"))).alias("_bits"))
+    looked_up = rows.withColumn("_code", code).join(F.broadcast(marks), _word(F.col("_code"), words) == F.col("_word"), "left")
     marked = F.coalesce(F.col("_bits").bitwiseAND(_bit(F.col("_code"))) != 0, F.lit(False))
     return looked_up.where(~marked).select(*rows.columns), looked_up.where(marked).select(*rows.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_cancelled
+from ledgerlens.operators.codes import split_by_codes
 from ledgerlens.operators.history import customer_number
 from ledgerlens.operators.prepare import POSITION
 from ledgerlens.session import run_folder
@@ -97,6 +98,12 @@ def _clipped(lines: DataFrame, stretches: DataFrame, day: str) -> DataFrame:
         F.col("line.line").alias("item"), begin.alias("begin"), end.alias("end"))
 
 
+def _of_returned_products(moves: DataFrame) -> DataFrame:
+    """Movements of customers and products with a return, and a few others, which then match nothing."""
+    product = F.xxhash64(*PRODUCT)
+    return split_by_codes(moves, product, moves.where("returned").select(product.alias("code")))[1]
+
+
 def match_returns(lines: DataFrame) -> DataFrame:
     """One row per return and sale that share units, and one with null sale columns for a return's units without a sale.
 
@@ -110,9 +117,8 @@ def match_returns(lines: DataFrame) -> DataFrame:
     moves = spark.read.parquet(folder)
     known = F.col("customer").isNotNull() & F.col("day").isNotNull()
     # Few products come back, so most sales end here.
-    returned = moves.where(known & F.col("returned")).select(*PRODUCT).distinct()
     placed_folder = run_folder(spark, "unit-axis")
-    _on_the_unit_axis(moves.where(known).join(returned, PRODUCT, "left_semi")).write.parquet(placed_folder)
+    _on_the_unit_axis(_of_returned_products(moves.where(known))).write.parquet(placed_folder)
     placed = spark.read.parquet(placed_folder)
     sales, returns = placed.where("not returned"), placed.where("returned")
 
@@ -139,6 +145,9 @@ def net_of_returns(lines: DataFrame, matches: DataFrame) -> DataFrame:
     """Lines with each sale's quantity lowered by its ``returned_units``, which are 0 for lines that nobody sent back."""
     came_back = matches.where("sale_row is not null").groupBy(
         *[F.col(name).alias(f"_{own}") for name, own in zip(MATCH_COLUMNS[3:6], POSITION)]).agg(F.sum("units").alias("_units"))
-    joined = lines.join(came_back, [lines[name] == came_back[f"_{name}"] for name in POSITION], "left")
-    units = F.coalesce("_units", F.lit(0))
-    return joined.withColumn("quantity", F.col("quantity") - units).select(*lines.columns, units.alias("returned_units"))
+    kept, touched = split_by_codes(lines, F.xxhash64(*POSITION), came_back.select(
+        F.xxhash64(*[f"_{name}" for name in POSITION]).alias("code")))
+    joined = touched.join(came_back, [touched[name] == came_back[f"_{name}"] for name in POSITION], "left")
+    units = F.coalesce("_units", F.lit(0).cast("bigint"))
+    lowered = joined.withColumn("quantity", F.col("quantity") - units).select(*lines.columns, units.alias("returned_units"))
+    return kept.withColumn("returned_units", F.lit(0).cast("bigint")).unionByName(lowered)

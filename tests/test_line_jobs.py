@@ -198,3 +198,10 @@ def test_single_sales_are_not_shuffled(spark):
     often = Counter((row[0], *map(str, row[3:])) for row in rows)
     assert passed.count() + compared.count() == len(rows)
     assert sum(count for count in often.values() if count > 1) <= compared.count() < len(rows) / 3
+
+
+def test_sales_of_kept_products_are_not_compared(spark):
+    moves = [(str(at % 500), "x", at % 500 == 7) for at in range(2000)]
+    table = spark.createDataFrame(moves, "customer string, stock_code string, returned boolean")
+    found = returns._of_returned_products(table)
+    assert found.where("customer = '7'").count() == 4 and found.count() < 20

@@ -11,13 +11,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHORTEST_RUN = 3
+FIRST, MONTHS = "2009-12", 24
+
+
+def _month(first: str) -> Column:
+    start = F.to_date(F.lit(f"{first}-01"))
+    return (F.year("invoice_date") - F.year(start)) * 12 + F.month("invoice_date") - F.month(start)
+
+
+def sold_in(lines: DataFrame, first: str, months: int) -> DataFrame:
+    """Lines with a positive quantity in `months` calendar months from `first` ('YYYY-MM') on."""
+    return lines.where((F.col("quantity") > 0) & _month(first).between(0, months - 1))
 
 
 def monthly_units(lines: DataFrame, first: str, months: int) -> DataFrame:
     """(stock_code, series): units sold in each of `months` calendar months from `first` ('YYYY-MM') on."""
-    start = F.to_date(F.lit(f"{first}-01"))
-    month = ((F.year("invoice_date") - F.year(start)) * 12 + F.month("invoice_date") - F.month(start)).alias("month")
-    sold = lines.where(F.col("quantity") > 0).select("stock_code", month, "quantity").where(F.col("month").between(0, months - 1))
+    sold = sold_in(lines, first, months).select("stock_code", _month(first).alias("month"), "quantity")
     # At most one row per product and month, so the list is as short as the series.
     units = sold.groupBy("stock_code", "month").agg(F.sum("quantity").alias("units")).groupBy("stock_code").agg(
         F.map_from_entries(F.collect_list(F.struct("month", "units"))).alias("units"))
@@ -71,7 +80,7 @@ def best_cuts(series: DataFrame, shortest: int = SHORTEST_RUN) -> DataFrame:
     return staged.select(*series.columns, best[length].alias("best"))
 
 
-def demand_changes(lines: DataFrame, first: str = "2009-12", months: int = 24, shortest: int = SHORTEST_RUN) -> DataFrame:
+def demand_changes(lines: DataFrame, first: str = FIRST, months: int = MONTHS, shortest: int = SHORTEST_RUN) -> DataFrame:
     """(stock_code, changes, change_months, cost) for every product sold in the given months."""
     found = best_cuts(monthly_units(lines, first, months), shortest)
     name = F.transform(F.slice("best.starts", F.lit(2), F.col("best.cuts")), lambda at: F.date_format(

@@ -40,7 +40,9 @@ def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_demand_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, the months from which on it sold at a lasting new level, over the 24 full months of the log."""
-    return demand_changes.demand_changes(prepare.regular(deduplicated_lines(spark, folder)))
+    # Copies of a sale are alike, so what is not sold here need not be compared.
+    sold = demand_changes.sold_in(prepare.regular(invoice_lines(spark, folder)), demand_changes.FIRST, demand_changes.MONTHS)
+    return demand_changes.demand_changes(prepare.deduplicated(sold))
 
 
 def returning_customers(spark: SparkSession, folder: str) -> DataFrame:

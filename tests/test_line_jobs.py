@@ -205,3 +205,10 @@ def test_sales_of_kept_products_are_not_compared(spark):
     table = spark.createDataFrame(moves, "customer string, stock_code string, returned boolean")
     found = returns._of_returned_products(table)
     assert found.where("customer = '7'").count() == 4 and found.count() < 20
+
+
+def test_only_sales_of_the_period_count(spark):
+    """What is left out before copies are removed is what the monthly sums leave out."""
+    dates = [None, dt.datetime(2009, 12, 31), dt.datetime(2010, 1, 1), dt.datetime(2010, 3, 31, 23), dt.datetime(2010, 4, 1)]
+    lines = spark.createDataFrame([(quantity, at) for quantity in (-1, 0, None, 2) for at in dates], "quantity long, invoice_date timestamp_ntz")
+    assert sorted(demand_changes.sold_in(lines, "2010-01", 3).collect()) == [(2, dates[2]), (2, dates[3])]

@@ -271,9 +271,13 @@ def net_demand_training(spark: SparkSession, folder: str, min_rows: int = 1000)
     """
     root = open_store(spark, folder)
     once, net = run_folder(spark, "single-lines"), run_folder(spark, "net-lines")
-    prepare.deduplicated(invoice_lines(spark, folder)).write.parquet(once)
+    prepare.deduplicated(invoice_lines(spark, folder)).drop("description", "received_at").write.parquet(once)
     lines = spark.read.parquet(once)
-    returns.net_of_returns(prepare.regular(lines), returns.match_returns(lines)).write.parquet(net)
+    sales = prepare.regular(lines).select(*prepare.POSITION, "invoice", "price", "country", "quantity")
+    # The matches are read for the marks and for the units.
+    matched = run_folder(spark, "matched-returns")
+    returns.match_returns(lines).write.parquet(matched)
+    returns.net_of_returns(sales, spark.read.parquet(matched)).write.parquet(net)
     sold = spark.read.parquet(net)
     sent_back = (F.col("returned_units") > 0) & (F.col("quantity") == 0)
     counts = sold.agg(F.coalesce(F.sum("returned_units"), F.lit(0)), F.count_if(sent_back)).first()

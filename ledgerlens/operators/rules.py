@@ -1,17 +1,21 @@
 """Which columns of a table determine another one, such as a stock code its description, and how many rows break the rule.
 
-A rule stays one when columns are added to its determining side, and what is no rule stays none when columns are taken away.
-So only the border between the two has to be counted. Where it lies is guessed first, from estimated numbers of distinct
-values; exact counts then confirm the guess, or move the border until every set of columns is settled. Counts work on 64-bit
-codes of the values, all those of a turn in one job.
+Rows that break a rule within parts of a table break it in the whole table too. Where all rows with equal determining values
+lie in the same part, the parts together give the exact number; otherwise they give a number that it cannot fall below, which
+is enough to rule most candidates out. So the rows are laid out by one column after another, and each task counts all open
+candidates on its own rows. What is left has no column that spreads the rows, and is counted one set of columns at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +23,7 @@ from ledgerlens.session import run_folder
 
 MOST_EXCEPTIONS = 0.02  # share of rows that may break a rule
 ITEMS_AT_ONCE = 16  # expressions in one generated method; the JVM does not compile very long ones
-SAMPLED_VALUES = 2 ** 14  # of each set of columns, for estimates that are usually wrong by less than 1% of the rows
+ROWS_AT_ONCE = 2 ** 19  # that a task holds in memory
 
 ColumnSet = frozenset[str]
 Candidate = tuple[ColumnSet, str]
@@ -37,13 +41,81 @@ def _for_each(coded: DataFrame, items: Sequence[Column]) -> DataFrame:
                                     for start in range(0, len(items), ITEMS_AT_ONCE)]).select("at", "item.*")
 
 
-def _distinct_values(coded: DataFrame, columns: Sequence[str], rows: int) -> dict[ColumnSet, int]:
-    """About how many distinct values each set of columns has, from those whose code falls into a fixed share of all codes."""
-    sets = [frozenset(names) for size in range(1, len(columns) + 1) for names in combinations(columns, size)]
-    share = -(-rows // SAMPLED_VALUES)
-    values = _for_each(coded, [F.struct(_value(names).alias("value")) for names in sets]).where(F.pmod("value", F.lit(share)) == 0)
-    counts = dict(values.groupBy("at").agg(F.count_distinct("value")).collect())
-    return {names: share * counts.get(at, 0) for at, names in enumerate(sets)}
+def _distinct_values(coded: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """About how many distinct values each column has."""
+    return coded.agg(*[F.approx_count_distinct(name).alias(name) for name in columns]).first().asDict()
+
+
+def _exceptions_in_part(codes: dict[str, np.ndarray], candidates: Collection[Candidate]) -> Counter[Candidate]:
+    """For each candidate the rows to remove from these, where there are any."""
+    names, found = list(codes), Counter()
+    ids = {name: pd.factorize(values)[0].astype(np.int64) for name, values in codes.items()}
+    sizes = {name: int(values.max()) + 1 for name, values in ids.items()}
+    open_sets = {left for left, _ in candidates}
+    # Sets grow by columns in the given order, so these are all sets on the way to an open one.
+    passed = {frozenset(sorted(left, key=names.index)[:size]) for left in open_sets for size in range(1, len(left) + 1)}
+
+    def extend(left: ColumnSet, rows: np.ndarray, groups: np.ndarray, start: int, dependents: list[str]) -> None:
+        for at in range(start, len(names)):
+            wider = left | {names[at]}
+            if wider not in passed:
+                continue
+            values = pd.factorize(groups * sizes[names[at]] + ids[names[at]][rows])[0]
+            shared = np.bincount(values)[values] > 1  # a row with values of its own breaks no rule, nor with more columns
+            inner_rows, inner = rows[shared], values[shared]
+            if not len(inner):
+                continue
+            broken = []
+            for right in dependents:
+                if right in wider:
+                    continue
+                if (wider, right) in candidates:
+                    cell, cells = pd.factorize(inner * sizes[right] + ids[right][inner_rows])
+                    commonest = np.zeros(int(inner.max()) + 1, np.int64)
+                    np.maximum.at(commonest, cells // sizes[right], np.bincount(cell))
+                    exceptions = len(inner) - int(commonest.sum())
+                    if not exceptions:  # then there are none with more columns either
+                        continue
+                    found[wider, right] += exceptions
+                broken.append(right)
+            if broken:
+                extend(wider, inner_rows, inner, at + 1, broken)
+
+    count = len(next(iter(codes.values())))
+    extend(frozenset(), np.arange(count), np.zeros(count, np.int64), 0, names)
+    return found
+
+
+def _exceptions_in_parts(coded: DataFrame, by: str, whole: bool, columns: Sequence[str], candidates: Sequence[Candidate],
+                         rows: int) -> dict[Candidate, int]:
+    """For each candidate the rows to remove within parts of the table, which never are more than in the whole table.
+
+    Rows with equal values in the column `by` are in the same part if `whole`; else parts have a bounded number of rows.
+    """
+    most, numbers = ROWS_AT_ONCE, {candidate: at for at, candidate in enumerate(candidates)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = Counter(), []
+
+        def count_held() -> None:
+            if held:
+                part = pa.Table.from_batches(held)
+                found.update(_exceptions_in_part({name: part[name].to_numpy() for name in columns}, numbers.keys()))
+                held.clear()
+
+        for batch in batches:
+            if not whole and sum(map(len, held)) + len(batch) > most:
+                count_held()
+            if len(batch):
+                held.append(batch)
+        count_held()
+        yield pa.RecordBatch.from_pydict({"at": pa.array([numbers[candidate] for candidate in found], pa.int64()),
+                                          "exceptions": pa.array(list(found.values()), pa.int64())})
+
+    tasks = max(int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * rows // most)
+    parts = coded.select(*columns).repartition(tasks, *[by] * whole).mapInArrow(count, "at bigint, exceptions bigint")
+    sums = dict(parts.groupBy("at").agg(F.sum("exceptions")).collect())
+    return {candidate: sums.get(at, 0) for candidate, at in numbers.items()}
 
 
 def _exceptions(coded: DataFrame, candidates: Sequence[Candidate], rows: int) -> dict[Candidate, int]:
@@ -58,16 +130,6 @@ def _exceptions(coded: DataFrame, candidates: Sequence[Candidate], rows: int) ->
     return {candidate: rows - kept[at] for at, candidate in enumerate(candidates)}
 
 
-def _border(likely: dict[Candidate, bool], columns: Sequence[str]) -> list[Candidate]:
-    """The smallest likely rules and the largest unlikely ones; if the guess is right, they settle all others."""
-    def beyond(left: ColumnSet, right: str) -> bool:
-        holds = likely[left, right]
-        nearer = [left - {name} for name in left] if holds else [left | {name} for name in columns if name != right and name not in left]
-        return any(likely.get((other, right)) == holds for other in nearer)
-
-    return [candidate for candidate in likely if not beyond(*candidate)]
-
-
 def column_rules(table: DataFrame, columns: Sequence[str], most_exceptions: float = MOST_EXCEPTIONS) -> DataFrame:
     """(determinants, dependent, exceptions, exception_share) of all rules that hold with no smaller set of columns.
 
@@ -76,22 +138,28 @@ def column_rules(table: DataFrame, columns: Sequence[str], most_exceptions: floa
     """
     spark = table.sparkSession
     folder = run_folder(spark, "column-codes")
-    codes = table.select(*[F.xxhash64(F.col(name).isNull(), name).alias(name) for name in columns])
-    # Each turn makes dozens of rows of one, so even a table of few files is dealt to all tasks first.
-    codes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).write.parquet(folder)
+    table.select(*[F.xxhash64(F.col(name).isNull(), name).alias(name) for name in columns]).write.parquet(folder)
     coded = spark.read.parquet(folder)
     rows = coded.count()
-    most, found, likely = most_exceptions * rows, {}, {}
+    most, found, candidates = most_exceptions * rows, {}, []
     if rows:
-        distinct = _distinct_values(coded, columns, rows)
-        # Every further dependent value of a determining one is an exception, and most of them are single rows.
-        likely = {(left, right): distinct[left | {right}] - distinct[left] <= most
-                  for left in distinct for right in columns if right not in left}
-    while likely:
-        counted = _exceptions(coded, _border(likely, columns), rows)
-        found |= counted
-        likely = {(left, right): guess for (left, right), guess in likely.items() if not any(
-            right == other and (known <= left if count <= most else left <= known) for (known, other), count in counted.items())}
+        distinct = _distinct_values(coded, columns)
+        columns = sorted(columns, key=lambda name: (-distinct[name], name))
+        candidates = [(frozenset(left), right) for size in range(1, len(columns)) for left in combinations(columns, size)
+                      for right in columns if right not in left]
+    for by in columns:
+        if not any(by in left for left, _ in candidates):
+            continue
+        whole = coded.groupBy(by).count().agg(F.max("count")).first()[0] <= ROWS_AT_ONCE // 2
+        if whole or by == columns[0]:
+            counted = _exceptions_in_parts(coded, by, whole, columns, candidates, rows)
+            found |= {(left, right): count for (left, right), count in counted.items() if whole and by in left}
+            candidates = [candidate for candidate in candidates if candidate not in found and counted[candidate] <= most]
+    while candidates:
+        fewest = min(len(left) for left, _ in candidates)
+        found |= _exceptions(coded, [candidate for candidate in candidates if len(candidate[0]) == fewest], rows)
+        candidates = [(left, right) for left, right in candidates if len(left) > fewest and not any(
+            right == other and known < left and count <= most for (known, other), count in found.items())]
     rules = {candidate: count for candidate, count in found.items() if count <= most}
     minimal = [(",".join(sorted(left)), right, count, count / rows) for (left, right), count in rules.items()
                if not any(other == right and known < left for known, other in rules)]

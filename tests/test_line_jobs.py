@@ -100,6 +100,28 @@ def test_rules_equal_trying_every_set(spark, monkeypatch):
     assert sorted(rules.column_rules(table, names, 0.05).collect()) == sorted(found)
 
 
+def test_sets_with_a_well_spread_column_are_not_shuffled_one_by_one(spark, monkeypatch):
+    draw, names = random.Random(5), ["order", "item", "name", "land", "size"]
+    rows = []
+    for _ in range(600):
+        order, item = draw.randint(0, 60), draw.randint(0, 20)
+        rows.append((order, item, f"n{item // 2}" if draw.random() > 0.03 else None, "a" if order % 9 else "b", draw.randint(0, 3)))
+    table = spark.createDataFrame(rows, "order int, item int, name string, land string, size int").repartition(3)
+    single, count = [], rules._exceptions
+    monkeypatch.setattr(rules, "_exceptions", lambda coded, candidates, rows: single.extend(candidates) or count(coded, candidates, rows))
+    expected = plain_rules(rows, names, 0.05)
+
+    def found() -> dict:
+        return {(row.determinants, row.dependent): row.exceptions for row in rules.column_rules(table, names, 0.05).collect()}
+
+    assert found() == expected and not single
+    # With little memory for a task, values that are too common to lie in one part are counted by a shuffle of their own.
+    for rows_at_once in (100, 8):
+        monkeypatch.setattr(rules, "ROWS_AT_ONCE", rows_at_once)
+        assert found() == expected
+    assert single
+
+
 def edit_distance(one: str, other: str) -> int:
     costs = list(range(len(other) + 1))
     for at, letter in enumerate(one, 1):

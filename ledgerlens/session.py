@@ -37,12 +37,14 @@ def store_folder(spark: SparkSession, folder: str) -> str:
     return f"{base.rstrip('/')}/ledgerlens/store-{name}"
 
 
-def complete_copies(spark: SparkSession, path: str) -> list[str]:
-    """The complete Parquet folders at ``path`` and at siblings named ``path`` plus a suffix, in order of name."""
+def complete_copies(spark: SparkSession, path: str, since: int = 0) -> list[str]:
+    """The complete Parquet folders at ``path`` and at siblings named ``path`` plus a suffix, in order of name; only those
+    completed at ``since`` (in milliseconds of Unix time) or later."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}{{,.*}}/_SUCCESS")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     parent = path.rpartition("/")[0]
-    return sorted(f"{parent}/{found.getPath().getParent().getName()}" for found in fs.globStatus(pattern) or [])
+    return sorted(f"{parent}/{found.getPath().getParent().getName()}" for found in fs.globStatus(pattern) or []
+                  if found.getModificationTime() >= since)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -4,7 +4,7 @@ Sources are folders that files land in (Parquet with a declared schema); every q
 checkpoint folder, so a stopped job resumes where it left off with no row lost or counted twice.
 
 * Appending jobs (snapshot rows, archive rows, predictions) write through Spark's file sink, whose commit log makes
-  the output exactly-once.
+  the output exactly-once. Deduplicated lines are compared with those appended before, and written in one folder per batch id.
 * Monitoring jobs keep their aggregates in the state store. No watermark is set: late lines must still count in
   their invoice month, and the state is bounded by the calendar (one entry per month, or per month and checked
   value) rather than by the number of lines. Each trigger writes only the groups that changed, to a folder named by
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.functions import is_regular, month_key, wall_clock_as_utc
-from ledgerlens.operators import checks, model, prepare
+from ledgerlens.operators import checks, codes, model, prepare
 from ledgerlens.session import complete_copies, path_exists
 from ledgerlens.sources import workbooks
 
@@ -177,16 +177,40 @@ def start_lines_to_snapshot(lines: DataFrame, out: str, checkpoint: str, availab
                    ("year_month",))
 
 
+def _append_new_lines(landed_lines: DataFrame, batch_id: int, out: str, copies_within: str) -> None:
+    """Write the lines of a micro-batch that were not appended lately, each once; a replayed batch finds its copy and skips."""
+    spark = landed_lines.sparkSession
+    path = f"{out}/lines-{batch_id:012d}"
+    if complete_copies(spark, path):
+        return
+    since = spark.range(1).select(F.unix_millis(F.current_timestamp() - F.expr(f"INTERVAL '{copies_within}'"))).first()[0]
+    code = F.xxhash64(*prepare.POSITION)
+    places = landed_lines.select(*prepare.POSITION)
+    earlier = complete_copies(spark, f"{out}/lines-*", since)
+    appended = spark.read.schema(places.schema).parquet(*earlier) if earlier else places.limit(0)
+    # Few lines land twice, so only those whose code occurs again are compared; all others pass without a shuffle.
+    again = codes.repeated(places.unionByName(appended).select(code.alias("code")))
+    single, several = codes.split_by_codes(landed_lines, code, again)
+    _, known = codes.split_by_codes(appended, code, again)
+    several, known = several.dropDuplicates(prepare.POSITION).alias("several"), known.alias("known")
+    same = [F.col(f"several.{name}").eqNullSafe(F.col(f"known.{name}")) for name in prepare.POSITION]
+    if path_exists(spark, path):
+        path = f"{path}.{uuid.uuid4().hex[:8]}"
+    single.unionByName(several.join(known, same, "left_anti")).write.parquet(path)
+
+
 def start_deduplicated_lines(lines: DataFrame, out: str, checkpoint: str, available_now: bool = False,
                              copies_within: str = "7 days") -> StreamingQuery:
-    """Append landed lines, each spreadsheet row once.
+    """Append landed lines, each spreadsheet row once; read them with ``read_appended``.
 
-    A row is remembered for ``copies_within`` after it was read, by the clock of the stream rather than by a time in the row.
-    So a line is never taken for too late, however old its dates are, and the state holds only the rows read lately.
+    A row is remembered for ``copies_within`` after it was appended, by the clock of the stream rather than by a time in the row.
+    So a line is never taken for too late, however old its dates are. The appended lines themselves are the memory: no other
+    state is kept, and executors hold none of it between micro-batches.
     """
-    read_at = lines.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", copies_within)
-    once = read_at.dropDuplicatesWithinWatermark(prepare.POSITION).drop("_read_at")
-    return _append(once, out, checkpoint, "deduplicated_lines", available_now)
+    writer = (lines.writeStream.queryName("deduplicated_lines").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: _append_new_lines(df, batch_id, out, copies_within)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_archive_ingest(archives: DataFrame, out: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -204,8 +228,9 @@ def start_scoring(requests: DataFrame, coefficients: DataFrame, model_id: str, o
 
 
 def read_appended(spark: SparkSession, out: str, schema: T.StructType | None = None) -> DataFrame:
-    """Rows committed by an appending query (the file sink's log hides files of unfinished batches).
+    """Rows committed by an appending query; files of unfinished batches are hidden.
 
     Without a schema there must be at least one row.
     """
-    return (spark.read.schema(schema) if schema else spark.read).parquet(out)
+    batches = complete_copies(spark, f"{out}/lines-*")
+    return (spark.read.schema(schema) if schema else spark.read).parquet(*batches or [out])

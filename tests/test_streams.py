@@ -44,3 +44,22 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
         jobs._write_changes(groups, ("year_month",), 0, str(tmp_path))
     assert jobs.latest_result(spark, str(tmp_path)).collect() == groups.collect()
     assert len(jobs.complete_copies(spark, f"{tmp_path}/changes-*")) == 1
+
+
+def test_deduplicating_keeps_no_rows_in_state(spark, tmp_path):
+    for _ in range(2):
+        land(spark, f"{tmp_path}/in", [1, 2, None, 2])
+        stream = jobs.landed(spark, f"{tmp_path}/in", jobs.LINE_SCHEMA, files_per_trigger=1)
+        query = jobs.start_deduplicated_lines(stream, f"{tmp_path}/out", f"{tmp_path}/state", available_now=True)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == []
+    # A batch that is run again after a failure adds nothing.
+    jobs._append_new_lines(spark.read.parquet(f"{tmp_path}/in"), 1, f"{tmp_path}/out", "7 days")
+    assert sorted(row.row_number for row in jobs.read_appended(spark, f"{tmp_path}/out").collect()) == [0, 1, 2, 3]
+
+
+def test_lines_without_a_place_are_copies_of_each_other(spark, tmp_path):
+    line = (None, "s", None, "1", "A", None, 1, None, 2.0, None, "EIRE", None)
+    for batch in range(2):
+        jobs._append_new_lines(spark.createDataFrame([line, line], jobs.LINE_SCHEMA), batch, str(tmp_path), "7 days")
+    assert jobs.read_appended(spark, str(tmp_path)).count() == 1

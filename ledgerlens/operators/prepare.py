Version differences: find repeated sales once, not for every read of the version

Symptom: dataset_version_diff read 50.9 million rows for 3.65 million lines, as the version without repeated sales was worked out again for its content id and for its save.
Evidence: each time took four scans of the lines and the same chain of shuffles (130 MB); two of the scans were equal, but a filter for nulls on one side of the join kept Spark from sharing them.
Fix: deduplicated(lines, read_again=True) compares repeated sales right away and stores what is left of them, so later reads only scan the lines; the join is written so that both sides share one scan where they need the same columns.
Effect: at 1 GB of input CPU 2536 -> 2022 s, shuffle 7.69 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.27 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 13419 -> 10725 s, shuffle 63.02 -> 43.19 GB, spill 6.23 -> 6.09 GB, read 26.83 -> 21.30 GB, longest task 74 -> 89 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2089 -> 1836 s, shuffle 6.71 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.33 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_cancelled, is_missing_number, is_regular, month_key, utc_wall_clock, wall_clock_as_utc
 from ledgerlens.operators.codes import repeated, split_by_codes
+from ledgerlens.session import run_folder
 
 # Position of a line in its export: file, sheet and spreadsheet row. Copies share it.
 POSITION = ["source_file", "source_sheet", "row_number"]
@@ -89,17 +90,27 @@ def complete_cases(lines: DataFrame, invoice: str = "invoice", keep: list[str] |
 SALE = ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
 
 
-def deduplicated(lines: DataFrame) -> DataFrame:
+def deduplicated(lines: DataFrame, read_again: bool = False) -> DataFrame:
     """Lines without copies of one spreadsheet row and without sales that stand on several sheets of a file.
 
     Of each sale the sheet with most lines keeps them all, the first sheet by name among equals; nulls equal nulls. So a
     line that an invoice repeats on one sheet stays repeated. Copies of a spreadsheet row are alike in all columns, so only
     sales that a file holds more than once are compared; all other lines pass without a shuffle.
+
+    With `read_again`, which is for results that are read more than once, they are compared right away and what is left of
+    them is stored, so each read only scans the lines.
     """
     sale_in_file = F.xxhash64("source_file", *SALE)
     twice = repeated(lines.select(sale_in_file.alias("code")))
+    if read_again:
+        twice = twice.checkpoint()
     single, several = split_by_codes(lines, sale_in_file, twice)
-    return single.unionByName(_one_sheet_each(several))
+    compared = _one_sheet_each(several)
+    if read_again:
+        stored = run_folder(lines.sparkSession, "compared-sales")
+        compared.write.parquet(stored)
+        compared = lines.sparkSession.read.schema(compared.schema).parquet(stored)
+    return single.unionByName(compared)
 
 
 def _one_sheet_each(lines: DataFrame) -> DataFrame:
@@ -110,8 +121,9 @@ def _one_sheet_each(lines: DataFrame) -> DataFrame:
                        F.min_by("source_sheet", F.struct(-F.col("n"), "source_sheet")).alias("keeper"))
                   .where("sheets > 1").drop("sheets"))
     line, sale = once.alias("line"), on_several.alias("sale")
-    same = F.col("line.source_file") == F.col("sale.source_file")
-    for name in SALE:
+    # Written so that no filter for nulls reaches one side only; both sides then share one scan and shuffle of `once`.
+    same = F.col("line.source_file").isNotNull()
+    for name in ["source_file", *SALE]:
         same &= F.col(f"line.{name}").eqNullSafe(F.col(f"sale.{name}"))
     return line.join(sale, same & (F.col("line.source_sheet") != F.col("sale.keeper")), "left_anti")
 

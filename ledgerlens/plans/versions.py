@@ -157,7 +157,9 @@ def dataset_version_diff(spark: SparkSession, folder: str, old_until: str = "201
     root = open_store(spark, folder)
     lines = invoice_lines(spark, folder)
     stored = []
-    for version in (lines.where(F.col("received_at") < F.lit(old_until).cast("timestamp")), prepare.deduplicated(lines)):
+    # Each version is read for its id and for the save.
+    for version in (lines.where(F.col("received_at") < F.lit(old_until).cast("timestamp")),
+                    prepare.deduplicated(lines.drop("received_at"), read_again=True)):
         rows = prepare.normalize_lines(version).select(*prepare.SNAPSHOT_COLUMNS)
         path, _ = versions.write_once(spark, rows, f"{root}/datasets", versions.fingerprint(rows).collect()[0]["version_id"],
                                       partition_by=["year_month"])

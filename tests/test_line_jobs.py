@@ -220,6 +220,32 @@ def test_single_sales_are_not_shuffled(spark):
     assert sum(count for count in often.values() if count > 1) <= compared.count() < len(rows) / 3
 
 
+def test_repeated_sales_are_read_and_compared_once(spark, tmp_path):
+    sale = ("x", "name", 1, dt.datetime(2011, 1, 1), 1.0, None, "UK")
+    rows = [(file, sheet, at, str(at % 40) if at % 7 else None, *sale) for file in ("f", None)
+            for sheet in ("Year 2009-2010", "Year 2010-2011") for at in range(60)]
+    kind = ("source_file string, source_sheet string, row_number long, invoice string, stock_code string, description string, "
+            "quantity long, invoice_date timestamp_ntz, price double, customer_id string, country string")
+    spark.createDataFrame(rows + rows[::9], kind).write.parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+
+    def scans(table) -> int:
+        return table._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else the plan shows what is shared only after it ran
+    try:
+        once, stored = prepare.deduplicated(lines), prepare.deduplicated(lines, read_again=True)
+        assert (scans(once), scans(stored)) == (3, 2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    # Lines of no file are not known to be in the same one, so only copies of a spreadsheet row go.
+    kept = {row[:3] for row in rows if row[0] is None or row[1] == "Year 2009-2010"}
+    for table in (once, stored, stored):
+        found = [tuple(row[:3]) for row in table.collect()]
+        assert len(found) == len(kept) and set(found) == kept
+
+
 def test_sales_of_kept_products_are_not_compared(spark):
     moves = [(str(at % 500), "x", at % 500 == 7) for at in range(2000)]
     table = spark.createDataFrame(moves, "customer string, stock_code string, returned boolean")

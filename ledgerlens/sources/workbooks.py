Workbook scan: read sheets without building a tree of their cells

Symptom: workbook_scan spent nearly all its time in Python, 957 to 1485 CPU seconds a GB of archives over two runs.
Evidence: a profile showed a tree element for every cell and text, two events for each and many small joins of texts; time per row hardly changed in a sheet 16 times as long, so growth was not the cause.
Fix: the XML parser hands tags and texts straight to a small reader that keeps the cells of a few rows; no elements or events are built.
Effect: at 1 GB of input CPU 655 -> 423 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 53 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3021 -> 2135 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 138 -> 85 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 656 -> 423 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 49 -> 31 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -6,7 +6,7 @@ executors; everything before and after them is plain DataFrame work:
 * :func:`extract_members` takes, from every archive row, the first member whose name ends in a suffix (case
   sensitive) and returns its bytes. An archive without one fails the job.
 * :func:`read_workbooks` pairs every archive with every wanted sheet, spreads the (archive, sheet) pairs over tasks
-  by a repartition, and streams each sheet's XML with ``iterparse``, emitting Arrow batches of bounded size. A sheet
+  by a repartition, and streams each sheet's XML without building its tree, emitting Arrow batches of bounded size. A sheet
   is one compressed stream and cannot be split, so parallelism comes from files and sheets, and memory per task is
   one archive plus one batch of rows, however long the sheet is.
 
@@ -20,7 +20,7 @@ import io
 import math
 import zipfile
 from collections.abc import Iterator, Sequence
-from xml.etree.ElementTree import iterparse
+from xml.etree.ElementTree import XMLParser, iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,10 +56,12 @@ _ARROW_ROWS = pa.schema([
     ("customer_id", pa.string()), ("country", pa.string()),
 ])
 BATCH_ROWS = 8192
+XML_BYTES = 65536  # read at once from a sheet
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+_ROW, _CELL, _VALUE, _INLINE, _TEXT = (f"{_MAIN}{name}" for name in ("row", "c", "v", "is", "t"))
 _DAY_ZERO_SECONDS = -2209161600  # 1899-12-30T00:00:00 as Unix seconds
 
 
@@ -126,26 +128,51 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _column_letters(ref: str) -> str:
-    return "".join(ch for ch in ref if ch.isalpha())
-
-
-def _cell_value(cell, shared: list[str]):
+def _cell_value(kind: str | None, text: str | None, shared: list[str]):
     """A cell's value: str for text cells, float for numbers, bool for booleans, None when empty."""
-    kind = cell.get("t")
-    if kind == "inlineStr":
-        node = cell.find(f"{_MAIN}is")
-        return None if node is None else "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
-    v = cell.find(f"{_MAIN}v")
-    if v is None or v.text is None:
-        return None
+    if kind == "inlineStr" or text is None:
+        return text
     if kind == "s":
-        return shared[int(v.text)]
+        return shared[int(text)]
     if kind in ("str", "e"):
-        return v.text
+        return text
     if kind == "b":
-        return v.text == "1"
-    return float(v.text)
+        return text == "1"
+    return float(text)
+
+
+class _SheetReader:
+    """Target of an XML parser that keeps each row's cells, as (column letters, value), until they are taken from `rows`."""
+
+    def __init__(self, shared: list[str]):
+        self.shared, self.rows = shared, []
+        self.number, self.cells = 0, []
+        self.column, self.kind, self.text = "", None, None
+        self.reading = False  # whether text belongs to the cell's value
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        if tag == _CELL:
+            self.column, self.kind, self.text = attributes["r"].rstrip("0123456789"), attributes.get("t"), None
+        elif tag == _VALUE:
+            self.reading = self.kind != "inlineStr"
+        elif tag == _TEXT:
+            self.reading = self.kind == "inlineStr"
+        elif tag == _INLINE:
+            if self.kind == "inlineStr":
+                self.text = ""
+        elif tag == _ROW:
+            self.number, self.cells = int(attributes["r"]), []
+
+    def data(self, text: str) -> None:
+        if self.reading:
+            self.text = text if self.text is None else self.text + text
+
+    def end(self, tag: str) -> None:
+        self.reading = False
+        if tag == _CELL:
+            self.cells.append((self.column, _cell_value(self.kind, self.text, self.shared)))
+        elif tag == _ROW:
+            self.rows.append((self.number, self.cells))
 
 
 def _as_text(value) -> str | None:
@@ -194,23 +221,18 @@ def sheet_rows(book: zipfile.ZipFile, member: str, shared: list[str]) -> Iterato
     """(row number, {column: value}) for every row after the header, streamed from the sheet's XML."""
     columns: dict[str, str] = {}
     headers = dict(HEADERS)
-    parents = []
-    for event, el in iterparse(book.open(member), events=("start", "end")):
-        if event == "start":
-            if el.tag == f"{_MAIN}sheetData":
-                parents.append(el)
-            continue
-        if el.tag != f"{_MAIN}row":
-            continue
-        number = int(el.get("r"))
-        values = {_column_letters(c.get("r")): _cell_value(c, shared) for c in el.iter(f"{_MAIN}c")}
-        # Drop parsed rows from the tree so memory stays bounded on long sheets.
-        for parent in parents:
-            parent.clear()
-        if number == 1:
-            columns = {letter: headers[v] for letter, v in values.items() if isinstance(v, str) and v in headers}
-            continue
-        yield number, {columns[k]: v for k, v in values.items() if k in columns}
+    reader = _SheetReader(shared)
+    parser = XMLParser(target=reader)
+    with book.open(member) as xml:
+        while part := xml.read(XML_BYTES):
+            parser.feed(part)
+            for number, cells in reader.rows:
+                if number == 1:
+                    columns = {letters: headers[v] for letters, v in cells if isinstance(v, str) and v in headers}
+                else:
+                    yield number, {columns[letters]: v for letters, v in cells if letters in columns}
+            reader.rows.clear()
+    parser.close()
 
 
 def _decode_archive(path: str, archive: bytes, sheets: Sequence[str], suffix: str) -> Iterator[pa.RecordBatch]:

@@ -144,3 +144,28 @@ def test_first_of_equal_member_names_and_strict_cells():
     for name, value in (("quantity", 1.5), ("quantity", "many"), ("price", "free"), ("invoice_date", "soon")):
         with pytest.raises(ValueError):
             workbooks._convert(name, value)
+
+
+def test_sheets_are_read_without_a_tree(monkeypatch):
+    """Cells of every kind, in pieces of a few bytes; the texts are made up for the test."""
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rows = ('<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="str"><v>Description</v></c>'
+            '<c r="AA1" t="inlineStr"><is><t>Price</t></is></c><c r="C1"><v>5</v></c></row>'
+            '<row r="2"><c r="A2" t="s"><v>1</v></c><c r="B2" t="inlineStr"><is><r><t>red &amp; </t></r><r><t>blüe</t></r></is></c>'
+            '<c r="AA2"><f>1+1</f><v>2.5</v></c><c r="C2" t="inlineStr"><is><t>not wanted</t></is></c></row>'
+            '<row r="3"/>'
+            '<row r="5"><c r="A5" t="b"><v>1</v></c><c r="B5" t="inlineStr"><is/></c><c r="AA5"><v/></c></row>'
+            '<row r="6"><c r="A6" t="e"><v>#N/A</v></c><c r="B6" t="inlineStr"/><c r="AA6" s="1"/></row>'
+            '<row r="5"><c r="A5" t="str"><v> </v></c></row>')
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as book:
+        book.writestr("sheet.xml", f'<worksheet xmlns="{main}">\n<sheetData>{rows}</sheetData></worksheet>')
+    monkeypatch.setattr(workbooks, "iterparse", None)
+    for size in (3, 1000):
+        monkeypatch.setattr(workbooks, "XML_BYTES", size)
+        with zipfile.ZipFile(buffer) as book:
+            found = list(workbooks.sheet_rows(book, "sheet.xml", ["Invoice", "C7"]))
+        assert found == [
+            (2, {"invoice": "C7", "description": "red & blüe", "price": 2.5}), (3, {}),
+            (5, {"invoice": True, "description": "", "price": None}),
+            (6, {"invoice": "#N/A", "description": None, "price": None}), (5, {"invoice": " "})]
